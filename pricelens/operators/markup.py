@@ -43,6 +43,9 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, _TABLE_OR_CELL),
 }
 
+# Browsers stop tracking ancestors at this depth too. It keeps a page of unclosed tags from taking quadratic time.
+_MAX_DEPTH = 512
+
 COMMENT = "!"
 
 
@@ -95,5 +98,5 @@ def parse_pages(pages: Iterable[str]) -> Iterator[Element]:
                 element = SubElement(open_elements[-1], name, attributes)
                 if stays_open:
                     element.text = code_text
-                    open_elements.append(element)
+                    open_elements[_MAX_DEPTH:] = (element,)
         yield open_elements[0]

@@ -10,7 +10,7 @@ from pricelens.partitioning import join_lookup
 from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_store
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
-from pricelens.sources.report_folder import read_report_folder, write_sheets
+from pricelens.sources.report_folder import read_report_folder, sheet_folder, write_sheets
 from pricelens.workspace import materialize
 
 
@@ -66,8 +66,9 @@ def deliver_reports(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run = Run(spark, data_dir, settings)
     stored = report.report_from_rows(DailyRun(run).run_through())
     rows = sheets.manufacturer_sheets(materialize(stored), settings.shops)
-    folder = write_sheets(rows, run.output.path("sheets"), settings.run_date)
-    return run.write("deliveries", archive.delivery_list(read_report_folder(spark, folder), settings.run_date))
+    write_sheets(rows, run.output.path("sheets"), settings.run_date)
+    folders = [sheet_folder(run.output.path(name), settings.run_date) for name in ("sheets", "combined_sheets")]
+    return run.write("deliveries", archive.delivery_list(read_report_folder(spark, *folders), settings.run_date))
 
 
 def refresh_own_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Everything that differs from one retailer, site or run to the next."""
 
+import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import date
 
 
@@ -76,3 +77,15 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def _updated(current, value):
+    if is_dataclass(current):
+        return replace(current, **{name: _updated(getattr(current, name, None), v) for name, v in value.items()})
+    return tuple(value) if isinstance(value, list) else value
+
+
+def load_settings(path: str) -> Settings:
+    """Read a TOML file whose keys and tables follow the fields of `Settings`. The rest keep their defaults."""
+    with open(path, "rb") as file:
+        return _updated(DEFAULTS, tomllib.load(file))

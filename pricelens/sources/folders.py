@@ -48,10 +48,22 @@ class Folder:
             raise OSError(f"Could not move {name!r} to {new_name!r} in {self.path}")
 
     @contextmanager
-    def scratch(self, prefix: str) -> Iterator[str]:
-        """A random, unused entry name. What the caller writes under it is removed afterwards."""
-        name = prefix + uuid.uuid4().hex
+    def scratch(self) -> Iterator[str]:
+        """A random, unused entry name that readers ignore. What is written under it is removed afterwards."""
+        name = f"_{uuid.uuid4().hex}"
         try:
             yield name
         finally:
             self._system.delete(self._at(name), True)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A path to write to, which becomes the entry `name` only if the `with` block succeeds.
+
+        An earlier entry of that name is not deleted but kept under `_replaced`.
+        """
+        with self.scratch() as staged:
+            yield f"{self.path}/{staged}"
+            if self.exists(name):
+                self.move(name, f"_replaced/{name}{staged}")
+            self.move(staged, name)

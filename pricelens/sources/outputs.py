@@ -28,9 +28,8 @@ class ReportStore:
 
     def replace_date(self, reports: DataFrame, report_date: date) -> None:
         """Make `reports` the only ones of their date, so that none outlives its last product."""
-        writer = self._laid_out(reports).drop("report_date").write.partitionBy("manufacturer")
-        path = f"{self._folder.path}/report_date={report_date}"
-        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        with self._folder.replacing(f"report_date={report_date}") as path:
+            self._laid_out(reports).drop("report_date").write.partitionBy("manufacturer").parquet(path)
 
     def dates(self) -> list[date]:
         """The dates that have reports."""
@@ -66,9 +65,9 @@ class Output:
 
     def write_day(self, name: str, rows: DataFrame, run_date: date) -> DataFrame:
         """Store `rows` as one day's partition of a table, and read them back. Other days stay."""
-        path = f"{self.path(name)}/run_date={run_date}"
-        rows.write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(path)
+        with Folder(self._spark, self.path(name)).replacing(f"run_date={run_date}") as path:
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(f"{self.path(name)}/run_date={run_date}")
 
     def read_day(self, name: str, run_date: date) -> DataFrame:
         """What an earlier job stored with `write_day`."""

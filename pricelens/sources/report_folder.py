@@ -18,8 +18,17 @@ ROWS_PER_FILE = 1_000_000
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]")
 
 
-def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Write rows of (file_name, position, header, cells) as a date's files, and return their folder.
+def _safe_name(name: str) -> str:
+    return _UNSAFE_IN_NAME.sub(lambda found: quote(found[0], safe=""), name)
+
+
+def sheet_folder(path: str, report_date: date) -> str:
+    """The folder under `path` that holds a date's sheets."""
+    return f"{path}/report_date={report_date}"
+
+
+def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write rows of (file_name, position, header, cells) as the files of a date's `sheet_folder`.
 
     They replace that date's earlier sheets. A longer sheet continues in `<name> part 2.csv` and so
     on, each with the header. Characters that a file name cannot hold are percent-encoded.
@@ -34,32 +43,26 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file:
         "position",
         F.concat_ws("\n", header, join_fields(F.col("cells"))).alias("line"),
     )
-    folder = Folder(sheets.sparkSession, f"{path}/report_date={report_date}")
-    with folder.scratch("staging=") as staging:
-        (
-            lines.withColumn("staging", F.lit(staging.removeprefix("staging=")))
-            .repartition(task_count(sheets.sparkSession), "sheet")
-            .sortWithinPartitions("staging", "sheet", "position")
-            .drop("position")
-            .write.partitionBy("staging", "sheet")
-            .option("partitionOverwriteMode", "static")
-            .mode("overwrite")
-            .text(folder.path)
-        )
-        for entry in folder.names(staging):
-            (written,) = folder.names(f"{staging}/{entry}")
-            name = _UNSAFE_IN_NAME.sub(lambda c: quote(c[0], safe=""), unquote(entry.removeprefix("sheet=")))
-            folder.move(f"{staging}/{entry}/{written}", name)
-    return folder.path
+    spark = sheets.sparkSession
+    # The writer keeps a sort only if it starts with the partition column, and that is not a constant.
+    ordered = lines.repartition(task_count(spark), "sheet").sortWithinPartitions("sheet", "position")
+    with Folder(spark, path).replacing(f"report_date={report_date}") as staged:
+        folder = Folder(spark, staged)
+        with folder.scratch() as parts:
+            ordered.drop("position").write.partitionBy("sheet").text(f"{staged}/{parts}")
+            for entry in folder.names(parts):
+                if entry.startswith("sheet="):
+                    (written,) = folder.names(f"{parts}/{entry}")
+                    folder.move(f"{parts}/{entry}/{written}", _safe_name(unquote(entry.removeprefix("sheet="))))
 
 
-def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files of a folder, in the shape of the `report_files` input table."""
+def read_report_folder(spark: SparkSession, *paths: str) -> DataFrame:
+    """The non-empty files of one or more folders, in the shape of the `report_files` input table."""
     name = F.substring_index("path", "/", -1)
     text = F.col("content").cast("string")
     return (
         spark.read.format("binaryFile")
-        .load(path)
+        .load(list(paths))
         .select(
             F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

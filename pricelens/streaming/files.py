@@ -33,9 +33,8 @@ def stream_table(
     per_batch = math.ceil(spark.sparkContext.defaultParallelism / 2)
     landing = Folder(spark, landing_dir)
     if not landing.exists(name):
-        with landing.scratch("partial-") as partial:
-            rows.repartition(batches * per_batch).write.parquet(f"{landing.path}/{partial}")
-            landing.move(partial, name)
+        with landing.replacing(name) as path:
+            rows.repartition(batches * per_batch).write.parquet(path)
     return arriving_files(spark, f"{landing.path}/{name}", name, "parquet", per_batch)
 
 
