@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pricelens.plans.registry import all_jobs
 from pricelens.session import build_session
-from pricelens.settings import DEFAULTS, Settings, load_settings
+from pricelens.settings import Settings, load_settings
 
 _OPTION_READERS = {date: date.fromisoformat, Decimal: Decimal, float: float, int: int, str: str}
 
@@ -23,7 +23,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--output", dest="output_dir", help="the folder for the tables that the job writes")
     parser.add_argument("--settings", help="a TOML file of settings, which the options here override")
-    parser.add_argument("--run-date", type=date.fromisoformat, help="the day to report on, as yyyy-MM-dd")
+    parser.add_argument("--run-date", type=date.fromisoformat, help="the day to report on, as yyyy-MM-dd; else today")
     parser.add_argument("--own-shop", help="the own shop's id on the comparison site")
     parser.add_argument("--input-format", choices=["parquet", "orc", "json", "csv"])
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -33,7 +33,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    settings = load_settings(arguments.settings) if arguments.settings else DEFAULTS
+    settings = Settings(run_date=date.today())
+    if arguments.settings:
+        settings = load_settings(arguments.settings, settings)
     given = {name: value for name in ("output_dir", "run_date", "input_format") if (value := getattr(arguments, name))}
     return replace(settings, **given, shops=replace(settings.shops, own=arguments.own_shop or settings.shops.own))
 

@@ -1,6 +1,6 @@
 """Reporting periods and date stamps. Times carry no zone, so the session's zone never matters."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ def day(value: date | None) -> Column:
     return F.lit(value and value.isoformat()).cast("date")
 
 
+def interval(length: timedelta) -> Column:
+    """An interval literal."""
+    return F.make_dt_interval(secs=F.lit(length.total_seconds()))
+
+
+def since_epoch(moment: Column) -> Column:
+    """The interval from the start of 1970 on the clock; Spark's `unix_` functions would apply a zone."""
+    return moment - F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def year_start(of: Column) -> Column:
     """1 January of the date's year."""
     return F.trunc(of, "year")

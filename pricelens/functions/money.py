@@ -10,17 +10,16 @@ PERCENT = "decimal(18,2)"
 QUANTITY_TOTAL = "decimal(28,3)"
 AMOUNT_TOTAL = "decimal(38,7)"
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
 # Decimals beyond the twentieth only matter for telling a half from slightly more than a half.
 _LONG_FRACTION = r"(\.[0-9]{20})0*+[1-9][0-9]*+\z"
 
+# Exponents that leave a value of zero, as in 0e99 or 1e-999999999, but that the decimal cast can't scale by.
+_IDLE_EXPONENT = r"(?:(\A[+-]?[0.]++)[eE]\+?[0-9]++|[eE]-0*+[1-9][0-9]{4,}+)\z"
+
 
 def to_price(text: Column, precision: int = 12) -> Column:
     """Read a number with a dot, rounded half to even to two places; null if invalid or too large."""
-    number = F.regexp_replace(F.regexp_extract(text, _NUMBER, 0), _LONG_FRACTION, "$11")
-    # A vanishing value such as 1e-999999999 would take the decimal cast minutes to scale.
-    number = F.when(F.abs(number.try_cast("double")) < 0.001, "0").otherwise(number)
+    number = F.regexp_replace(F.regexp_replace(text, _LONG_FRACTION, "$11"), _IDLE_EXPONENT, "$1e-9999")
     exact = number.try_cast(f"decimal(38,{40 - precision})")
     return F.bround(exact, 2).try_cast(f"decimal({precision},2)")
 

@@ -52,11 +52,8 @@ def demand_histories(sale_lines: DataFrame, cutoff: date) -> DataFrame:
 
 def _level(history: Column, decay: Column) -> Column:
     """The weighted mean of a non-empty history."""
-
-    def add(sums: Column, quantity: Column) -> Column:
-        return F.array(sums[0] * decay + quantity, sums[1] * decay + 1)
-
-    return F.aggregate(F.reverse(history), F.lit([0.0, 0.0]), add, lambda sums: sums[0] / sums[1])
+    weights = F.coalesce(F.try_divide(1 - F.pow(decay, F.size(history)), 1 - decay), F.size(history))
+    return F.aggregate(F.reverse(history), F.lit(0.0), lambda older, quantity: older * decay + quantity) / weights
 
 
 def fit(histories: DataFrame) -> Smoothing:
@@ -64,7 +61,7 @@ def fit(histories: DataFrame) -> Smoothing:
     target = F.col("target")
     earlier = F.slice("history", target + 2, F.size("history"))
     # Whole thousandths add up to the same total in any order, which floating point does not.
-    error = F.round(F.abs(F.col("level") * F.col("scale") - F.col("sold")) * 1000).cast("bigint")
+    error = (F.abs(F.col("level") * F.col("scale") - F.col("sold")) * 1000).cast("bigint")
     best = (
         histories.withColumn("target", F.explode(F.lit(list(range(_BACKTEST_PERIODS)))))
         .where(target + 1 < F.size("history"))

@@ -1,11 +1,14 @@
 """Segments of products by how the own price has stood against the competition."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.prices import PRODUCT
+from pricelens.session import side_by_side
 from pricelens.workspace import materialize
 
 FEATURES = ("undercut_share", "lead_share", "mean_distance")
@@ -34,7 +37,8 @@ def assign_segments(positions: DataFrame, segments: int = 4, starts: int = 3) ->
     points = materialize(positions.withColumn("features", array_to_vector(F.array(*FEATURES))))
     if points.isEmpty():
         return positions.withColumn("segment", F.lit(0))
-    fits = (KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4).fit(points) for seed in range(starts))
+    searches = (KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100) for seed in range(starts))
+    fits = side_by_side(points.sparkSession, *(partial(search.fit, points) for search in searches))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbering = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -78,7 +78,10 @@ def _left_over(side: str, own: Column, other: Column) -> dict[str, Column]:
 
 
 def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each distinct `title` with the `sku` of every similar catalog name, and the model's features."""
+    """Each distinct `title` with the `sku` of its candidate catalog names, and the model's features.
+
+    These are the names with exactly the title's stems or, if there is none, all with similar stems.
+    """
     names = catalog.dropna(subset=["sku", "product_name"]).select("sku", "product_name")
     texts = spread(titles.select("title").unionByName(names, allowMissingColumns=True))
     texts = materialize(texts.select("title", "sku", _plain_words(F.coalesce("title", "product_name")).alias("words")))
@@ -88,11 +91,11 @@ def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumns({"in_catalog": F.col("sku").isNotNull(), "tokens": _stems(F.col("words"))})
     )
     ranked = materialize(rarest_first(sets, tokens_on_both_sides(sets)))
-    pairs = similar_pairs(
-        ranked.where("in_titles").select("words", "shared", "size"),
-        ranked.where("in_catalog").select("words", "sku", "shared", "size"),
-        MIN_STEM_SIMILARITY,
-    )
+    sought = ranked.where("in_titles").select("tokens", F.struct("words", "shared", "size").alias("left"))
+    offered = ranked.where("in_catalog").select("tokens", F.struct("words", "sku", "shared", "size").alias("right"))
+    equal = sought.join(offered, "tokens").select("left", "right", F.lit(1.0).alias("score"))
+    others = sought.join(offered, "tokens", "left_anti").select("left.*")
+    pairs = spread(equal).unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY))
     title, name = F.col("left.words"), F.col("right.words")
     features = {
         "stem_score": F.col("score"),

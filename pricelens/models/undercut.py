@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import day
 from pricelens.models.logistic import LogisticModel
 from pricelens.operators.prices import PRODUCT, own_and_rival
+from pricelens.operators.ranking import with_position
 from pricelens.operators.trends import with_neighbour_runs
+from pricelens.partitioning import join_lookup
 from pricelens.settings import Shops
 
 # Until there is a history to learn from, a product keeps its state four times in five.
@@ -47,9 +49,11 @@ def histories(offers: DataFrame, shops: Shops) -> DataFrame:
     )
 
 
-def fit(product_histories: DataFrame, held_out_run: date | None) -> LogisticModel:
-    """Learn from the steps between runs that end before `held_out_run`."""
-    known = product_histories.where(F.col("undercut_next").isNotNull() & (F.col("next_date") < day(held_out_run)))
+def fit(product_histories: DataFrame, held_out_run: date | None = None) -> LogisticModel:
+    """Learn from all steps between runs, or from those that end before `held_out_run`."""
+    known = product_histories.dropna(subset="undercut_next")
+    if held_out_run:
+        known = known.where(F.col("next_date") < day(held_out_run))
     return UNTRAINED.refit(known, F.col("undercut_next"))
 
 
@@ -67,4 +71,14 @@ def backtest(product_histories: DataFrame, model: LogisticModel, held_out_run: d
 def score_next_run(product_histories: DataFrame, model: LogisticModel) -> DataFrame:
     """The model's `probability` for the run that is yet to come, for each product of the latest."""
     latest = product_histories.where(F.col("next_date").isNull())
-    return latest.select(*PRODUCT, "run_date", "undercut", model.probability().alias("probability"))
+    return latest.select(*PRODUCT, F.col("undercut").alias("is_undercut"), model.probability().alias("probability"))
+
+
+def watchlist(scores: DataFrame, title_revenue: DataFrame) -> DataFrame:
+    """Rank the earning products that aren't undercut yet by their revenue times their `score_next_run`."""
+    exposed = (
+        join_lookup(scores.where(~F.col("is_undercut")), title_revenue.where(F.col("revenue") > 0), "title", "inner")
+        .select(*PRODUCT, "sku", "revenue", "probability")
+        .withColumn("exposed_revenue", F.col("revenue") * F.col("probability"))
+    )
+    return with_position(exposed, [F.desc("exposed_revenue"), *PRODUCT])

@@ -11,7 +11,7 @@ Counting shared baskets exactly means visiting pairs, so the work is cut down an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.partitioning import join_lookup, spread
+from pricelens.partitioning import spread
 from pricelens.workspace import materialize
 
 _MASK_BITS = 62

@@ -57,8 +57,9 @@ def layout_groups(layouts: DataFrame) -> DataFrame:
     )
     works = F.col("n_with_data") > 0
     blocks = groups.withColumn("block", F.explode("blocks"))
+    known_blocks = blocks.where(works).select("kind", "block").distinct()
     new_blocks = (
-        join_lookup(blocks.where(~works), blocks.where(works).select("kind", "block").distinct(), ["kind", "block"], "anti")
+        join_lookup(blocks.where(~works), known_blocks, ["kind", "block"], "left_anti")
         .groupBy("kind", "layout_id")
         .agg(F.sort_array(F.collect_list("block")).alias("new_blocks"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import token_set
 from pricelens.operators.components import component_roots
-from pricelens.operators.similarity import rarest_first, similar_pairs
+from pricelens.operators.similarity import rarest_first, similar_pairs, similar_pairs_within
 from pricelens.partitioning import join_lookup, spread
 from pricelens.workspace import materialize
 
@@ -62,11 +62,9 @@ def similar_titles(titles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
         .where(F.col("frequency") > 1)
     )
     ranked = materialize(rarest_first(tokens, repeated).drop("tokens"))
-    return (
-        similar_pairs(ranked, ranked, threshold)
-        .select(F.col("left.title").alias("title_a"), F.col("right.title").alias("title_b"), "score")
-        .where(F.col("title_a") < F.col("title_b"))
-    )
+    both = ["left.title", "right.title"]
+    pairs = similar_pairs_within(ranked, threshold)
+    return pairs.select(F.least(*both).alias("title_a"), F.greatest(*both).alias("title_b"), "score")
 
 
 def sku_audit(matches: DataFrame, skus: DataFrame, catalog: DataFrame) -> DataFrame:

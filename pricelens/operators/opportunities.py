@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
@@ -129,9 +129,13 @@ def sales_by_standing(
 ) -> DataFrame:
     """Each SKU's sales, split by its gap in the last run that lies less than `valid_days` before them.
 
-    This as-of join is an equi-join: each gap is spread over the days on which it is the latest, and
-    the lines are summed per day before they meet it.
+    This as-of join is an equi-join: time is cut into spans of `valid_days`, a gap is the latest in at
+    most two of them, and the lines are summed per day before they meet it.
     """
+
+    def span(of: str) -> Column:
+        return F.floor(F.unix_date(of) / valid_days)
+
     gap, run_date = F.col("gap_pct"), F.col("run_date")
     next_run = F.lead(run_date).over(Window.partitionBy("sku").orderBy(run_date))
     standings = (
@@ -142,14 +146,18 @@ def sales_by_standing(
         .select(
             "sku",
             F.when(gap < 0, "undercut").when(gap == 0, "level").otherwise("cheapest").alias("standing"),
-            F.explode(F.sequence(run_date, "last_day")).alias("day"),
+            "run_date",
+            "last_day",
+            F.explode(F.sequence(span("run_date"), span("last_day"))).alias("span"),
         )
     )
     return (
         sale_lines.groupBy("product_id", F.col("op_date").cast("date").alias("day"))
         .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
         .join(catalog, "product_id")
-        .transform(join_lookup, standings, ["sku", "day"], "inner")
+        .withColumn("span", span("day"))
+        .join(standings, ["sku", "span"])
+        .where(F.col("day").between(run_date, F.col("last_day")))
         .groupBy("sku", "standing")
         .agg(
             F.sum("n_lines").alias("n_lines"),

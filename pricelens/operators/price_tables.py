@@ -7,6 +7,7 @@ combining gives the same result for any split, order or repetition of the offers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.functions.dates import since_epoch
 from pricelens.operators.prices import PRODUCT, PRODUCT_RUN, price_gaps, shop_name, shop_prices
 from pricelens.settings import Shops
 
@@ -20,7 +21,7 @@ def as_current_prices(offers: DataFrame) -> DataFrame:
 
 def combine_current_prices(rows: DataFrame) -> DataFrame:
     """Per product and raw shop the row seen last; on a tie the lowest known price, then the first URL."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("seen_at")
+    age = -since_epoch(F.col("seen_at"))
     latest = F.min(F.struct(age.alias("age"), F.col("price").isNull().alias("unknown"), "price", "url"))
     return rows.groupBy(*_SERIES).agg(
         latest.price.alias("price"),

@@ -2,33 +2,30 @@
 
 A window sorts each group in a single task, and a table-wide window the whole table. Here a range
 sort cuts the rows into slices of even size. Each slice counts for itself and is then shifted by
-what the slices before it hold, so the only window across slices sees one row per slice.
+what the slices before it hold, for which one row per slice is collected. The slices are stored in
+between: range bounds are sampled, so a second sort could cut differently.
 """
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.partitioning import join_lookup
 from pricelens.workspace import materialize
 
-_SLICE = ["_group", "_slice"]
 
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The sorted rows with their `_slice`, and their `_row` in it, counted from 1."""
+    # The lower 33 bits of this id count the rows of a partition.
+    row = F.monotonically_increasing_id() % (1 << 33) + 1
+    return rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_row": row})
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """The sorted rows, stored: range bounds are sampled, so a second sort could cut differently."""
-    marks = {
-        "_group": F.struct(F.lit(0), *within),
-        "_slice": F.spark_partition_id(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return materialize(rows.orderBy(*within, *order).withColumns(marks))
 
-
-def _in_earlier_slices(value: str) -> Column:
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+def _of_slice(values: dict, data_type: str) -> Column:
+    """The entry of `values` for the row's slice, from a constant array."""
+    listed = ",".join(str(values.get(index, 0)) for index in range(max(values, default=0) + 1))
+    return F.get(F.split(F.lit(listed), ",").cast(f"array<{data_type}>"), "_slice")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
@@ -36,30 +33,38 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequen
 
     `order` must break all ties if the result is to be repeatable.
     """
-    sliced = _sliced(rows, order, within)
-    sizes = sliced.groupBy(*_SLICE).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
-    shifts = sizes.select(*_SLICE, (_in_earlier_slices("rows") - F.col("first_row") + 1).alias("_shift"))
-    position = F.col("_row") + F.col("_shift")
-    return join_lookup(sliced, shifts, _SLICE, "inner").select(*rows.columns, position.alias("position"))
+    rank = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_row")) if within else F.col("_row")
+    sliced = materialize(_sliced(rows, [*within, *order]).withColumn("_rank", rank))
+    group = F.struct(F.lit(0), *within)
+    ends = sliced.groupBy("_slice").agg(F.min_by(group, "_row"), F.max_by(group, "_row"), F.max_by("_rank", "_row"))
+
+    carried, open_group, counted = {}, None, 0
+    for index, first_group, last_group, last_rank in sorted(ends.collect()):
+        carried[index] = counted if first_group == open_group else 0
+        open_group, counted = last_group, last_rank + (carried[index] if last_group == first_group else 0)
+
+    # Only a slice's first group, in which rank and row agree, can have begun in an earlier slice.
+    shift = F.when(F.col("_rank") == F.col("_row"), _of_slice(carried, "bigint")).otherwise(0)
+    return sliced.select(*rows.columns, (F.col("_rank") + shift).alias("position"))
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
     """Add the table-wide `position`, and the `running_total` and `grand_total` of a decimal column."""
-    sliced = _sliced(rows, order, ())
     # One digit is kept spare, so that adding two sums is not rounded.
     exact = f"decimal(37,{rows.schema[value].dataType.scale})"
-    sizes = sliced.groupBy(*_SLICE).agg(F.count("*").alias("rows"), F.sum(value).alias("subtotal"))
-    shifts = sizes.select(
-        *_SLICE,
-        _in_earlier_slices("rows").alias("_rows_before"),
-        _in_earlier_slices("subtotal").cast(exact).alias("_total_before"),
-        F.sum("subtotal").over(Window.partitionBy("_group")).alias("grand_total"),
-    )
-    so_far = Window.partitionBy(*_SLICE).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    subtotal = F.coalesce(F.sum(value).over(so_far), F.lit(0)).cast(exact)
-    return sliced.join(shifts, _SLICE).select(
+    so_far = F.coalesce(F.sum(value).over(Window.partitionBy("_slice").orderBy("_row")), F.lit(0)).cast(exact)
+    sliced = materialize(_sliced(rows, order).withColumn("_subtotal", so_far))
+    ends = sliced.groupBy("_slice").agg(F.max("_row"), F.max_by("_subtotal", "_row"))
+
+    rows_before, total_before, count, total = {}, {}, 0, 0
+    with decimal.localcontext(prec=decimal.MAX_PREC):
+        for index, size, subtotal in sorted(ends.collect()):
+            rows_before[index], total_before[index] = count, total
+            count, total = count + size, total + subtotal
+
+    return sliced.select(
         *rows.columns,
-        (F.col("_rows_before") + F.count("*").over(so_far)).alias("position"),
-        (F.col("_total_before") + subtotal).alias("running_total"),
-        "grand_total",
+        (_of_slice(rows_before, "bigint") + F.col("_row")).alias("position"),
+        (_of_slice(total_before, exact) + F.col("_subtotal")).alias("running_total"),
+        F.lit(str(total)).cast(exact).alias("grand_total"),
     )

@@ -26,6 +26,18 @@ def year_to_date(as_of: date | None) -> Column:
     return in_year_to_date(F.col("op_date"), day(as_of))
 
 
+def in_period(tables: SalesTables, period: Column) -> SalesTables:
+    """The tables with only the operations of `period`, and only lines in the range of their ids.
+
+    Lines carry no date. Ids tend to grow with time, though, so the range lets the scan skip most of
+    the history; where they don't, it costs one look at the operations and changes no result.
+    """
+    operations = tables.sale_operations.where(period)
+    low, high = operations.agg(F.min("operation_id"), F.max("operation_id")).first()
+    lines = tables.operation_lines.where(F.col("operation_id").between(F.lit(low), F.lit(high)))
+    return tables._replace(sale_operations=operations, operation_lines=lines)
+
+
 def valid_operations(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
     """The operations whose type and partner exist, with the `sign` by which they count."""
     op_type = F.col("op_type_id")
@@ -43,15 +55,20 @@ def lines_of(tables: SalesTables, operations: DataFrame) -> DataFrame:
     return lines.withColumn("amount", F.col("quantity") * F.col("unit_price"))
 
 
+def valid_lines(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
+    """The `lines_of` all valid operations, whatever their type."""
+    return lines_of(tables, valid_operations(tables, kinds))
+
+
 def sale_lines(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
-    """The `lines_of` all valid sales, without returns."""
-    return lines_of(tables, valid_operations(tables, kinds).where(F.col("op_type_id").isin(*kinds.sales)))
+    """The `valid_lines` of sales, without returns."""
+    return valid_lines(tables, kinds).where(F.col("op_type_id").isin(*kinds.sales))
 
 
 def traded_lines(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
-    """The `lines_of` valid, dated sales and returns, with `quantity` and `amount` negated for returns."""
+    """The `valid_lines` of dated sales and returns, with `quantity` and `amount` negated for returns."""
     traded = F.col("op_type_id").isin(*kinds.sales, *kinds.returns) & F.col("op_date").isNotNull()
-    return signed(lines_of(tables, valid_operations(tables, kinds).where(traded)))
+    return signed(valid_lines(tables, kinds).where(traded))
 
 
 def in_catalog(rows: DataFrame, tables: SalesTables) -> DataFrame:
@@ -61,8 +78,7 @@ def in_catalog(rows: DataFrame, tables: SalesTables) -> DataFrame:
 
 def star_join(tables: SalesTables, as_of: date, kinds: OperationKinds) -> DataFrame:
     """The year's lines with their operation and product; a line with a broken reference drops out."""
-    operations = valid_operations(tables, kinds).where(year_to_date(as_of))
-    return lines_of(tables, operations).join(tables.product_catalog, "product_id")
+    return valid_lines(in_period(tables, year_to_date(as_of)), kinds).join(tables.product_catalog, "product_id")
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -124,8 +140,7 @@ def net_totals(subtotals: DataFrame) -> DataFrame:
 
 def product_subtotals(tables: SalesTables, as_of: date | None, kinds: OperationKinds) -> DataFrame:
     """The year's subtotals per `product_id`, whether or not the catalog knows it."""
-    lines = lines_of(tables, valid_operations(tables, kinds).where(year_to_date(as_of)))
-    return add_subtotals(signed(lines), "product_id")
+    return add_subtotals(signed(valid_lines(in_period(tables, year_to_date(as_of)), kinds)), "product_id")
 
 
 def net_sales(tables: SalesTables, as_of: date | None, kinds: OperationKinds = OperationKinds()) -> DataFrame:

@@ -29,8 +29,8 @@ def year_over_year(tables: SalesTables, as_of: date, kinds: OperationKinds) -> D
     """Each product's net sales in the year to `as_of` beside those of the same period a year before."""
     this_year = sales.year_to_date(as_of)
     last_year = in_year_to_date(F.col("op_date"), F.add_months(day(as_of), -12))
-    operations = sales.valid_operations(tables, kinds).where(this_year | last_year).withColumn("current", this_year)
-    periods = sales.add_subtotals(sales.signed(sales.lines_of(tables, operations)), "product_id", "current")
+    lines = sales.valid_lines(sales.in_period(tables, this_year | last_year), kinds).withColumn("current", this_year)
+    periods = sales.add_subtotals(sales.signed(lines), "product_id", "current")
     current, revenue, prior = F.col("current"), F.col("net_revenue"), F.col("prior_revenue")
     return (
         sales.net_totals(periods)
@@ -53,7 +53,7 @@ def rollup(tables: SalesTables, as_of: date, kinds: OperationKinds) -> DataFrame
     An operation has one month, partner and type. Once its lines are reduced to a row per product
     and a row in all, distinct operations are a plain count that can be added up over months.
     """
-    lines = sales.in_catalog(sales.traded_lines(tables, kinds).where(sales.year_to_date(as_of)), tables)
+    lines = sales.in_catalog(sales.traded_lines(sales.in_period(tables, sales.year_to_date(as_of)), kinds), tables)
     operation = ["operation_id", "partner_id", "op_type_id", "month"]
     sums = [F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")]
     reduced = (
@@ -101,10 +101,10 @@ def running_revenue(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
 
 def return_rates(tables: SalesTables, as_of: date, kinds: OperationKinds) -> DataFrame:
     """For each product returned this year, how much was sold, how much came back and from how many."""
-    operations = sales.valid_operations(tables, kinds).where(sales.year_to_date(as_of))
+    lines = sales.valid_lines(sales.in_period(tables, sales.year_to_date(as_of)), kinds)
     returner = F.when(F.col("sign") == sales.RETURN, F.col("partner_id"))
     totals = (
-        sales.classify(sales.lines_of(tables, operations.where(F.col("sign") != sales.OTHER)))
+        sales.classify(lines)
         .groupBy("product_id")
         .agg(
             total("sold_qty", QUANTITY_TOTAL).alias("sold_qty"),

@@ -33,25 +33,35 @@ def rarest_first(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _min_overlap(size: Column, threshold: Fraction) -> Column:
-    return F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator).cast("int")
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The similarity threshold must lie above 0 and at most at 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _share(size: Column, fraction: Fraction) -> Column:
+    return F.ceil(size.cast("bigint") * fraction.numerator / fraction.denominator).cast("int")
 
 
 def _width(larger_size: Column, threshold: Fraction) -> Column:
     """The number of tokens in the signature on which a pair meets, given its larger set's size."""
-    overlap = _min_overlap(larger_size, threshold)
+    overlap = _share(larger_size, threshold)
     return F.when(larger_size - overlap <= _MAX_SLACK, F.least(overlap, F.lit(_MAX_WIDTH))).otherwise(1)
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
-    """Every choice of tokens that could be the first common ones of the set and a similar one."""
+def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool) -> DataFrame:
+    """Every choice of tokens that could be the first common ones of the set and a similar one.
+
+    The smaller set of a pair has to share more of its tokens, and so gets by with fewer signatures.
+    `reach` is the largest overlap that is still possible after the signature.
+    """
     size, width, at = F.col("size"), F.col("width"), F.col("at")
-    largest_partner = F.floor(size.cast("bigint") * threshold.denominator / threshold.numerator)
-    widths = F.array_distinct(F.transform(F.sequence(size, largest_partner), lambda m: _width(m, threshold)))
+    larger_sizes = F.array(size) if as_larger else F.sequence(size, _share(size, 1 / threshold))
+    overlap = _share(size, threshold if as_larger else 2 * threshold / (1 + threshold))
     rows = (
         spread(sets)
-        .withColumn("width", F.explode(widths))
-        .withColumn("slack", F.size("shared") - F.greatest(_min_overlap(size, threshold), width))
+        .withColumn("width", F.explode(F.array_distinct(F.transform(larger_sizes, lambda m: _width(m, threshold)))))
+        .withColumn("slack", F.size("shared") - F.greatest(overlap, width))
         .where(F.col("slack") >= 0)
         .withColumns({"at": F.lit(0), "signature": F.lit(None).cast("string")})
     )
@@ -63,23 +73,34 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
     return rows.select("signature", reach, F.struct(*sets.columns).alias(side))
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Each pair of `rarest_first` rows whose `score` reaches `threshold`, once, as structs `left` and `right`."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The similarity threshold must lie above 0 and at most at 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
+def _pairs(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger: bool, wanted: Column) -> DataFrame:
+    """The similar pairs that are `wanted`, a condition that must imply which side is the larger."""
     sizes = F.col("left.size").cast("bigint") + F.col("right.size")
+    common = F.array_intersect("left.shared", "right.shared")
 
     def suffices(overlap: Column) -> Column:
-        return overlap.cast("bigint") * exact.denominator >= (sizes - overlap) * exact.numerator
+        return overlap.cast("bigint") * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
-    width = _width(F.greatest("left.size", "right.size"), exact)
-    first_meeting = F.array_join(F.slice("common", 1, width), " ") == F.col("signature")
-    # Spark sizes the signatures by the sets they come from, far too low to judge a broadcast by.
-    candidates = _signatures(left, exact, "left").join(_signatures(right, exact, "right").hint("merge"), "signature")
+    width = _width(F.greatest("left.size", "right.size"), threshold)
+    first_meeting = F.array_join(F.slice(common, 1, width), " ") == F.col("signature")
+    # Spark would reorder a plain conjunction and intersect the sets before trying the cheap tests.
+    similar = F.when(wanted & suffices(F.least("left_reach", "right_reach")), suffices(F.size(common)) & first_meeting)
+    # It also sizes the signatures by the sets they come from, far too low to judge a broadcast by.
     return (
-        candidates.where(suffices(F.least("left_reach", "right_reach")))
-        .withColumn("common", F.array_intersect("left.shared", "right.shared"))
-        .where(suffices(F.size("common")) & first_meeting)
-        .select("left", "right", (F.size("common") / (sizes - F.size("common"))).alias("score"))
+        _signatures(left, threshold, "left", left_larger)
+        .join(_signatures(right, threshold, "right", not left_larger).hint("merge"), "signature")
+        .where(similar)
+        .select("left", "right", (F.size(common) / (sizes - F.size(common))).alias("score"))
     )
+
+
+def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of `rarest_first` rows whose `score` reaches `threshold`, once, as structs `left` and `right`."""
+    exact, left_larger = _exact(threshold), F.col("left.size") >= F.col("right.size")
+    return _pairs(left, right, exact, True, left_larger).unionByName(_pairs(left, right, exact, False, ~left_larger))
+
+
+def similar_pairs_within(sets: DataFrame, threshold: float) -> DataFrame:
+    """Like `similar_pairs` for each two different rows of one table, in one of their two orders."""
+    left_first = F.struct("left.size", "left") > F.struct("right.size", "right")
+    return _pairs(sets, sets, _exact(threshold), True, left_first)

@@ -21,7 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def spread_scan(rows: DataFrame) -> DataFrame:
     """Deal a table of few files out to all cores. A table of many files is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    # Spark packs small files into tasks by twos.
+    return rows.repartition(cores) if len(rows.inputFiles()) < 2 * cores else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import collection_audit, extraction, layouts, listings, offers, page_store
 from pricelens.plans.run import Run
+from pricelens.session import side_by_side
 from pricelens.settings import DEFAULTS, Settings
 from pricelens.workspace import materialize
 
@@ -37,18 +38,18 @@ def _crawl_rejects(run: Run, crawl: Crawl, collected: DataFrame) -> DataFrame:
     return on_listings.unionByName(collection_audit.offer_rejects(crawl.product_pages, collected, run.settings.shops))
 
 
-def store_offers(run: Run, own_prices: DataFrame) -> DataFrame:
-    """Write the day's `offers` and `rejects` tables, and return the stored offers."""
-    crawl = follow_listings(run)
-    collected = run.write("offers", crawl_offers(run, crawl, own_prices))
-    run.write("rejects", _crawl_rejects(run, crawl, collected))
-    return collected
+def store_offers(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Write the day's `offers` and `rejects`. Returns the stored offers and the own prices, parsed for reuse."""
+    crawl, own_prices = side_by_side(run.spark, lambda: follow_listings(run), lambda: materialize(run.own_prices()))
+    collected = crawl_offers(run, crawl, own_prices)
+    stored, _ = run.write_all(offers=collected, rejects=_crawl_rejects(run, crawl, collected))
+    return stored, own_prices
 
 
 def collect_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Collect every shop's price for every listed product. Writes `offers` and `rejects`."""
-    run = Run(spark, data_dir, settings)
-    return store_offers(run, run.own_prices())
+    stored, _ = store_offers(Run(spark, data_dir, settings))
+    return stored
 
 
 def extraction_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,8 +69,11 @@ def all_listing_products(spark: SparkSession, data_dir: str, settings: Settings
     """List the products on all of each manufacturer's pages. Writes `products` and `listing_rejects`."""
     run = Run(spark, data_dir, settings)
     manufacturers, parsed = run.table("manufacturers"), materialize(run.listings())
-    run.write("listing_rejects", collection_audit.listing_rejects(manufacturers, parsed, settings.site))
-    return run.write("products", listings.listed_products(manufacturers, parsed, settings.site))
+    products, _ = run.write_all(
+        products=listings.listed_products(manufacturers, parsed, settings.site),
+        listing_rejects=collection_audit.listing_rejects(manufacturers, parsed, settings.site),
+    )
+    return products
 
 
 def extract_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,8 +158,7 @@ def ingest_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     new_copies, new_entries = page_store.decoded_copies(fetches), page_store.ledger_entries(fetches)
     copies = run.output.batch_table("page_store", new_copies.schema, page_store.combine_copies)
     ledger = run.output.batch_table("fetch_ledger", new_entries.schema, DataFrame.distinct)
-    copies.apply(batch, new_copies)
-    ledger.apply(batch, new_entries)
+    side_by_side(spark, lambda: copies.apply(batch, new_copies), lambda: ledger.apply(batch, new_entries))
     pages = page_store.describe(ledger.read(), copies.read())
     run.write("failed_pages", pages.where(F.col("fetch_id").isNull()).select("kind", "page_key", "n_failed"))
     return pages

@@ -29,7 +29,8 @@ def listing_page_count(spark: SparkSession, data_dir: str, settings: Settings =
 
 def clean_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the pieces of text in each product cell and the title made of them."""
-    cells = Run(spark, data_dir, settings).listings().select("url", F.posexplode("cells.pieces").alias("index", "pieces"))
+    pages = Run(spark, data_dir, settings).listings()
+    cells = pages.select("url", F.posexplode("cells.pieces").alias("index", "pieces"))
     title = text.clean_title(F.col("pieces")).alias("title")
     return cells.select(F.col("url").alias("page_url"), (F.col("index") + 1).alias("pos"), "pieces", title)
 

@@ -39,6 +39,14 @@ def undercut_forecast(spark: SparkSession, data_dir: str, settings: Settings = D
     return undercut.backtest(histories, model, run.latest_date)
 
 
+def undercut_watchlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the products not undercut today by the revenue that the coming run is expected to put at risk."""
+    run = Run(spark, data_dir, settings)
+    histories = materialize(undercut.histories(run.offer_log, settings.shops))
+    scores = undercut.score_next_run(histories, undercut.fit(histories))
+    return undercut.watchlist(scores, run.title_revenue(run.latest_date))
+
+
 def price_position_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group products into four segments by how the own price has stood against the competition."""
     standings = prices.own_and_rival(Run(spark, data_dir, settings).offer_log, settings.shops)

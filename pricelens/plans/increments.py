@@ -1,4 +1,4 @@
-"""Feeding a stored table from an input that keeps growing, one calendar period at a time.
+"""Feeding a stored table from an input that keeps growing.
 
 A batch is named after the arrival time of its last row. The last applied batch thus says where to
 go on, also when a period that was applied in part has gained rows since.
@@ -29,10 +29,14 @@ def not_yet_applied(rows: DataFrame, arrived_at: str, table: BatchTable) -> Data
 
 
 def apply_new_rows(
-    rows: DataFrame, arrived_at: str, period: str, table: BatchTable, prepare: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    arrived_at: str,
+    table: BatchTable,
+    prepare: Callable[[DataFrame], DataFrame],
+    period: str | None = None,
 ) -> None:
-    """Apply `prepare` of the rows `not_yet_applied`, in one batch per `period`, oldest first."""
-    periods = not_yet_applied(rows, arrived_at, table).groupBy(period_of(arrived_at, period))
-    for end in sorted(row.end for row in periods.agg(F.max(arrived_at).alias("end")).collect()):
+    """Apply `prepare` of the rows `not_yet_applied`, at once or in one batch per `period`, oldest first."""
+    batches = not_yet_applied(rows, arrived_at, table).groupBy([period_of(arrived_at, period)] if period else [])
+    for end in sorted(row.end for row in batches.agg(F.max(arrived_at).alias("end")).collect() if row.end):
         batch = not_yet_applied(rows, arrived_at, table).where(F.col(arrived_at) <= _moment(end))
         table.apply(end.isoformat().replace("-", "").replace(":", ""), prepare(batch))

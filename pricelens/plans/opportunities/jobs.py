@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelens.functions.dates import day
 from pricelens.operators import opportunities, prices, sales
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
@@ -51,5 +53,6 @@ def pack_unit_prices(spark: SparkSession, data_dir: str, settings: Settings = DE
 def sales_by_price_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each SKU's sales by whether the own shop was undercut, level or cheapest at the time."""
     run = Run(spark, data_dir, settings)
-    lines = sales.sale_lines(run.sales, settings.kinds)
+    (first_run,) = run.offer_log.agg(F.min("run_date")).first()
+    lines = sales.sale_lines(run.sales, settings.kinds).where(F.col("op_date") >= day(first_run).cast("timestamp_ntz"))
     return opportunities.sales_by_standing(lines, run.sales.product_catalog, run.gaps(run.offer_log), run.skus())

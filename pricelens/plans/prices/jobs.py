@@ -90,7 +90,7 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, settings: Settings
         return price_tables.combine_current_prices(price_tables.as_current_prices(batch))
 
     table = run.output.batch_table("current_prices", prepare(run.offer_log).schema, price_tables.combine_current_prices)
-    apply_new_rows(run.offer_log, "logged_at", "month", table, prepare)
+    apply_new_rows(run.offer_log, "logged_at", table, prepare, period="month")
     return table.read()
 
 
@@ -99,5 +99,5 @@ def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     run = Run(spark, data_dir, settings)
     prepare = partial(price_tables.price_spells, shops=settings.shops)
     table = run.output.batch_table("price_history", prepare(run.offer_log).schema, price_tables.combine_spells)
-    apply_new_rows(run.offer_log, "logged_at", "year", table, prepare)
+    apply_new_rows(run.offer_log, "logged_at", table, prepare)
     return table.read().drop("run_dates")

@@ -9,6 +9,7 @@ from pricelens.functions.dates import day
 from pricelens.operators import report, sheets
 from pricelens.plans.collection.jobs import store_offers
 from pricelens.plans.run import Run
+from pricelens.session import side_by_side
 from pricelens.sources.folders import Folder
 from pricelens.sources.outputs import ReportStore
 from pricelens.sources.report_folder import write_sheets
@@ -31,14 +32,17 @@ class DailyRun:
     def run_through(self) -> DataFrame:
         """Do the whole run, in place of any earlier one of that date, and return the stored reports."""
         products = self._report(*self._collect())
-        self._reports.replace_date(report.report_rows(products), self._date)
-        self._combine(products)
+        side_by_side(
+            self._run.spark,
+            lambda: self._reports.replace_date(report.report_rows(products), self._date),
+            lambda: self._combine(products),
+        )
         return self._reports.read(self._date)
 
     def _collect(self) -> tuple[DataFrame, DataFrame]:
         """The stored offers, and the facts per title. Both need the own shop's pages, which are parsed once."""
-        own_prices = materialize(self._run.own_prices())
-        return store_offers(self._run, own_prices), self._run.title_facts(self._date, own_prices)
+        offers, own_prices = store_offers(self._run)
+        return offers, self._run.title_facts(self._date, own_prices)
 
     def _report(self, offers: DataFrame, title_facts: DataFrame) -> DataFrame:
         gaps = self._run.gaps(offers.withColumn("run_date", day(self._date)))
@@ -69,8 +73,8 @@ class ResumableRun(DailyRun):
         if self._milestones.exists("combined"):
             return
         if not self._milestones.exists("collected"):
-            self._run.write("manufacturers", self._run.table("manufacturers").distinct())
-            self._run.write("title_facts", self._collect()[1])
+            _, title_facts = self._collect()
+            self._run.write_all(manufacturers=self._run.table("manufacturers").distinct(), title_facts=title_facts)
             self._milestones.mark("collected")
         manufacturers, offers, facts = (
             self._run.output.read_day(name, self._date) for name in ("manufacturers", "offers", "title_facts")
@@ -93,10 +97,12 @@ class ResumableRun(DailyRun):
 
     def summary(self) -> DataFrame:
         """Per finished manufacturer, the `attempt` that finished it and the size of its stored report."""
-        sizes = self._reports.read(self._date).groupBy("manufacturer").agg(
+        stored = self._reports.read(self._date)
+        sizes = stored.groupBy("manufacturer").agg(
             F.count_distinct("title").alias("n_products"),
             F.count("*").alias("n_rows"),
             F.count_if("is_cheapest").alias("n_cheapest"),
             F.sum("price").alias("price_sum"),
         )
-        return self._finished.read().join(sizes, "manufacturer", "left").fillna(0, ["n_products", "n_rows", "n_cheapest"])
+        finished = self._finished.read().join(sizes, "manufacturer", "left")
+        return finished.fillna(0, ["n_products", "n_rows", "n_cheapest"])

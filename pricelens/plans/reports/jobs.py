@@ -89,8 +89,7 @@ def backfill_reports(spark: SparkSession, data_dir: str, settings: Settings = DE
 def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store `gap_reports` from the offers logged in time, then rebuild just those that late offers touch.
 
-    The first are revision 1, and are made only for dates that aren't stored yet. A rebuilt report
-    is revision 2.
+    A report is revision 1 when it is first stored, and revision 2 once it is rebuilt from all its offers.
     """
     run = Run(spark, data_dir, settings)
     log, key = run.offer_log, ["run_date", "manufacturer"]
@@ -101,32 +100,47 @@ def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings
         return gaps.withColumnRenamed("run_date", "report_date").withColumn("revision", F.lit(revision))
 
     store = run.output.reports("gap_reports", reports_of(log, 1).schema, order=["title"])
-    store.replace_reports(reports_of(log.where(~late & ~F.col("run_date").isin(store.dates())), 1))
+    stored = store.read().withColumnRenamed("report_date", "run_date").select(*key).distinct()
+    store.replace_reports(reports_of(join_lookup(log.where(~late), stored, key, "left_anti"), 1))
     touched = log.where(late).select(*key).distinct()
     store.replace_reports(reports_of(join_lookup(log, touched, key, "left_semi"), 2))
     return store.read().withColumnRenamed("report_date", "run_date")
 
 
+def _report_files(run: Run, files_dir: str) -> DataFrame:
+    """The files in `files_dir` if one is named, else the input table that holds a folder's files."""
+    return read_report_folder(run.spark, files_dir) if files_dir else run.table("report_files")
+
+
 def reports_for_date(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, report_date: date = date(2023, 12, 2)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    report_date: date = date(2023, 12, 2),
+    files_dir: str = "",
 ) -> DataFrame:
-    """Select one day's report files for delivery. Writes `deliveries` and sends nothing."""
+    """Select the report files of `report_date` for delivery. Writes `deliveries` and sends nothing."""
     run = Run(spark, data_dir, settings)
-    return run.output.write_day("deliveries", archive.delivery_list(run.table("report_files"), report_date), report_date)
+    chosen = archive.delivery_list(_report_files(run, files_dir), report_date)
+    return run.output.write_day("deliveries", chosen, report_date)
 
 
-def combine_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def combine_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, files_dir: str = ""
+) -> DataFrame:
     """Combine each date's report files into one report. Writes `combined_reports` and `skipped_records`."""
     run = Run(spark, data_dir, settings)
-    records = materialize(archive.file_records(run.table("report_files")))
+    records = materialize(archive.file_records(_report_files(run, files_dir)))
     run.write("skipped_records", archive.skipped(records))
     return run.output.write_dates("combined_reports", archive.combine(records), "report_date")
 
 
-def import_report_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def import_report_archive(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, files_dir: str = ""
+) -> DataFrame:
     """Read old report files back into typed prices. Writes `archived_prices` and `unreadable_cells`."""
     run = Run(spark, data_dir, settings)
-    cells = materialize(archive.typed_prices(archive.file_records(run.table("report_files"))))
+    cells = materialize(archive.typed_prices(archive.file_records(_report_files(run, files_dir))))
     unreadable = cells.where(F.col("price").isNull())
     run.write("unreadable_cells", unreadable.select("report_date", "manufacturer", "row_no", "shop", "cell"))
     return run.output.write_dates("archived_prices", cells.drop("cell"), "report_date")

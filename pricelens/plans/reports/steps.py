@@ -76,5 +76,5 @@ def report_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def manufacturer_from_path(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the manufacturer and date that each report file's name gives, null for other files."""
     name = F.col("file_name")
-    parts = [sheet_text.manufacturer_from_name(name).alias("manufacturer"), sheet_text.date_from_name(name).alias("report_date")]
-    return Run(spark, data_dir, settings).table("report_files").select(name, *parts)
+    parts = {"manufacturer": sheet_text.manufacturer_from_name(name), "report_date": sheet_text.date_from_name(name)}
+    return Run(spark, data_dir, settings).table("report_files").select(name).withColumns(parts)

@@ -1,15 +1,16 @@
 """What the jobs share: their inputs, their output folder and the steps that many of them start with."""
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.operators import extraction, prices, report, sales
+from pricelens.session import side_by_side
 from pricelens.settings import Settings
-from pricelens.sources.inputs import SalesTables, read_sales, read_table
+from pricelens.sources.inputs import Inputs, SalesTables
 from pricelens.sources.outputs import Output
 from pricelens.sources.schemas import PAGE_KEYS
 from pricelens.workspace import new_folder
@@ -20,12 +21,12 @@ class Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark = spark
-        self.data_dir = data_dir
         self.settings = settings
+        self.inputs = Inputs(spark, data_dir, settings.input_format, settings.input_paths)
 
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        return read_table(self.spark, self.data_dir, name, self.settings.input_format)
+        return self.inputs.read(name)
 
     @cached_property
     def output(self) -> Output:
@@ -36,6 +37,11 @@ class Run:
         """Store `rows` as the run date's partition of an output table, and read them back."""
         return self.output.write_day(name, rows, self.settings.run_date)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """`write` several tables side by side, each under its keyword."""
+        writes = (partial(self.output.write_day, name, rows, self.settings.run_date) for name, rows in tables.items())
+        return side_by_side(self.spark, *writes)
+
     @cached_property
     def pages(self) -> dict[str, DataFrame]:
         """The four page tables by kind."""
@@ -44,7 +50,7 @@ class Run:
     @cached_property
     def sales(self) -> SalesTables:
         """The five sales tables."""
-        return read_sales(self.spark, self.data_dir, self.settings.input_format)
+        return self.inputs.sales()
 
     @cached_property
     def offer_log(self) -> DataFrame:

@@ -28,8 +28,7 @@ def load_sales_tables(
     run = Run(spark, data_dir, settings)
     tables = read_source(spark, source or ExportedFiles(data_dir, settings.input_format), names)
     sales_audit.require_keys(tables)
-    copies = SalesTables(*(run.write(name, table) for name, table in tables._asdict().items()))
-    return sales_audit.control_totals(copies)
+    return sales_audit.control_totals(SalesTables(*run.write_all(**tables._asdict())))
 
 
 def net_sales_ytd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,5 +118,5 @@ def incremental_net_sales(spark: SparkSession, data_dir: str, settings: Settings
     new = run.sales._replace(sale_operations=not_yet_applied(run.sales.sale_operations, "posted_at", table))
     changes = add_up(sales_analysis.monthly_lines(new, settings.kinds), period_of("last_posted_at", "quarter"))
     changes = materialize(sales.in_catalog(changes, new))
-    apply_new_rows(changes, "last_posted_at", "quarter", table, lambda batch: batch.drop("period"))
+    apply_new_rows(changes, "last_posted_at", table, lambda batch: batch.drop("period"), period="quarter")
     return table.read()

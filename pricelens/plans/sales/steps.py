@@ -30,9 +30,8 @@ def ytd_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def sales_star_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the year's lines with their operation and product."""
-    return _lines(spark, data_dir, settings).select(
-        "operation_id", "op_type_id", "partner_id", "op_date", "product_id", "product_name", "sku", "quantity", "unit_price"
-    )
+    operation, product = ["operation_id", "op_type_id", "partner_id", "op_date"], ["product_id", "product_name", "sku"]
+    return _lines(spark, data_dir, settings).select(*operation, *product, "quantity", "unit_price")
 
 
 def classify_operations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pricelens.streaming.files import stream_table
 
 
 def _arriving(run: Run, name: str) -> DataFrame:
-    return stream_table(run.spark, run.data_dir, name, run.settings.input_format, run.output.path("landing"))
+    return stream_table(run.inputs, name, run.output.path("landing"))
 
 
 def stream_offer_extraction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,10 @@
-"""A Spark session configured for these jobs."""
+"""A Spark session configured for these jobs, and ways of using it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -11,6 +14,7 @@ RECOMMENDED = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +24,21 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or join a session. On a cluster, leave `master` and all sizing to `spark-submit`."""
     builder = SparkSession.builder.appName("pricelens").config(map={**RECOMMENDED, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Set an option of the session for the length of a `with` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, submitted at once so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -66,11 +66,13 @@ class Settings:
 
     No job reads the clock: `run_date` is the day that a run reports on. Without an `output_dir`, a
     job writes to a new folder under the session's checkpoint folder, and so starts from nothing.
+    `input_paths` names the input tables that lie outside the input folder, such as another job's output.
     """
 
     run_date: date = date(2024, 6, 15)
     output_dir: str | None = None
     input_format: str = "parquet"
+    input_paths: Mapping[str, str] = field(default_factory=dict)
     shops: Shops = field(default_factory=Shops)
     site: Site = Site()
     kinds: OperationKinds = OperationKinds()
@@ -85,7 +87,7 @@ def _updated(current, value):
     return tuple(value) if isinstance(value, list) else value
 
 
-def load_settings(path: str) -> Settings:
-    """Read a TOML file whose keys and tables follow the fields of `Settings`. The rest keep their defaults."""
+def load_settings(path: str, defaults: Settings = DEFAULTS) -> Settings:
+    """Read a TOML file whose keys and tables follow the fields of `Settings`. The rest keep their `defaults`."""
     with open(path, "rb") as file:
-        return _updated(DEFAULTS, tomllib.load(file))
+        return _updated(defaults, tomllib.load(file))

@@ -22,9 +22,9 @@ class Folder:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._system.exists(self._at(name))
 
-    def is_file(self, name: str) -> bool:
-        """Whether the entry `name` exists and is a file, not a folder."""
-        return self._system.isFile(self._at(name))
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._system.isFile(self._at(""))
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of the folder or of its subfolder `name`; none if that doesn't exist."""

@@ -1,8 +1,10 @@
 """A folder of input tables."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pricelens.sources.schemas import SCHEMAS
 
@@ -23,17 +25,36 @@ class SalesTables(NamedTuple):
     partners: DataFrame
 
 
-def table_path(folder: str, name: str, file_format: str) -> str:
-    """Where a table lies: `<name>.<format>`, which is one file or a folder of files."""
-    return f"{str(folder).rstrip('/')}/{name}.{file_format}"
+class Inputs:
+    """The input tables: each is `<name>.<format>` in `folder`, unless `paths` says where else it lies.
 
+    A table is one file or a folder of files.
+    """
 
-def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read an input table with its declared schema, so no file is opened to infer one."""
-    reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
-    return reader.schema(SCHEMAS[name]).load(table_path(folder, name, file_format))
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str = "parquet", paths: Mapping[str, str] | None = None
+    ):
+        self.spark = spark
+        self._folder = str(folder).rstrip("/")
+        self._format = file_format
+        self._paths = paths or {}
 
+    def path(self, name: str) -> str:
+        """Where the table lies."""
+        return self._paths.get(name, f"{self._folder}/{name}.{self._format}")
 
-def read_sales(spark: SparkSession, folder: str, file_format: str = "parquet") -> SalesTables:
-    """Read the five sales tables."""
-    return SalesTables(*(read_table(spark, folder, name, file_format) for name in SalesTables._fields))
+    def read(self, name: str) -> DataFrame:
+        """The table under its declared schema, so no file is opened to infer one."""
+        return self._load(self.spark.read, name)
+
+    def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The rows of the files that lie or will land in the table's folder."""
+        return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), name)
+
+    def sales(self) -> SalesTables:
+        """The five sales tables."""
+        return SalesTables(*map(self.read, SalesTables._fields))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        options = READ_OPTIONS.get(self._format, {})
+        return reader.format(self._format).options(**options).schema(SCHEMAS[name]).load(self.path(name))

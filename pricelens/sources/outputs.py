@@ -4,13 +4,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.partitioning import task_count
+from pricelens.session import session_option
 from pricelens.sources.batch_tables import BatchTable, no_rows
 from pricelens.sources.folders import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class ReportStore:
     """Reports stored as `report_date=.../manufacturer=...`, all with one schema."""
@@ -31,18 +33,15 @@ class ReportStore:
         with self._folder.replacing(f"report_date={report_date}") as path:
             self._laid_out(reports).drop("report_date").write.partitionBy("manufacturer").parquet(path)
 
-    def dates(self) -> list[date]:
-        """The dates that have reports."""
-        entries = (name.partition("=") for name in self._folder.names())
-        return [date.fromisoformat(value) for column, _, value in entries if column == "report_date"]
-
     def read(self, report_date: date | None = None) -> DataFrame:
         """All stored reports, or those of one date, for which no other date's files are even listed."""
         entry = f"report_date={report_date}" if report_date else ""
         if not self._folder.exists(entry):
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        stored = reader.parquet(f"{self._folder.path}/{entry}")
+        # By default Spark lists each report's folder in a task of its own.
+        with session_option(self._spark, _LISTING_TASKS, task_count(self._spark)):
+            stored = reader.parquet(f"{self._folder.path}/{entry}")
         # Spark files an empty name under the partition for null.
         return stored.fillna("", "manufacturer").select(*self._schema.names)
 

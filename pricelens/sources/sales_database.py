@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelens.sources.inputs import READ_OPTIONS, SalesTables, table_path
+from pricelens.sources.inputs import READ_OPTIONS, Inputs, SalesTables
 from pricelens.sources.schemas import SCHEMAS
 
 
@@ -30,7 +30,7 @@ class ExportedFiles:
         """The table with the columns it really has; text formats give text, so no digit is lost."""
         options = {**READ_OPTIONS.get(self.file_format, {}), "primitivesAsString": "true"}
         reader = spark.read.format(self.file_format).options(**options)
-        return reader.load(table_path(self.folder, table, self.file_format))
+        return reader.load(Inputs(spark, self.folder, self.file_format).path(table))
 
 
 @dataclass(frozen=True)

@@ -3,39 +3,29 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pricelens.sources.folders import Folder
-from pricelens.sources.inputs import READ_OPTIONS, read_table, table_path
-from pricelens.sources.schemas import SCHEMAS
+from pricelens.sources.inputs import Inputs
 
 MAX_FILES_PER_BATCH = 10_000
 
 
-def arriving_files(spark: SparkSession, path: str, name: str, file_format: str, files_per_batch: int) -> DataFrame:
-    """The rows of the files that lie or will land in `path`, under the declared schema of table `name`."""
-    reader = spark.readStream.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
-    return reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).load(path)
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, file_format: str, landing_dir: str, batches: int = 3
-) -> DataFrame:
+def stream_table(inputs: Inputs, name: str, landing_dir: str, batches: int = 3) -> DataFrame:
     """An input table as a stream that works off its present rows in about `batches` batches.
 
     A folder of files is streamed where it lies. A single file can only arrive whole, so on the first
     start it is cut into pieces under `landing_dir`.
     """
-    rows = read_table(spark, data_dir, name, file_format)
-    if not Folder(spark, data_dir).is_file(f"{name}.{file_format}"):
-        per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH) or 1
-        return arriving_files(spark, table_path(data_dir, name, file_format), name, file_format, per_batch)
-    per_batch = math.ceil(spark.sparkContext.defaultParallelism / 2)
-    landing = Folder(spark, landing_dir)
-    if not landing.exists(name):
-        with landing.replacing(name) as path:
-            rows.repartition(batches * per_batch).write.parquet(path)
-    return arriving_files(spark, f"{landing.path}/{name}", name, "parquet", per_batch)
+    if not Folder(inputs.spark, inputs.path(name)).is_file():
+        per_batch = math.ceil(len(inputs.read(name).inputFiles()) / batches)
+        return inputs.read_stream(name, min(max(per_batch, 1), MAX_FILES_PER_BATCH))
+    per_batch = math.ceil(inputs.spark.sparkContext.defaultParallelism / 2)
+    landing = Folder(inputs.spark, landing_dir)
+    if not landing.exists(f"{name}.parquet"):
+        with landing.replacing(f"{name}.parquet") as path:
+            inputs.read(name).repartition(batches * per_batch).write.parquet(path)
+    return Inputs(inputs.spark, landing_dir).read_stream(name, per_batch)
 
 
 def catch_up(stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, int], object]) -> None:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.dates import interval, since_epoch
 from pricelens.operators import price_tables
 from pricelens.operators.prices import PRODUCT
 from pricelens.settings import Shops
@@ -24,13 +25,19 @@ def _distinct_days(rows: DataFrame, days: Column) -> list:
     return [row[0] for row in rows.select(days).distinct().collect()]
 
 
+def _mark_new(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of both, with whether each is `new`. One aggregation does it, and nulls count as equal."""
+    both = batch.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+    return both.groupBy(*batch.columns).agg(F.bool_and("new").alias("new"))
+
+
 def land_observations(offers: DataFrame, output: Output) -> DataFrame:
     """Append each observation to a table by run date, once however often it arrives; return the table."""
     table = output.batch_table("observations", offers.select(*OBSERVATION).schema, partition_by=["run_date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         known = table.read().where(F.col("run_date").isin(_distinct_days(batch, F.col("run_date"))))
-        table.apply(batch_id, batch.subtract(known).hint("rebalance", "run_date"))
+        table.apply(batch_id, _mark_new(batch, known).where("new"))
 
     catch_up(offers.select(*OBSERVATION), output.path("progress/observations"), store)
     return table.read()
@@ -56,12 +63,12 @@ def new_alerts(sightings: DataFrame, shops: Shops, within: timedelta, below_perc
     seconds = max(int(within.total_seconds()), 1)
 
     def slot(moment: Column) -> Column:
-        return F.floor((moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") / (2 * seconds))
+        return F.floor(since_epoch(moment).cast("bigint") / (2 * seconds))
 
     def side(prefix: str) -> list[Column]:
         return [F.col(name).alias(f"{prefix}_{name}") for name in ("seen_at", "price", "new")]
 
-    seen_at, reach = F.col("seen_at"), F.make_dt_interval(secs=F.lit(within.total_seconds()))
+    seen_at, reach = F.col("seen_at"), interval(within)
     own_slots = F.explode(F.sequence(slot(seen_at - reach), slot(seen_at + reach))).alias("slot")
     own = sightings.where(F.col("shop") == shops.own).select(*PRODUCT, own_slots, *side("own"))
     rivals = sightings.where(F.col("shop") != shops.own)
@@ -82,20 +89,19 @@ def raise_undercut_alerts(
     An alert is raised by the batch in which the later of its two sightings first arrives, and so
     exactly once. Returns all alerts.
     """
-    sightings = offers.where(F.col("price") > 0).withColumn("seen_day", F.col("seen_at").cast("date")).select(*_SIGHTING)
+    seen_at, reach = F.col("seen_at"), interval(within)
+    sightings = offers.where(F.col("price") > 0).withColumn("seen_day", seen_at.cast("date")).select(*_SIGHTING)
     alerts_of = partial(new_alerts, shops=shops, within=within, below_percent=below_percent)
     seen = output.batch_table("sightings", sightings.schema, partition_by=["seen_day"])
     alerts = output.batch_table("undercut_alerts", alerts_of(seen.read().withColumn("new", F.lit(False))).schema)
-    reach = F.make_dt_interval(secs=F.lit(within.total_seconds()))
-    days_in_reach = F.explode(F.sequence((F.col("seen_at") - reach).cast("date"), (F.col("seen_at") + reach).cast("date")))
+    days_in_reach = F.explode(F.sequence((seen_at - reach).cast("date"), (seen_at + reach).cast("date")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         known = seen.read().where(F.col("seen_day").isin(_distinct_days(batch, days_in_reach)))
-        both = known.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
-        with cached(both.groupBy(*_SIGHTING).agg(F.bool_and("new").alias("new"))) as distinct:
+        with cached(_mark_new(batch, known)) as distinct:
             # Alerts go first: once the sightings are stored, a replay would find none of them new.
             alerts.apply(batch_id, alerts_of(distinct))
-            seen.apply(batch_id, distinct.where("new").drop("new").hint("rebalance", "seen_day"))
+            seen.apply(batch_id, distinct.where("new"))
 
     catch_up(sightings, output.path("progress/undercut_alerts"), store)
     return alerts.read()
@@ -106,7 +112,7 @@ def watch_collection(offers: DataFrame, output: Output, late_after: timedelta =
 
     These counts are one row per shop and hour, little enough to live in the state store for good.
     """
-    late = F.col("logged_at") - F.col("seen_at") > F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
+    late = F.col("logged_at") - F.col("seen_at") > interval(late_after)
     measures = {
         "n_rows": F.count("*"),
         "n_unpriced": F.count_if(F.col("price").isNull() | (F.col("price") <= 0)),

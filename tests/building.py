@@ -64,7 +64,8 @@ def listing_url(manufacturer: str, page: int | str = 1) -> str:
 
 def listing_page(*products: tuple[str, str | None], last: int | str | None = None) -> str:
     """A listing of (title, url) products; one without a url has no link."""
-    cells = (f'<a href="{escape(url)}">{escape(title)}</a>' if url else f"<b>{escape(title)}</b>" for title, url in products)
+    escaped = ((escape(title), url) for title, url in products)
+    cells = (f'<a href="{url}">{title}</a>' if url else f"<b>{title}</b>" for title, url in escaped)
     table = "".join(f'<tr><td class="vp_list_title">{cell}</td></tr>' for cell in cells)
     link = "" if last is None else f'<a title="paskutinis puslapis" href="?page={last}">last</a>'
     return f"<table>{table}</table>{link}"
@@ -80,7 +81,8 @@ def offer_table(shop: str | None, price_text: str, href: str = "https://shop.exa
 def product_page(amount: str, special: str | None = None) -> str:
     """A product's page in the own shop."""
     inner = "" if special is None else f'<span></span><span data-price-amount="{special}"></span>'
-    return f'<div class="product-info-main"><div><span><span data-price-amount="{amount}">{inner}</span></span></div></div>'
+    price = f'<span><span data-price-amount="{amount}">{inner}</span></span>'
+    return f'<div class="product-info-main"><div>{price}</div></div>'
 
 
 def search_result(amount: str) -> str:

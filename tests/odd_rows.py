@@ -74,10 +74,11 @@ def sales_tables(chance: random.Random) -> dict[str, list[tuple]]:
         return chance.choice([*range(260), None]), product, quantity, chance.choice([10, 10.5, 2.5937, 0, None])
 
     names = [*TITLES, "cream 40ml Acme x1", None]
+    catalog = [(i, chance.choice(names), chance.choice([*SKUS[:5], f"Q{i}", "", None])) for i in range(1, 42)]
     return {
         "sale_operations": [operation(operation_id) for operation_id in range(250)],
         "operation_lines": [line() for _ in range(2500)],
-        "product_catalog": [(i, chance.choice(names), chance.choice([*SKUS[:5], f"Q{i}", "", None])) for i in range(1, 42)],
+        "product_catalog": catalog,
         "operation_types": building.OPERATION_TYPES,
         "partners": [(1, "walk-in"), (2, None), (3, "clinic"), (4, "clinic")],
     }
@@ -127,7 +128,8 @@ def report_files(chance: random.Random) -> list[tuple]:
         writer.writerow(["title", "SKU", "Revenue", "Change (%)", *shops])
         for title in chance.choices(TITLES, k=chance.randrange(6)):
             revenue, gap = chance.choice(["12.9 €", "-3 €", "nan €", ""]), chance.choice(["-0.0%", "3.125%", "inf%"])
-            cells = chance.choices(["", "7", "9.995", "-1.5", " 2", "1e3", "sold out"], k=len(shops) + (chance.random() < 0.2))
+            width = len(shops) + (chance.random() < 0.2)
+            cells = chance.choices(["", "7", "9.995", "-1.5", " 2", "1e3", "sold out"], k=width)
             writer.writerow([title, chance.choice([*SKUS, "Not found", ""]), revenue, gap, *cells])
         return chance.choice(["", "\ufeff"]) + file.getvalue()
 
@@ -139,4 +141,5 @@ def report_files(chance: random.Random) -> list[tuple]:
 
 def all_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
-    return {"offer_log": offer_log(chance), "report_files": report_files(chance)} | sales_tables(chance) | page_tables(chance)
+    logs = {"offer_log": offer_log(chance), "report_files": report_files(chance)}
+    return logs | sales_tables(chance) | page_tables(chance)

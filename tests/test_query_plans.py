@@ -32,6 +32,7 @@ def count(operator: str, plan: str) -> int:
 def test_the_sales_period_reaches_the_scan_and_no_python_runs(job_plan):
     plan = job_plan("revenue_by_sku")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(op_date.*LessThanOrEqual\(op_date", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(operation_id.*\nReadSchema: .*quantity", plan)
     assert "posted_at" not in plan and "partner_name" not in plan and "Python" not in plan
 
 
@@ -49,14 +50,16 @@ def test_the_top_ten_are_cut_before_their_shuffle(job_plan):
     assert count("WindowGroupLimit", job_plan("undercut_best_sellers")) == 2
 
 
-@pytest.mark.parametrize("name, page_tables", [("parse_offer_prices", 1), ("refresh_own_price", 2), ("report_coverage", 2)])
+@pytest.mark.parametrize(
+    "name, page_tables", [("parse_offer_prices", 1), ("refresh_own_price", 2), ("report_coverage", 2)]
+)
 def test_each_page_table_is_parsed_once(job_plan, name, page_tables):
     plan = job_plan(name)
     assert (count("ArrowEvalPython", plan), count("BatchEvalPython", plan)) == (page_tables, 0)
 
 
 def test_a_table_of_many_files_is_not_shuffled_for_parsing(spark, tmp_path, plan_of):
-    spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/pages")
+    spark.range(1000, numPartitions=4 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/pages")
     assert count("Exchange", plan_of(spread_scan(spark.read.parquet(f"{tmp_path}/pages")))) == 0
 
 
@@ -70,7 +73,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
         }
     )
     keyed = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    joined = join_lookup(keyed.withColumn("text", F.md5(F.col("id").cast("string"))), keyed.groupBy("key").count(), "key")
+    joined = join_lookup(keyed.withColumn("text", F.expr("md5(string(id))")), keyed.groupBy("key").count(), "key")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
