@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import sheet_text
 from pricelens.functions.csv_text import split_fields, split_records
 from pricelens.functions.dates import day, month_stamp
-from pricelens.partitioning import join_lookup, spread
+from pricelens.partitioning import join_lookup, spread_scan
 
 _FIXED = len(sheet_text.FIXED_HEADER)
 _RECORD_KEY = ("report_date", "manufacturer", "row_no")
@@ -52,7 +52,7 @@ def file_records(report_files: DataFrame) -> DataFrame:
     )
     record_problem = F.when(F.size("fields") != F.size("header"), "wrong_field_count")
     return (
-        spread(records)
+        spread_scan(records)
         .withColumn("fields", split_fields(F.col("record")))
         .withColumn("problem", F.coalesce("problem", record_problem))
     )

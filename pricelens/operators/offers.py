@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import shop_from_onclick
 from pricelens.functions.urls import fill_url
 from pricelens.operators.extraction import page_offers
-from pricelens.operators.prices import shop_name
+from pricelens.operators.prices import PRODUCT, shop_name
 from pricelens.partitioning import join_lookup
 from pricelens.settings import Shops, Site
 
@@ -18,8 +18,8 @@ OFFER_KEY = ("manufacturer", "page", "pos", "title", "url", "offer_pos", "shop")
 
 
 def attach_pages(products: DataFrame, offer_pages: DataFrame) -> DataFrame:
-    """Give each product the `offers` on its parsed page; null if that page isn't stored."""
-    return join_lookup(products, offer_pages.select("url", "offers"), "url").select(*products.columns, "offers")
+    """Give each product the `offers` on its parsed page and when that was `fetched_at`; nulls without one."""
+    return join_lookup(products, offer_pages, "url").select(*products.columns, "fetched_at", "offers")
 
 
 def with_offers(product_pages: DataFrame) -> DataFrame:
@@ -77,6 +77,13 @@ def collect_offers(product_pages: DataFrame, own_prices: DataFrame, shops: Shops
     return competitor_offers(product_pages, shops).unionByName(own)
 
 
+def log_entries(collected: DataFrame, product_pages: DataFrame) -> DataFrame:
+    """The `collect_offers` rows as seen when their page was fetched, and logged when the last one was."""
+    seen = product_pages.groupBy("url").agg(F.max("fetched_at").alias("seen_at"))
+    logged_at = with_offers(product_pages).select(F.max("fetched_at")).scalar().alias("logged_at")
+    return join_lookup(collected, seen, "url").select(*PRODUCT, "url", "shop", "price", "seen_at", logged_at)
+
+
 def feed_mismatches(offers: DataFrame, own_prices: DataFrame, shops: Shops) -> DataFrame:
     """The own offers among `page_offers` that are shown at another price than their page charges."""
     charged = own_prices.select(F.col("url").alias("href"), F.col("price").alias("page_price"))

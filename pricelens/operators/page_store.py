@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pricelens.operators.extraction import current_copies
 from pricelens.sources.schemas import PAGE_KEYS
 
+_FETCH = "kind string, page_key string, fetch_id bigint, fetched_at timestamp_ntz"
+COPY_SCHEMA = f"{_FETCH}, n_bytes bigint, valid_utf8 boolean, html string"
+LEDGER_SCHEMA = f"{_FETCH}, failed boolean"
+
 _PAGE = ["kind", "page_key"]
 
 
@@ -29,7 +33,7 @@ def all_fetches(pages: Mapping[str, DataFrame]) -> DataFrame:
 
 def ledger_entries(fetches: DataFrame) -> DataFrame:
     """One row per fetch, saying whether it `failed`. Counts alone could not survive a repeated load."""
-    return fetches.select(*_PAGE, "fetch_id", F.col("body").isNull().alias("failed")).distinct()
+    return fetches.select(*_PAGE, "fetch_id", "fetched_at", F.col("body").isNull().alias("failed")).distinct()
 
 
 def combine_copies(copies: DataFrame) -> DataFrame:
@@ -52,3 +56,9 @@ def describe(ledger: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per page with its fetch counts and the facts of its kept copy, null if it has none."""
     counts = ledger.groupBy(*_PAGE).agg(F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_failed"))
     return counts.join(copies.drop("html"), _PAGE, "left")
+
+
+def as_page_table(ledger: DataFrame, copies: DataFrame, kind: str) -> DataFrame:
+    """The kept copies and the failed fetches of one kind, with the columns of its page table."""
+    fetches = copies.unionByName(ledger.where("failed"), allowMissingColumns=True).where(F.col("kind") == kind)
+    return fetches.select("fetch_id", F.col("page_key").alias(PAGE_KEYS[kind]), "fetched_at", "html")

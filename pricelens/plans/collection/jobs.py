@@ -1,15 +1,17 @@
 """Jobs that read stored pages. None of them fetches anything."""
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import collection_audit, extraction, layouts, listings, offers, page_store
+from pricelens.functions.dates import day
+from pricelens.operators import collection_audit, extraction, layouts, listings, offers
 from pricelens.plans.run import Run
+from pricelens.plans.stored_pages import PageStore
 from pricelens.session import side_by_side
 from pricelens.settings import DEFAULTS, Settings
+from pricelens.sources.schemas import PAGE_KEYS
 from pricelens.workspace import materialize
 
 
@@ -52,6 +54,14 @@ def collect_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return stored
 
 
+def log_collected_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the run date's offers to `offer_log`, in the shape that the jobs over earlier runs read."""
+    run = Run(spark, data_dir, settings)
+    crawl = follow_listings(run)
+    entries = offers.log_entries(crawl_offers(run, crawl, run.own_prices()), crawl.product_pages)
+    return run.write("offer_log", entries).withColumn("run_date", day(settings.run_date))
+
+
 def extraction_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each page, cell and offer that collection skips or cannot price, and why. Writes `rejects`."""
     run = Run(spark, data_dir, settings)
@@ -96,13 +106,13 @@ def parse_offer_prices(spark: SparkSession, data_dir: str, settings: Settings =
 
 def extract_own_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the price on each stored page of the own shop, and say which location held it."""
-    pages = Run(spark, data_dir, settings).table("shop_pages")
+    pages = Run(spark, data_dir, settings).page_table("shop")
     return extraction.own_prices(pages, settings.site).select("url", "rule", "price")
 
 
 def lookup_sku(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each searched title the hits in its stored response, and the first of them as its SKU."""
-    return extraction.search_hits(Run(spark, data_dir, settings).table("search_pages"), settings.site)
+    return extraction.search_hits(Run(spark, data_dir, settings).page_table("search"), settings.site)
 
 
 def extraction_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,11 +164,8 @@ def ingest_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     `failed_pages`. Loading fetches again, or in another order, gives the same store.
     """
     run = Run(spark, data_dir, settings)
-    fetches, batch = page_store.all_fetches(run.pages), uuid.uuid4().hex
-    new_copies, new_entries = page_store.decoded_copies(fetches), page_store.ledger_entries(fetches)
-    copies = run.output.batch_table("page_store", new_copies.schema, page_store.combine_copies)
-    ledger = run.output.batch_table("fetch_ledger", new_entries.schema, DataFrame.distinct)
-    side_by_side(spark, lambda: copies.apply(batch, new_copies), lambda: ledger.apply(batch, new_entries))
-    pages = page_store.describe(ledger.read(), copies.read())
+    store = PageStore(run.output)
+    store.upsert({kind: run.table(f"{kind}_pages") for kind in PAGE_KEYS})
+    pages = store.describe()
     run.write("failed_pages", pages.where(F.col("fetch_id").isNull()).select("kind", "page_key", "n_failed"))
     return pages

@@ -38,7 +38,7 @@ def clean_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def attach_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each listed product with the number of offers on its page, null if that isn't stored."""
     pages = follow_listings(Run(spark, data_dir, settings)).product_pages
-    return pages.withColumn("n_offers", F.array_size("offers")).drop("offers")
+    return pages.withColumn("n_offers", F.array_size("offers")).drop("fetched_at", "offers")
 
 
 def pages_with_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +61,7 @@ def parse_euro_price(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def to_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each amount found on the own shop's pages and the price read from it."""
-    prices = extraction.own_prices(Run(spark, data_dir, settings).table("shop_pages"), settings.site)
+    prices = extraction.own_prices(Run(spark, data_dir, settings).page_table("shop"), settings.site)
     return prices.dropna(subset="amount").select("url", "amount", "price")
 
 
@@ -95,7 +95,7 @@ def union_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def extract_sku_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every hit in each current search response, numbered in page order."""
-    searches = extraction.search_hits(Run(spark, data_dir, settings).table("search_pages"), settings.site)
+    searches = extraction.search_hits(Run(spark, data_dir, settings).page_table("search"), settings.site)
     hits = searches.select("title", F.posexplode("hits").alias("index", "hit"))
     return hits.select("title", (F.col("index") + 1).alias("hit_pos"), "hit")
 

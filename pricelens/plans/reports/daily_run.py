@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.operators import report, sheets
+from pricelens.partitioning import join_lookup
 from pricelens.plans.collection.jobs import store_offers
 from pricelens.plans.run import Run
 from pricelens.session import side_by_side
@@ -85,7 +86,7 @@ class ResumableRun(DailyRun):
                 return
             pending = manufacturers.where(in_wave).join(self._finished.read(), "manufacturer", "left_anti")
             if not pending.isEmpty():
-                products = self._report(offers.join(pending, "manufacturer", "left_semi"), facts)
+                products = self._report(join_lookup(offers, pending, "manufacturer", "left_semi"), facts)
                 self._reports.replace_reports(report.report_rows(products))
             self._finished.apply(f"{attempt}_{number}", pending.withColumn("attempt", F.lit(attempt)))
         self._combine(materialize(report.report_from_rows(self.finished_reports())))

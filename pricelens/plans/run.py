@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.operators import extraction, prices, report, sales
+from pricelens.plans.stored_pages import PageStore
 from pricelens.session import side_by_side
 from pricelens.settings import Settings
 from pricelens.sources.inputs import Inputs, SalesTables
@@ -42,10 +43,16 @@ class Run:
         writes = (partial(self.output.write_day, name, rows, self.settings.run_date) for name, rows in tables.items())
         return side_by_side(self.spark, *writes)
 
+    def page_table(self, kind: str) -> DataFrame:
+        """The fetches of one kind of page, from the page store if the settings name one."""
+        if self.settings.page_store_dir:
+            return PageStore(Output(self.spark, self.settings.page_store_dir)).page_table(kind)
+        return self.table(f"{kind}_pages")
+
     @cached_property
     def pages(self) -> dict[str, DataFrame]:
         """The four page tables by kind."""
-        return {kind: self.table(f"{kind}_pages") for kind in PAGE_KEYS}
+        return {kind: self.page_table(kind) for kind in PAGE_KEYS}
 
     @cached_property
     def sales(self) -> SalesTables:
@@ -68,19 +75,19 @@ class Run:
 
     def listings(self) -> DataFrame:
         """The parsed listing pages."""
-        return extraction.listing_contents(self.table("listing_pages"), self.settings.site)
+        return extraction.listing_contents(self.page_table("listing"), self.settings.site)
 
     def offer_pages(self) -> DataFrame:
         """The parsed product pages."""
-        return extraction.offer_contents(self.table("offer_pages"), self.settings.site)
+        return extraction.offer_contents(self.page_table("offer"), self.settings.site)
 
     def own_prices(self) -> DataFrame:
         """The `price` on each `url` of the own shop."""
-        return extraction.own_prices(self.table("shop_pages"), self.settings.site).select("url", "price")
+        return extraction.own_prices(self.page_table("shop"), self.settings.site).select("url", "price")
 
     def skus(self) -> DataFrame:
         """The `sku` of each `title` whose search found one."""
-        hits = extraction.search_hits(self.table("search_pages"), self.settings.site)
+        hits = extraction.search_hits(self.page_table("search"), self.settings.site)
         return hits.select("title", "sku").dropna(subset="sku")
 
     def gaps(self, offers: DataFrame) -> DataFrame:

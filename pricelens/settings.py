@@ -67,12 +67,14 @@ class Settings:
     No job reads the clock: `run_date` is the day that a run reports on. Without an `output_dir`, a
     job writes to a new folder under the session's checkpoint folder, and so starts from nothing.
     `input_paths` names the input tables that lie outside the input folder, such as another job's output.
+    With a `page_store_dir`, pages are read from the store that `ingest_pages` keeps in that folder.
     """
 
     run_date: date = date(2024, 6, 15)
     output_dir: str | None = None
     input_format: str = "parquet"
     input_paths: Mapping[str, str] = field(default_factory=dict)
+    page_store_dir: str | None = None
     shops: Shops = field(default_factory=Shops)
     site: Site = Site()
     kinds: OperationKinds = OperationKinds()

@@ -1,7 +1,7 @@
 """Parquet tables that take named batches exactly once, for jobs that must survive a stop.
 
-A batch is written to a new folder and becomes part of the table only when an empty marker with
-that folder's name appears under `_commits`. A stop before that leaves the table as it was, and
+A batch is written to a new folder and becomes part of the table only when an empty marker that
+names the folder appears under `_commits`. A stop before that leaves the table as it was, and
 the markers say where to resume. Nothing is overwritten or deleted. A table has one writer.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from pricelens.sources.folders import Folder
 
 _MARKERS = "_commits"
-_WHOLE, _ADDED = "whole", "added"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,14 +25,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    number: str
-    kind: str
-    nonce: str
+    """A folder of `size` bytes that holds the batches numbered `first` through `number`."""
+
+    number: int
+    first: int
+    size: int
+    folder: str
     batch: str
 
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Commit":
+        *numbers, folder, batch = marker.split("-", 4)
+        return cls(*map(int, numbers), folder, batch)
+
     @property
-    def folder(self) -> str:
-        return "-".join(self)
+    def marker(self) -> str:
+        return "-".join(map(str, self))
 
 
 class BatchTable:
@@ -42,9 +49,9 @@ class BatchTable:
     `combine` reduces rows of the table's schema to one per key, and must give the same result
     however they are split up and in whatever order it sees them. Without it, batches are appended.
 
-    A batch is normally stored beside the table and combined on reading. Once such batches outweigh
-    the rest or number `max_pending`, the next one is merged with everything into a new whole
-    table. Small batches thus don't each pay for rewriting a large table.
+    A batch is stored beside the earlier ones and combined with them on reading. A folder that the
+    newer ones outweigh is merged with them into the next batch's. So the table stays in few folders,
+    and small batches never pay for rewriting a large one.
     """
 
     def __init__(
@@ -54,15 +61,14 @@ class BatchTable:
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
-        max_pending: int = 32,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._combine = combine or (lambda rows: rows)
-        self._appends = combine is None
         self._partition_by = list(partition_by)
-        self._max_pending = max_pending
+        # Merging appended batches saves readers nothing but folders, so it can wait longer.
+        self._merge_ratio = 1 if combine else 4
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
@@ -79,44 +85,44 @@ class BatchTable:
         commits = self._commits()
         if any(commit.batch == str(batch) for commit in commits):
             return False
-        live = self._live(commits)
         rows = rows.select(*self._schema.names)
-        rewrite = bool(live) and self._due_for_rewrite(live)
-        if rewrite:
-            rows = self._combine(self._scan(live).unionByName(rows))
-        kind = _WHOLE if rewrite or not live else _ADDED
-        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex[:8], str(batch))
-        rows.write.partitionBy(*self._partition_by).parquet(self._path(commit))
-        self._folder.mark(f"{_MARKERS}/{commit.folder}")
+        if absorbed := self._outweighed(self._live(commits)):
+            rows = self._combine(self._scan(absorbed).unionByName(rows))
+        number, folder = len(commits), uuid.uuid4().hex
+        rows.write.partitionBy(*self._partition_by).parquet(self._path(folder))
+        first = absorbed[0].first if absorbed else number
+        self._folder.mark(f"{_MARKERS}/{_Commit(number, first, self._folder.size(folder), folder, str(batch)).marker}")
         return True
 
     def superseded(self) -> list[str]:
-        """The paths of batches that a later whole table contains, for a retention policy to expire."""
+        """The paths of the folders that later ones contain, for a retention policy to expire."""
         commits = self._commits()
-        return [self._path(commit) for commit in commits[: len(commits) - len(self._live(commits))]]
+        return [self._path(commit.folder) for commit in sorted(set(commits) - set(self._live(commits)))]
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._folder.names(_MARKERS) if name[0].isdigit()]
+        return sorted(_Commit.from_marker(name) for name in self._folder.names(_MARKERS) if name[0].isdigit())
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == _WHOLE), default=0) :]
+        live = []
+        for commit in commits:
+            live = [*(older for older in live if older.number < commit.first), commit]
+        return live
 
-    def _due_for_rewrite(self, live: list[_Commit]) -> bool:
-        if len(live) > self._max_pending:
-            return True
-        if self._appends:
-            return False
-        whole, *pending = (self._folder.size(commit.folder) for commit in live)
-        return sum(pending) >= whole
+    def _outweighed(self, live: list[_Commit]) -> list[_Commit]:
+        """The oldest commit that the newer ones outweigh, and those."""
+        for index, commit in enumerate(live[:-1]):
+            if sum(newer.size for newer in live[index + 1 :]) >= self._merge_ratio * commit.size:
+                return live[index:]
+        return []
 
-    def _path(self, commit: _Commit) -> str:
-        return f"{self._folder.path}/{commit.folder}"
+    def _path(self, folder: str) -> str:
+        return f"{self._folder.path}/{folder}"
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return no_rows(self._spark, self._schema)
-        paths = [self._path(commit) for commit in commits]
+        paths = [self._path(commit.folder) for commit in commits]
         # Spark discovers partition folders under one root at a time.
         roots = [[path] for path in paths] if self._partition_by else [paths]
         scans = (self._spark.read.schema(self._schema).parquet(*root) for root in roots)

@@ -49,7 +49,8 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file:
     with Folder(spark, path).replacing(f"report_date={report_date}") as staged:
         folder = Folder(spark, staged)
         with folder.scratch() as parts:
-            ordered.drop("position").write.partitionBy("sheet").text(f"{staged}/{parts}")
+            writer = ordered.drop("position").write.option("maxRecordsPerFile", 0)
+            writer.partitionBy("sheet").text(f"{staged}/{parts}")
             for entry in folder.names(parts):
                 if entry.startswith("sheet="):
                     (written,) = folder.names(f"{parts}/{entry}")

@@ -1,5 +1,6 @@
 """Streams over logged offers: a clean log, the newest gaps, undercut alerts and collection health."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -19,10 +20,23 @@ OBSERVATION = (*PRODUCT, "url", "shop", "price", "run_date", "seen_at")
 
 _SIGHTING = (*PRODUCT, "shop", "price", "seen_at", "seen_day")
 
+# A batch of up to this many rows is broadcast, as one 8-byte hash per row.
+_MAX_BROADCAST_KEYS = 2_000_000
 
-def _distinct_days(rows: DataFrame, days: Column) -> list:
-    """The days that a batch touches, as values that prune the partitions of a stored table."""
-    return [row[0] for row in rows.select(days).distinct().collect()]
+
+def _stored_rows_for(
+    batch: DataFrame, stored: DataFrame, day_column: str, days: Column, keys: Sequence[str]
+) -> DataFrame:
+    """The stored rows that may matter to a batch: those of its `days` and, if it is small, of its `keys`.
+
+    Either way some other rows remain, so this saves work and decides nothing.
+    """
+    rows_per_day = dict(batch.select(days.alias("day")).groupBy("day").count().collect())
+    stored = stored.where(F.col(day_column).isin(list(rows_per_day)))
+    if sum(rows_per_day.values()) > _MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
 def _mark_new(batch: DataFrame, known: DataFrame) -> DataFrame:
@@ -36,7 +50,7 @@ def land_observations(offers: DataFrame, output: Output) -> DataFrame:
     table = output.batch_table("observations", offers.select(*OBSERVATION).schema, partition_by=["run_date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        known = table.read().where(F.col("run_date").isin(_distinct_days(batch, F.col("run_date"))))
+        known = _stored_rows_for(batch, table.read(), "run_date", F.col("run_date"), OBSERVATION)
         table.apply(batch_id, _mark_new(batch, known).where("new"))
 
     catch_up(offers.select(*OBSERVATION), output.path("progress/observations"), store)
@@ -97,7 +111,7 @@ def raise_undercut_alerts(
     days_in_reach = F.explode(F.sequence((seen_at - reach).cast("date"), (seen_at + reach).cast("date")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        known = seen.read().where(F.col("seen_day").isin(_distinct_days(batch, days_in_reach)))
+        known = _stored_rows_for(batch, seen.read(), "seen_day", days_in_reach, PRODUCT)
         with cached(_mark_new(batch, known)) as distinct:
             # Alerts go first: once the sightings are stored, a replay would find none of them new.
             alerts.apply(batch_id, alerts_of(distinct))
