@@ -19,6 +19,9 @@ SHOP_HANDLER = r"(?s)clickShop\('(.*)'\)"
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
+# Spark reads a partition of this name, which it also gives to empty text, back as null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _PACK_SIZE = r"(?U)(?<!\S)(?:[0-9]+(?:[.,][0-9]+)?\s*(?:[mM][lL]|[gG])|[nN][0-9]+)(?!\S)"
 
 
@@ -57,6 +60,15 @@ def fold_accents(text: Column) -> Column:
     return F.translate(F.regexp_replace(text, r"\p{M}", ""), _ACCENTED, _UNACCENTED)
 
 
+def storable_name(name: Column) -> Column:
+    """The name if a file or partition can bear it, else its two ends around a hash of the whole."""
+    # File systems allow 255 bytes, and punctuation may be percent-encoded to three.
+    encoded_size = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    fits = encoded_size.between(1, 220) & (name != _NULL_PARTITION)
+    ends = [F.substring(name, 1, 20), F.md5(name), F.right(name, F.lit(24))]
+    return F.when(fits, name).otherwise(F.concat_ws("~", *ends))
+
+
 def last_pack_size(title: Column) -> Column:
     """The title's last size as written, such as `40ml`, `4,5 g` or `N30`, else null."""
     return F.try_element_at(F.regexp_extract_all(title, F.lit(_PACK_SIZE), 0), F.lit(-1))

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelens.functions.text import storable_name
 from pricelens.partitioning import task_count
 from pricelens.session import session_option
 from pricelens.sources.batch_tables import BatchTable, no_rows
@@ -15,7 +17,10 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ReportStore:
-    """Reports stored as `report_date=.../manufacturer=...`, all with one schema."""
+    """Reports stored as `report_date=.../manufacturer=...`, all with one schema.
+
+    A name that no folder can bear is shortened there, and stored whole in the column `full_name`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]):
         self._spark = spark
@@ -38,17 +43,22 @@ class ReportStore:
         entry = f"report_date={report_date}" if report_date else ""
         if not self._folder.exists(entry):
             return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
+        schema = StructType([*self._schema]).add("full_name", "string")
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         # By default Spark lists each report's folder in a task of its own.
         with session_option(self._spark, _LISTING_TASKS, task_count(self._spark)):
             stored = reader.parquet(f"{self._folder.path}/{entry}")
-        # Spark files an empty name under the partition for null.
-        return stored.fillna("", "manufacturer").select(*self._schema.names)
+        return stored.withColumn("manufacturer", F.coalesce("full_name", "manufacturer")).select(*self._schema.names)
 
     def _laid_out(self, reports: DataFrame) -> DataFrame:
         """Ranges give a small report one file and share a very large one out among many tasks."""
-        ranges = reports.repartitionByRange(task_count(self._spark), *self._order)
-        return ranges.sortWithinPartitions(*self._order).select(*self._schema.names)
+        name = F.col("manufacturer")
+        return (
+            reports.select(*self._schema.names)
+            .withColumns({"manufacturer": storable_name(name), "full_name": F.nullif(name, storable_name(name))})
+            .repartitionByRange(task_count(self._spark), *self._order)
+            .sortWithinPartitions(*self._order)
+        )
 
 
 class Output:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.csv_text import join_fields
 from pricelens.functions.sheet_text import FILE_SUFFIX
+from pricelens.functions.text import storable_name
 from pricelens.partitioning import task_count
 from pricelens.sources.folders import Folder
 
@@ -31,7 +32,8 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file:
     """Write rows of (file_name, position, header, cells) as the files of a date's `sheet_folder`.
 
     They replace that date's earlier sheets. A longer sheet continues in `<name> part 2.csv` and so
-    on, each with the header. Characters that a file name cannot hold are percent-encoded.
+    on, each with the header. Characters that a file name cannot hold are percent-encoded, and a name
+    that is too long is shortened.
     """
     row = F.col("position") - 1
     part = F.floor(row / rows_per_file) + 1
@@ -39,7 +41,7 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file:
     part_name = F.regexp_replace("file_name", F.lit(rf"\Q{FILE_SUFFIX}\E\z"), part_suffix)
     header = F.when(row % rows_per_file == 0, join_fields(F.col("header")))
     lines = sheets.select(
-        F.when(part > 1, part_name).otherwise(F.col("file_name")).alias("sheet"),
+        storable_name(F.when(part > 1, part_name).otherwise(F.col("file_name"))).alias("sheet"),
         "position",
         F.concat_ws("\n", header, join_fields(F.col("cells"))).alias("line"),
     )
