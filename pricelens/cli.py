@@ -1,12 +1,15 @@
 """Runs a job from the command line: `python -m pricelens JOB --data FOLDER [--output FOLDER]`."""
 
 import argparse
+import difflib
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
+
 from pricelens.plans.registry import all_jobs
 from pricelens.session import build_session
 from pricelens.settings import Settings, load_settings
@@ -19,9 +22,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="pricelens", epilog="\n".join(["jobs:", *summaries]), formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="the folder of input tables")
-    parser.add_argument("--output", dest="output_dir", help="the folder for the tables that the job writes")
+    parser.add_argument("--output", dest="output_dir", help="where the job keeps its tables; else a new scratch folder")
     parser.add_argument("--settings", help="a TOML file of settings, which the options here override")
     parser.add_argument("--run-date", type=date.fromisoformat, help="the day to report on, as yyyy-MM-dd; else today")
     parser.add_argument("--own-shop", help="the own shop's id on the comparison site")
@@ -57,13 +60,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
+    if arguments.job not in jobs:
+        (nearest,) = difflib.get_close_matches(arguments.job, jobs, n=1, cutoff=0)
+        parser.error(f"there is no job {arguments.job!r}; the nearest is {nearest!r}")
     job = jobs[arguments.job]
     try:
         settings, options = _settings(arguments), _job_options(job, arguments.set)
     except (ArithmeticError, OSError, TypeError, ValueError) as error:
         parser.error(str(error))
-    result = job(build_session(), arguments.data, settings, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.show, truncate=60)
+    try:
+        result = job(build_session(), arguments.data, settings, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.show, truncate=60)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.error(str(error))

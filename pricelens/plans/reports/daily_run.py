@@ -59,7 +59,8 @@ class ResumableRun(DailyRun):
 
     The first start parses the pages and fixes the manufacturer list. Reports are then built in
     waves, each taking the names before the next of `wave_bounds`. A manufacturer counts as finished
-    only after its wave's reports are completely stored.
+    only after its wave's reports are completely stored. After the first, a start counts as an attempt
+    only if it finishes one.
     """
 
     def __init__(self, run: Run, wave_bounds: Sequence[str] = ()):
@@ -88,6 +89,8 @@ class ResumableRun(DailyRun):
             if not pending.isEmpty():
                 products = self._report(join_lookup(offers, pending, "manufacturer", "left_semi"), facts)
                 self._reports.replace_reports(report.report_rows(products))
+            elif self._finished.batches():
+                continue
             self._finished.apply(f"{attempt}_{number}", pending.withColumn("attempt", F.lit(attempt)))
         self._combine(materialize(report.report_from_rows(self.finished_reports())))
         self._milestones.mark("combined")
