@@ -11,7 +11,10 @@ Counting shared baskets exactly means visiting pairs, so the work is cut down an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators import sales
 from pricelens.partitioning import spread
+from pricelens.settings import OperationKinds
+from pricelens.sources.inputs import SalesTables
 from pricelens.workspace import materialize
 
 _MASK_BITS = 62
@@ -19,8 +22,11 @@ _MASK_BITS = 62
 
 def _block_pairs(items: DataFrame) -> DataFrame:
     """Lists of items, `left` and `right`, such that any two items of a basket meet in exactly one row."""
-    block = F.pmod(F.xxhash64("item.product_id"), "n_blocks").alias("block")
-    blocks = materialize(items.groupBy("operation_id", "n_blocks", block).agg(F.collect_list("item").alias("items")))
+    blocks = materialize(
+        items.withColumn("block", F.pmod(F.xxhash64("item.product_id"), "n_blocks"))
+        .groupBy("operation_id", "n_blocks", "block")
+        .agg(F.collect_list("item").alias("items"))
+    )
     within = blocks.select(F.col("items").alias("left"), F.col("items").alias("right"), F.lit(True).alias("same"))
     cut = blocks.where(F.col("n_blocks") > 1)
 
@@ -34,9 +40,16 @@ def _block_pairs(items: DataFrame) -> DataFrame:
     return within.where(F.size("left") > 1).unionByName(across.select("left", "right", F.lit(False).alias("same")))
 
 
-def bought_together(lines: DataFrame, min_baskets: int = 3, block_size: int = 512) -> DataFrame:
-    """The pairs of products that share `min_baskets` operations among `lines`, with their lift."""
-    members = materialize(lines.select("operation_id", "product_id").distinct())
+def basket_members(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
+    """Each `operation_id` of a valid sale with each `product_id` sold in it. Repeats go before the joins."""
+    sold = tables.operation_lines.where(F.col("quantity") > 0).select("operation_id", "product_id").distinct()
+    operations = sales.valid_operations(tables, kinds).where(F.col("op_type_id").isin(*kinds.sales))
+    return sales.in_catalog(sold.join(operations.select("operation_id"), "operation_id"), tables)
+
+
+def bought_together(members: DataFrame, min_baskets: int = 3, block_size: int = 512) -> DataFrame:
+    """The pairs of products that share `min_baskets` baskets among `basket_members`, with their lift."""
+    members = materialize(members)
     baskets = materialize(members.groupBy("operation_id").agg(F.count("*").alias("size")))
     n_baskets = baskets.count()
     largest = [row.operation_id for row in baskets.orderBy(F.desc("size")).take(min(min_baskets - 1, _MASK_BITS))]
@@ -48,9 +61,10 @@ def bought_together(lines: DataFrame, min_baskets: int = 3, block_size: int = 51
     products = materialize(products.where(F.col("n") >= min_baskets))
 
     pairing = baskets.where((F.col("size") > 1) & ~F.col("operation_id").isin(largest))
+    # Products are joined last, or the blocks of a basket would all be gathered in the task that joined it.
     items = (
-        members.join(products, "product_id")
-        .join(pairing, "operation_id")
+        members.join(pairing, "operation_id")
+        .join(products, "product_id")
         .withColumns({"n_blocks": F.ceil(F.col("size") / block_size), "item": F.struct("product_id", "mask")})
     )
     one, other = F.col("one.product_id"), F.col("other.product_id")

@@ -5,20 +5,26 @@ so each distinct tag is taken apart once per batch, which `html.parser` offers n
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, SubElement
 
-_VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
-_REST_OF_TAG = rf"(?:[^>=]++|=\s*+(?>{_VALUE}))*+>"
-_TOKEN = re.compile(
-    rf"""(?P<text> (?:[^<]++|<(?![a-z/!?]))*+ )
-         (?P<tag> <(?P<code>script|style)(?=[\s/>]){_REST_OF_TAG} | </?[a-z]{_REST_OF_TAG}
-                | <!(?=--).*?(?:-->|\Z) | <[^>]*+>? | \Z )
-         (?P<code_text> (?(code).*?(?=</(?P=code)[\s/>]|\Z)) )""",
+_VALUE = r"""'[^']*+'|"[^"]*+"|[^\s>]*+"""
+_ATTRIBUTES = rf"(?:[^>=]++|=\s*+(?>{_VALUE}))*+"
+
+# A script or style sheet counts as part of its start tag, so that nothing in it is taken for markup.
+# Whatever is never closed runs to the end of the page, which is thus scanned only once.
+_MARKUP = re.compile(
+    rf"""(<(?: script(?=[\s/>]){_ATTRIBUTES}>? (?:[^<]++|<(?!/script[\s/>]))*+
+             | style(?=[\s/>]){_ATTRIBUTES}>? (?:[^<]++|<(?!/style[\s/>]))*+
+             | /?[a-z][^\s/>]*+{_ATTRIBUTES}>?
+             | !(?=--).*?(?:-->|\Z)
+             | [/!?][^>]*+>? ))""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>", re.DOTALL | re.ASCII)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(rf"([^\s/=]+)(?:\s*=\s*({_VALUE}))?", re.ASCII)
 
 # Element groups of the HTML standard.
@@ -49,6 +55,17 @@ _MAX_DEPTH = 512
 COMMENT = "!"
 
 
+class _Effect(NamedTuple):
+    """What a piece of markup does: which open elements it `ends`, short of any `shields`, and what it `adds`."""
+
+    ends: Collection[str]
+    shields: Collection[str]
+    adds: str = ""
+    attributes: dict[str, str] = {}
+    code: str = ""
+    stays_open: bool = False
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)
@@ -57,46 +74,45 @@ def _decode(text: str) -> str:
         return text
 
 
-def _effect(tag: str) -> tuple:
-    """What a tag does: (elements it ends, their shields, element it adds, attributes, stays open)."""
-    parts = _TAG.fullmatch(tag)
+def _effect(markup: str) -> _Effect:
+    parts = _TAG.fullmatch(markup)
     if not parts:
-        return (), (), tag and COMMENT, {}, False
+        return _Effect((), (), adds=COMMENT)
     is_end, name, rest = parts[1], parts[2].lower(), parts[3]
     if is_end:
-        return {name}, () if name == "table" else _TABLE if name in _SECTION else _TABLE_OR_CELL, "", {}, False
+        return _Effect({name}, () if name == "table" else _TABLE if name in _SECTION else _TABLE_OR_CELL)
     attributes = {}
     for key, value in _ATTRIBUTE.findall(rest):
         attributes.setdefault(key.lower(), _decode(value[1:-1] if value[:1] in ('"', "'") else value))
     self_closing = rest.endswith("/") and _ATTRIBUTE.sub("", rest).endswith("/")
-    return *_IMPLIED_ENDS.get(name, ((), ())), name, attributes, name not in _VOID and not self_closing
+    ends, shields = _IMPLIED_ENDS.get(name, ((), ()))
+    return _Effect(ends, shields, name, attributes, parts[4], stays_open=name not in _VOID and not self_closing)
 
 
 def parse_pages(pages: Iterable[str]) -> Iterator[Element]:
     """The tree of each page. A comment becomes an empty `COMMENT` element; nothing ever raises."""
-    effects = {}
+    effect_of = lru_cache(maxsize=10_000)(_effect)
     for page in pages:
-        open_elements = [Element("")]
-        for text, tag, _, code_text in _TOKEN.findall(page):
-            if text:
-                parent, text = open_elements[-1], _decode(text) if "&" in text else text
-                if len(parent):
-                    parent[-1].tail = (parent[-1].tail or "") + text
-                else:
-                    parent.text = (parent.text or "") + text
-            if tag not in effects:
-                effects[tag] = _effect(tag)
-            ends, shields, name, attributes, stays_open = effects[tag]
+        pieces, open_elements = _MARKUP.split(page), [Element("")]
+        open_elements[0].text = _decode(pieces[0])
+        for effect, text in zip(map(effect_of, pieces[1::2]), pieces[2::2]):
+            ends, shields, adds, attributes, code, stays_open = effect
             depth = len(open_elements) - 1 if ends else 0
-            while depth and open_elements[depth].tag not in shields:
-                if open_elements[depth].tag in ends:
+            while depth and (tag := open_elements[depth].tag) not in shields:
+                if tag in ends:
                     del open_elements[depth:]
-                    if not name:
+                    if not adds:
                         break
                 depth -= 1
-            if name:
-                element = SubElement(open_elements[-1], name, attributes)
+            if adds:
+                element = SubElement(open_elements[-1], adds, attributes)
                 if stays_open:
-                    element.text = code_text
+                    element.text = code
                     open_elements[_MAX_DEPTH:] = (element,)
+            if text:
+                parent, text = open_elements[-1], _decode(text) if "&" in text else text
+                if len(parent):
+                    parent[-1].tail = (parent[-1].tail or "") + text
+                else:
+                    parent.text += text
         yield open_elements[0]

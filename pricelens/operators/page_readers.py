@@ -21,9 +21,12 @@ def _body_rows(table: Element) -> list[Element]:
     return [row for row in rows if row.tag == "tr"]
 
 
-def _cell_links(row: Element, number: int) -> list[Element]:
-    cells = row.findall("td")
-    return cells[number - 1].findall("a") if len(cells) >= number else []
+def _below(elements: list[Element], *steps: str | tuple[str, int]) -> list[Element]:
+    """Go down one level per step: to all children with a tag, or to the n-th for a pair of tag and n."""
+    for step in steps:
+        tag, chosen = (step, slice(None)) if isinstance(step, str) else (step[0], slice(step[1] - 1, step[1]))
+        elements = [child for element in elements for child in element.findall(tag)[chosen]]
+    return elements
 
 
 def _absolute(href: str | None, url: str) -> str | None:
@@ -51,7 +54,7 @@ def read_offers(page: Element, url: str, selectors: dict[str, str]) -> dict:
         if not (rows := _body_rows(table)):
             continue
         offer = {}
-        if links := _cell_links(rows[0], 3):
+        if links := _below(rows[:1], ("td", 3), "a"):
             offer["onclick"] = links[0].get("onclick")
             offer["price_text"] = "".join(links[0].itertext())
             offer["href"] = _absolute(links[0].get("href"), url)
@@ -59,29 +62,30 @@ def read_offers(page: Element, url: str, selectors: dict[str, str]) -> dict:
     return {"offers": offers}
 
 
-def _price_locations(page: Element, selectors: dict[str, str]) -> Iterator[tuple[list[Element], str]]:
-    """A product's special price, its regular price and the first search result's price, as paths."""
-    blocks = _having(page, "div", "class", selectors["product_block_class"])
-    yield blocks, "div/span/span/span[2]"
-    yield blocks, "div/span/span"
+def _price_locations(page: Element, selectors: dict[str, str]) -> Iterator[list[Element]]:
+    """The places of a product's special price, of its regular price and of a first search result's price."""
+    regular = _below(_having(page, "div", "class", selectors["product_block_class"]), "div", "span", "span")
+    yield _below(regular, ("span", 2))
+    yield regular
     if results := set(_having(page, "li", "class", selectors["search_result_class"])):
         lists = ([item for item in parent if item in results] for parent in page.iter())
-        yield [items[0] for items in lists if items], "div/div[2]/div[2]/span[1]/span/span[2]"
+        first_results = [items[0] for items in lists if items]
+        yield _below(first_results, "div", ("div", 2), ("div", 2), ("span", 1), "span", ("span", 2))
 
 
 def read_own_price(page: Element, url: str, selectors: dict[str, str]) -> dict:
     """The number of the first price location that holds an amount, and the first amount there."""
     attribute = selectors["price_attribute"]
-    for rule, (anchors, path) in enumerate(_price_locations(page, selectors), 1):
-        if found := {span for anchor in anchors for span in anchor.iterfind(path) if attribute in span.attrib}:
-            return {"rule": rule, "amount": next(s.get(attribute) for s in page.iter("span") if s in found)}
+    for rule, spans in enumerate(_price_locations(page, selectors), 1):
+        if priced := {span for span in spans if attribute in span.attrib}:
+            return {"rule": rule, "amount": next(span for span in page.iter("span") if span in priced).get(attribute)}
     return {}
 
 
 def read_hits(page: Element, title: str, selectors: dict[str, str]) -> dict:
     """The pieces of text directly in the links of the first cell under each result table's header."""
     tables = _having(page, "table", "class", selectors["hit_table_class"])
-    links = [link for table in tables for row in _body_rows(table)[1:2] for link in _cell_links(row, 1)]
+    links = [link for table in tables for link in _below(_body_rows(table)[1:2], ("td", 1), "a")]
     return {"hits": [text for link in links for text in (link.text, *(child.tail for child in link)) if text]}
 
 

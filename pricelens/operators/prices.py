@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.money import gap_percent
-from pricelens.partitioning import join_lookup
+from pricelens.partitioning import in_groups
 from pricelens.settings import Shops
 
 PRODUCT = ("manufacturer", "title")
@@ -154,7 +154,7 @@ def duplicate_offers(offers: DataFrame, shops: Shops) -> DataFrame:
     cell = [*PRODUCT_RUN, "shop"]
     renamed = offers.withColumns({"raw_shop": F.col("shop"), "shop": shop_name(shops)})
     return (
-        join_lookup(renamed, duplicate_keys(renamed, cell).drop("n"), cell, "left_semi")
+        in_groups(renamed, duplicate_keys(renamed, cell).drop("n"))
         .groupBy(*cell)
         .agg(
             F.count("*").alias("n"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.operators import report, sheets
-from pricelens.partitioning import join_lookup
+from pricelens.partitioning import in_groups
 from pricelens.plans.collection.jobs import store_offers
 from pricelens.plans.run import Run
 from pricelens.session import side_by_side
@@ -87,7 +87,7 @@ class ResumableRun(DailyRun):
                 return
             pending = manufacturers.where(in_wave).join(self._finished.read(), "manufacturer", "left_anti")
             if not pending.isEmpty():
-                products = self._report(join_lookup(offers, pending, "manufacturer", "left_semi"), facts)
+                products = self._report(in_groups(offers, pending), facts)
                 self._reports.replace_reports(report.report_rows(products))
             elif self._finished.batches():
                 continue
@@ -97,7 +97,7 @@ class ResumableRun(DailyRun):
 
     def finished_reports(self) -> DataFrame:
         """The stored rows of the finished manufacturers; a half-written report is never among them."""
-        return self._reports.read(self._date).join(self._finished.read(), "manufacturer", "left_semi")
+        return in_groups(self._reports.read(self._date), self._finished.read().select("manufacturer"))
 
     def summary(self) -> DataFrame:
         """Per finished manufacturer, the `attempt` that finished it and the size of its stored report."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import archive, report, sales, sheets
-from pricelens.partitioning import join_lookup
+from pricelens.partitioning import in_groups
 from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_store
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
@@ -100,10 +100,9 @@ def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings
         return gaps.withColumnRenamed("run_date", "report_date").withColumn("revision", F.lit(revision))
 
     store = run.output.reports("gap_reports", reports_of(log, 1).schema, order=["title"])
-    stored = store.read().withColumnRenamed("report_date", "run_date").select(*key).distinct()
-    store.replace_reports(reports_of(join_lookup(log.where(~late), stored, key, "left_anti"), 1))
-    touched = log.where(late).select(*key).distinct()
-    store.replace_reports(reports_of(join_lookup(log, touched, key, "left_semi"), 2))
+    stored = store.read().withColumnRenamed("report_date", "run_date").select(*key)
+    store.replace_reports(reports_of(in_groups(log.where(~late), stored, "left_anti"), 1))
+    store.replace_reports(reports_of(in_groups(log, log.where(late).select(*key)), 2))
     return store.read().withColumnRenamed("report_date", "run_date")
 
 

@@ -95,9 +95,7 @@ def revenue_abc_classes(spark: SparkSession, data_dir: str, settings: Settings =
 
 def bought_together(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find products sold in the same operations, to see which sales a repriced product pulls along."""
-    tables = Run(spark, data_dir, settings).sales
-    sold = sales.sale_lines(tables, settings.kinds).where(F.col("quantity") > 0)
-    return baskets.bought_together(sales.in_catalog(sold, tables))
+    return baskets.bought_together(baskets.basket_members(Run(spark, data_dir, settings).sales, settings.kinds))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

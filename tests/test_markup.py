@@ -36,6 +36,7 @@ def outline(element) -> str:
         ("<script>if (1<2) t('</div><b>&amp;')</SCRIPT >x", "script(if (1<2) t('</div><b>&amp;'))x"),
         ("1 < 2 <3 &lt;b&gt; &euro;&#x27;&nbsp;&", "1 < 2 <3 <b> €'\u00a0&"),
         ('<b>cut off<a href="x', "b(cut off!())"),
+        ('<b>cut off<a title=">" <a title=">"', "b(cut off!())"),
     ],
 )
 def test_tree_shape(html, expected):

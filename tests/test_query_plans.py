@@ -3,9 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from pricelens.partitioning import broadcast_if_small, join_lookup, spread_scan
+from pricelens.partitioning import broadcast_if_small, in_groups, join_lookup, spread_scan
 from pricelens.plans.registry import all_jobs
 
 JOBS = all_jobs()
@@ -63,21 +62,33 @@ def test_a_table_of_many_files_is_not_shuffled_for_parsing(spark, tmp_path, plan
     assert count("Exchange", plan_of(spread_scan(spark.read.parquet(f"{tmp_path}/pages")))) == 0
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configured, plan_of):
+@pytest.fixture
+def skewed(spark, configured):
+    """Rows of which a third have one key, in a session to which that looks like very many."""
     configured(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    keyed = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    joined = join_lookup(keyed.withColumn("text", F.expr("md5(string(id))")), keyed.groupBy("key").count(), "key")
+    return spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(skewed, plan_of):
+    joined = join_lookup(skewed, skewed.groupBy("key").count(), "key")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_group_is_split_even_if_it_is_grouped_by_next(skewed, plan_of):
+    regrouped = in_groups(skewed, skewed.select("key")).groupBy("key", "text").count()
+    assert len(regrouped.collect()) == 90_000
+    assert "skew=true" in plan_of(regrouped)
+
+
 def test_only_a_lookup_within_the_bound_is_broadcast(spark, configured, plan_of):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for size, broadcasts in [(10, 1), (11, 0)]:
