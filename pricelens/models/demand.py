@@ -11,20 +11,23 @@ from pricelens.functions.money import QUANTITY_TOTAL, total
 
 PERIOD_DAYS = 28
 
-_DECAYS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 1.0)
-_SCALES = (0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0, 1.05, 1.1, 1.2)
+_DECAYS = [0.0, 0.5, 0.7, 0.9, 1.0]
+_SCALES = [0.8, 0.9, 1.0, 1.1, 1.2, 1.3]
+_OFFSETS = [0.0, 0.5, 1.0, 2.0]
 _BACKTEST_PERIODS = 4
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Each period weighs `decay` times the one after it, and the mean is multiplied by `scale`.
+    """Each period weighs `decay` times the one after it; the forecast is their mean times `scale`, less `offset`.
 
-    Absolute error is least at the median, which for skewed demand lies below the mean.
+    The scale follows a trend that all products share. The offset is for slow sellers: absolute error
+    is least at the median, which for them lies well below the mean.
     """
 
     decay: float = 0.8
     scale: float = 1.0
+    offset: float = 0.0
 
 
 def demand_histories(sale_lines: DataFrame, cutoff: date) -> DataFrame:
@@ -50,33 +53,50 @@ def demand_histories(sale_lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _without_peak(history: Column) -> Column:
+    """The history with its highest period cut to the second highest, so that one bulk order sets no level."""
+
+    def cut_to(ceiling: Column) -> Column:
+        return F.transform(history, lambda quantity: F.least(quantity, ceiling))
+
+    ceiling = F.when(F.size(history) >= 3, F.get(F.sort_array(history, asc=False), 1))
+    # Passing the ceiling through a one-element array has it computed once, not once per period.
+    return F.transform(F.array(ceiling), cut_to)[0]
+
+
 def _level(history: Column, decay: Column) -> Column:
     """The weighted mean of a non-empty history."""
     weights = F.coalesce(F.try_divide(1 - F.pow(decay, F.size(history)), 1 - decay), F.size(history))
-    return F.aggregate(F.reverse(history), F.lit(0.0), lambda older, quantity: older * decay + quantity) / weights
+    oldest_first = F.reverse(_without_peak(history))
+    return F.aggregate(oldest_first, F.lit(0.0), lambda older, quantity: older * decay + quantity) / weights
+
+
+def _adjusted(level: Column, scale: Column | float, offset: Column | float) -> Column:
+    return F.greatest(level * scale - offset, F.lit(0.0))
 
 
 def fit(histories: DataFrame) -> Smoothing:
     """The smoothing that would have forecast the last known periods with the least absolute error."""
     target = F.col("target")
     earlier = F.slice("history", target + 2, F.size("history"))
-    # Whole thousandths add up to the same total in any order, which floating point does not.
-    error = (F.abs(F.col("level") * F.col("scale") - F.col("sold")) * 1000).cast("bigint")
+    miss = _adjusted(F.col("level"), F.col("scale"), F.col("offset")) - F.col("sold")
     best = (
         histories.withColumn("target", F.explode(F.lit(list(range(_BACKTEST_PERIODS)))))
         .where(target + 1 < F.size("history"))
-        .withColumn("decay", F.explode(F.lit(list(_DECAYS))))
+        .withColumn("decay", F.explode(F.lit(_DECAYS)))
         .select("decay", F.get("history", target).alias("sold"), _level(earlier, F.col("decay")).alias("level"))
-        .withColumn("scale", F.explode(F.lit(list(_SCALES))))
-        .groupBy("decay", "scale")
-        .agg(F.sum(error).alias("error"))
-        .orderBy("error", F.desc("decay"), "scale")
+        .withColumn("scale", F.explode(F.lit(_SCALES)))
+        .withColumn("offset", F.explode(F.lit(_OFFSETS)))
+        .groupBy("decay", "scale", "offset")
+        # Whole thousandths add up to the same total in any order, which floating point does not.
+        .agg(F.sum((F.abs(miss) * 1000).cast("bigint")).alias("error"))
+        .orderBy("error", F.desc("decay"), "offset", "scale")
         .first()
     )
-    return Smoothing(best.decay, best.scale) if best else Smoothing()
+    return Smoothing(best.decay, best.scale, best.offset) if best else Smoothing()
 
 
 def forecast(histories: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Replace each `history` by its `forecast_qty` for the following period."""
     level = _level(F.col("history"), F.lit(smoothing.decay))
-    return histories.withColumn("forecast_qty", level * smoothing.scale).drop("history")
+    return histories.withColumn("forecast_qty", _adjusted(level, smoothing.scale, smoothing.offset)).drop("history")

@@ -2,19 +2,25 @@
 
 A log price is modelled as an effect of the product and run plus an effect of the shop. Subtracting
 each product's mean removes the first kind exactly. Spark reduces the prices to the normal equations
-that are left, which have one unknown per shop however many products there are.
+that are left, which have one unknown per shop however many products there are. They are solved by
+conjugate gradients.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.prices import PRODUCT_RUN
 from pricelens.workspace import materialize
 
-# The equations are solved as a dense matrix, which for this many shops takes 32 MB.
-MAX_SHOPS = 2000
+# Up to this many weights, enough for a thousand shops, are collected. More stay on the cluster.
+MAX_LOCAL_WEIGHTS = 1_000_000
+
+_Multiply = Callable[[np.ndarray], np.ndarray]
 
 
 def normal_equations(prices: DataFrame) -> DataFrame:
@@ -39,29 +45,57 @@ def normal_equations(prices: DataFrame) -> DataFrame:
     )
 
 
-def _solve(equations: pd.DataFrame, own_shop: str) -> dict[str, float]:
-    """The level of each shop that common products connect to the own shop, whose level is 1."""
-    totals = equations[equations.shop == equations.other].set_index("shop")
-    if own_shop not in totals.index:
-        return {}
-    weights = equations.pivot(index="shop", columns="other", values="weight")
-    weights = weights.loc[totals.index, totals.index].fillna(0.0).to_numpy()
-    connected = reached = totals.index == own_shop
-    while reached.any():
-        reached = weights[reached].any(axis=0) & ~connected
-        connected = connected | reached
-    unknown = connected & (totals.index != own_shop)
-    matrix = np.diag(totals.n_prices.to_numpy(float)) - weights
-    effects = np.linalg.solve(matrix[np.ix_(unknown, unknown)], totals.deviation.to_numpy(float)[unknown])
-    return {own_shop: 1.0, **dict(zip(totals.index[unknown], np.exp(effects).tolist()))}
-
-
-def price_levels(prices: DataFrame, own_shop: str) -> DataFrame:
+def _local_product(equations: DataFrame, shops: pa.ChunkedArray) -> _Multiply:
+    """Multiplication of a value per shop by the weights, which are collected once."""
+    table = equations.select("shop", "other", "weight").toArrow()
+    row, column = (pc.index_in(table[name], shops).to_numpy() for name in ("shop", "other"))
+    return lambda values: np.bincount(row, table["weight"].to_numpy() * values[column], len(shops))
+
+
+def _distributed_product(equations: DataFrame, shops: pa.ChunkedArray) -> _Multiply:
+    """Multiplication of a value per shop by the weights, as a join each time."""
+
+    def multiply(values: np.ndarray) -> np.ndarray:
+        given = equations.sparkSession.createDataFrame(pa.table({"other": shops, "value": values}))
+        sums = equations.join(given, "other").groupBy("shop").agg(F.sum(F.col("weight") * F.col("value"))).toArrow()
+        return sums[1].take(pc.index_in(shops, sums["shop"])).to_numpy()
+
+    return multiply
+
+
+def _connected(start: np.ndarray, by_weights: _Multiply) -> np.ndarray:
+    """The shops that a chain of common products links to those marked in `start`."""
+    while ((reached := by_weights(start.astype(float)) > 0) != start).any():
+        start = reached
+    return start
+
+
+def _conjugate_gradients(multiply: _Multiply, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The x for which `multiply(x)` is `target`. `scale` approximates the matrix's diagonal."""
+    solution, residual, direction = np.zeros_like(target), target, target / scale
+    while np.abs(residual / scale).max() > 1e-14:
+        image, size = multiply(direction), residual @ (residual / scale)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / scale + residual @ (residual / scale) / size * direction
+    return solution
+
+
+def price_levels(prices: DataFrame, own_shop: str, max_local_weights: int = MAX_LOCAL_WEIGHTS) -> DataFrame:
     """Per shop in `positive_prices`, its `price_level` against the own shop; null if nothing links them."""
     equations = materialize(normal_equations(prices))
-    shops = equations.where("shop = other").select("shop", "n_prices")
-    if (n_shops := shops.count()) > MAX_SHOPS:
-        raise ValueError(f"Price levels can be solved for {MAX_SHOPS} shops, not for {n_shops}")
-    levels = _solve(equations.toArrow().to_pandas(), own_shop)
-    level_of = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values()))).cast("map<string,double>")
-    return shops.withColumn("price_level", F.try_element_at(level_of, "shop"))
+    per_shop = equations.where("shop = other").select("shop", "n_prices", "deviation")
+    totals = per_shop.toArrow()
+    is_own = pc.equal(totals["shop"], own_shop).to_numpy()
+    if not is_own.any():
+        return per_shop.select("shop", "n_prices", F.lit(None).cast("double").alias("price_level"))
+
+    product = _local_product if equations.count() <= max_local_weights else _distributed_product
+    by_weights, n_prices = product(equations, totals["shop"]), totals["n_prices"].to_numpy()
+    connected = _connected(is_own, by_weights)
+    free = connected & ~is_own
+    effects = _conjugate_gradients(
+        lambda values: (n_prices * values - by_weights(values)) * free, totals["deviation"].to_numpy() * free, n_prices
+    )
+    levels = totals.drop_columns("deviation").append_column("price_level", pa.array(np.exp(effects), mask=~connected))
+    return prices.sparkSession.createDataFrame(levels)

@@ -26,6 +26,11 @@ def year_to_date(as_of: date | None) -> Column:
     return in_year_to_date(F.col("op_date"), day(as_of))
 
 
+def dated_from(first_day: Column) -> Column:
+    """Whether `op_date` lies on or after a day."""
+    return F.col("op_date") >= first_day.cast("timestamp_ntz")
+
+
 def in_period(tables: SalesTables, period: Column) -> SalesTables:
     """The tables with only the operations of `period`, and only lines in the range of their ids.
 

@@ -85,7 +85,7 @@ def _pairs(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger:
     first_meeting = F.array_join(F.slice(common, 1, width), " ") == F.col("signature")
     # Spark would reorder a plain conjunction and intersect the sets before trying the cheap tests.
     similar = F.when(wanted & suffices(F.least("left_reach", "right_reach")), suffices(F.size(common)) & first_meeting)
-    # It also sizes the signatures by the sets they come from, far too low to judge a broadcast by.
+    # It also sizes the signatures by the sets they come from, so low that it might broadcast them.
     return (
         _signatures(left, threshold, "left", left_larger)
         .join(_signatures(right, threshold, "right", not left_larger).hint("merge"), "signature")

@@ -18,11 +18,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind `rows`. `len(rows.inputFiles())` would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread_scan(rows: DataFrame) -> DataFrame:
     """Deal a table of few files out to all cores. A table of many files is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Spark packs small files into tasks by twos.
-    return rows.repartition(cores) if len(rows.inputFiles()) < 2 * cores else rows
+    return rows.repartition(cores) if file_count(rows) < 2 * cores else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

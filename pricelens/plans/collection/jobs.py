@@ -49,13 +49,21 @@ def store_offers(run: Run) -> tuple[DataFrame, DataFrame]:
 
 
 def collect_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Collect every shop's price for every listed product. Writes `offers` and `rejects`."""
+    """Collect every shop's price for every listed product. Writes `offers` and `rejects`.
+
+    One row per listed product and usable offer. `origin` is `listed` for a competitor's price, `own_page` for
+    an own offer priced from the page it links to, and `own_search` for the own offer, at `offer_pos` 0, that
+    is added where the site shows none.
+    """
     stored, _ = store_offers(Run(spark, data_dir, settings))
     return stored
 
 
 def log_collected_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the run date's offers to `offer_log`, in the shape that the jobs over earlier runs read."""
+    """Add the run date's offers to `offer_log`, in the shape that the jobs over earlier runs read.
+
+    An offer counts as seen when its product page was fetched. Running a date again replaces its rows.
+    """
     run = Run(spark, data_dir, settings)
     crawl = follow_listings(run)
     entries = offers.log_entries(crawl_offers(run, crawl, run.own_prices()), crawl.product_pages)
@@ -63,20 +71,32 @@ def log_collected_offers(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def extraction_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each page, cell and offer that collection skips or cannot price, and why. Writes `rejects`."""
+    """List each page, cell and offer that collection skips or cannot price, and why. Writes `rejects`.
+
+    One row per `reason`, `url` and `pos`, however many products lead there. `pos` is the cell or offer, or 0
+    for a whole page, and `raw` is the text that could not be used.
+    """
     run = Run(spark, data_dir, settings)
     crawl = follow_listings(run)
     return run.write("rejects", _crawl_rejects(run, crawl, crawl_offers(run, crawl, run.own_prices())))
 
 
 def listing_frontier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the URLs of all listing pages that each manufacturer's first page announces."""
+    """List the URLs of all listing pages that each manufacturer's first page announces.
+
+    One row per manufacturer and page, with whether a copy of it is `stored`. A listing whose first page or
+    page count is missing has one page.
+    """
     run = Run(spark, data_dir, settings)
     return listings.frontier(run.table("manufacturers"), materialize(run.listings().drop("cells")), settings.site)
 
 
 def all_listing_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the products on all of each manufacturer's pages. Writes `products` and `listing_rejects`."""
+    """List the products on all of each manufacturer's pages. Writes `products` and `listing_rejects`.
+
+    `page` and `pos` keep the site's order. Missing pages and cells without a link are reported and passed
+    over, and stored pages beyond the announced count are ignored.
+    """
     run = Run(spark, data_dir, settings)
     manufacturers, parsed = run.table("manufacturers"), materialize(run.listings())
     products, _ = run.write_all(
@@ -87,42 +107,68 @@ def all_listing_products(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def extract_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the title and link of every product cell on every stored listing page."""
+    """Read the title and link of every product cell on every stored listing page.
+
+    One row per page and cell, whether or not a manufacturer leads there. `url` is null for a cell without a
+    link of its own.
+    """
     cells = extraction.product_cells(Run(spark, data_dir, settings).listings())
     return cells.select("page_url", "pos", "title", "url")
 
 
 def extract_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the shop, price text and link of every offer on every stored product page."""
+    """Read the shop, price text and link of every offer on every stored product page.
+
+    One row per page and offer table, of which only the first body row counts. Links are made absolute; the
+    price text is left as it stands.
+    """
     found = extraction.page_offers(Run(spark, data_dir, settings).offer_pages())
     return found.select("url", "offer_pos", "shop", "price_text", "href")
 
 
 def parse_offer_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn each offer's price text into its listed price and any struck-out earlier price."""
+    """Turn each offer's price text into its listed price and any struck-out earlier price.
+
+    `15,99 € 12,49 €` is listed at 12.49 with an old price of 15.99. A price that cannot be read is null.
+    """
     found = extraction.page_offers(Run(spark, data_dir, settings).offer_pages())
     return found.select("url", "offer_pos", "shop", "href", "listed_price", "old_price")
 
 
 def extract_own_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the price on each stored page of the own shop, and say which location held it."""
+    """Read the price on each stored page of the own shop, and say which location held it.
+
+    `rule` is 1 for a product's special price, 2 for its regular price, 3 for the first search result's, and
+    null if the page shows none.
+    """
     pages = Run(spark, data_dir, settings).page_table("shop")
     return extraction.own_prices(pages, settings.site).select("url", "rule", "price")
 
 
 def lookup_sku(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each searched title the hits in its stored response, and the first of them as its SKU."""
+    """Give each searched title the hits in its stored response, and the first of them as its SKU.
+
+    Hits are not trimmed. A title whose search failed or found nothing has no hits and a null SKU.
+    """
     return extraction.search_hits(Run(spark, data_dir, settings).page_table("search"), settings.site)
 
 
 def extraction_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the products or offers on each stored page, so that empty pages stand out."""
+    """Count the products or offers on each stored page, so that empty pages stand out.
+
+    One row per listing or product page with a current copy. Cells and offers count even if they turn out to
+    be unusable.
+    """
     run = Run(spark, data_dir, settings)
     return extraction.extraction_counts(run.listings(), run.offer_pages())
 
 
 def pending_fetches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the pages and searches that a run needs and the store lacks. Writes `pending_fetches`."""
+    """List the pages and searches that a run needs and the store lacks. Writes `pending_fetches`.
+
+    `target` is a URL, or a title for the `kind` search, and `n_failed` counts the attempts so far. Fetching
+    these may reveal further needs, so repeat until the list stops changing.
+    """
     run = Run(spark, data_dir, settings)
     crawl = follow_listings(run)
     frontier = listings.frontier(crawl.manufacturers, crawl.listings, settings.site)
@@ -131,7 +177,11 @@ def pending_fetches(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def report_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per manufacturer how many pages and products survive each stage on the way to the report."""
+    """Show per manufacturer how many pages and products survive each stage on the way to the report.
+
+    Pages are counted as announced and as stored. Distinct titles are counted as listed and as reported, and
+    the reported ones again by having an own price, a competitor's price and a SKU.
+    """
     run = Run(spark, data_dir, settings)
     crawl = follow_listings(run)
     collected = crawl_offers(run, crawl, run.own_prices())
@@ -141,19 +191,31 @@ def report_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def own_feed_mismatches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find own offers that the comparison site shows at another price than the own shop charges."""
+    """Find own offers that the comparison site shows at another price than the own shop charges.
+
+    Such an offer points to a stale product feed. A positive `difference` means that the site shows the own
+    shop dearer than it is.
+    """
     run = Run(spark, data_dir, settings)
     return offers.feed_mismatches(extraction.page_offers(run.offer_pages()), run.own_prices(), settings.shops)
 
 
 def promotion_depth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how often and how deeply each shop advertises a discount."""
+    """Measure how often and how deeply each shop advertises a discount.
+
+    An offer is promoted if it shows a struck-out price above its own. Discounts are shares of that old price.
+    """
     found = extraction.page_offers(Run(spark, data_dir, settings).offer_pages())
     return offers.promotion_depth(found, settings.shops)
 
 
 def layout_drift_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group the stored pages by layout, and mark unfamiliar layouts on which nothing is found."""
+    """Group the stored pages by layout, and mark unfamiliar layouts on which nothing is found.
+
+    A redesign makes prices vanish without any error, so this is the alarm for it: watch for the `status`
+    `drifted`. One row per kind of page and set of building blocks, with an example page and the blocks that
+    are new.
+    """
     return layouts.layout_groups(layouts.page_layouts(Run(spark, data_dir, settings).pages, settings.site))
 
 

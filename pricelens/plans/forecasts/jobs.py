@@ -14,7 +14,11 @@ from pricelens.workspace import materialize
 
 
 def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate per product how weekly demand responds to the price charged."""
+    """Estimate per product how weekly demand responds to the price charged.
+
+    An `elasticity` of -1.5 means 1.5% less is sold for each percent on the price. A product needs eight weeks
+    of sales, with prices more than 5% apart.
+    """
     tables = Run(spark, data_dir, settings).sales
     weeks = elasticity.weekly_demand(sales.sale_lines(tables, settings.kinds))
     return sales.in_catalog(elasticity.elasticities(weeks), tables)
@@ -23,7 +27,11 @@ def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DE
 def demand_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 5, 13)
 ) -> DataFrame:
-    """Forecast each product's sales in the four weeks from `cutoff`, beside what was sold then and before."""
+    """Forecast each product's sales in the four weeks from `cutoff`, beside what was sold then and before.
+
+    Only sales before `cutoff` are learned from, so `actual_qty` measures the forecast, and `baseline_qty`,
+    the four weeks before, is the guess that it has to beat.
+    """
     tables = Run(spark, data_dir, settings).sales
     histories = demand.demand_histories(sales.sale_lines(tables, settings.kinds), cutoff)
     histories = materialize(sales.in_catalog(histories, tables))
@@ -31,7 +39,11 @@ def demand_forecast(
 
 
 def undercut_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict from earlier runs which products the latest run finds undercut. Writes `undercut_model`."""
+    """Predict from earlier runs which products the latest run finds undercut. Writes `undercut_model`.
+
+    The latest run is held out: each product that is comparable in the last two runs gets a `probability`
+    beside what happened. `undercut_watchlist` looks ahead with the same features.
+    """
     run = Run(spark, data_dir, settings)
     histories = materialize(undercut.histories(run.offer_log, settings.shops))
     model = undercut.fit(histories, held_out_run=run.latest_date)
@@ -40,7 +52,11 @@ def undercut_forecast(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def undercut_watchlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the products not undercut today by the revenue that the coming run is expected to put at risk."""
+    """Rank the products not undercut today by the revenue that the coming run is expected to put at risk.
+
+    `exposed_revenue` is the year's revenue times the `probability` of being undercut next time, learned from
+    all logged runs.
+    """
     run = Run(spark, data_dir, settings)
     histories = materialize(undercut.histories(run.offer_log, settings.shops))
     scores = undercut.score_next_run(histories, undercut.fit(histories))
@@ -48,19 +64,32 @@ def undercut_watchlist(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def price_position_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group products into four segments by how the own price has stood against the competition."""
+    """Group products into four segments by how the own price has stood against the competition.
+
+    A product needs three runs with an own and a competitor's price. It is described by the shares of them in
+    which it was undercut and in the lead, and by its mean distance. Segment 0 is undercut least.
+    """
     standings = prices.own_and_rival(Run(spark, data_dir, settings).offer_log, settings.shops)
     return segments.assign_segments(segments.price_positions(standings))
 
 
 def shop_price_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each shop's price level against the own shop, corrected for the products it carries."""
+    """Estimate each shop's price level against the own shop, corrected for the products it carries.
+
+    A plain average would make a shop look cheap for carrying cheap products. Here 1.05 means 5% dearer than
+    the own shop on the same products; the level is null if no shared products link the two.
+    """
     positive = prices.positive_prices(Run(spark, data_dir, settings).offer_log, settings.shops)
     return shop_levels.price_levels(positive, settings.shops.own)
 
 
 def revenue_maximizing_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recommend per SKU the own price with the highest expected revenue, given competitors' likely answer."""
+    """Recommend per SKU the own price with the highest expected revenue, given competitors' likely answer.
+
+    One row per SKU with an own price in the latest run and recent sales. The price moves by at most 10%, and
+    comes with the weekly revenue and the competitor's price to expect. Costs are not known, so this is not
+    profit.
+    """
     run = Run(spark, data_dir, settings)
     weeks = elasticity.weekly_demand(sales.sale_lines(run.sales, settings.kinds))
     skus = run.sales.product_catalog.select("product_id", "sku").dropna(subset="sku")

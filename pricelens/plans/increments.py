@@ -1,7 +1,8 @@
 """Feeding a stored table from an input that keeps growing.
 
 A batch is named after the arrival time of its last row. The last applied batch thus says where to
-go on, also when a period that was applied in part has gained rows since.
+go on, also when a period that was applied in part has gained rows since. This relies on rows
+being stamped with the time at which they arrive.
 """
 
 from collections.abc import Callable
@@ -22,10 +23,10 @@ def period_of(arrived_at: str, period: str) -> Column:
     return F.trunc(F.col(arrived_at).cast("date"), period).alias("period")
 
 
-def not_yet_applied(rows: DataFrame, arrived_at: str, table: BatchTable) -> DataFrame:
-    """The rows that arrived after the table's last batch."""
+def not_yet_applied(arrived_at: str, table: BatchTable) -> Column:
+    """Whether a row arrived after the table's last batch."""
     applied = table.batches()
-    return rows.where(F.col(arrived_at) > _moment(datetime.fromisoformat(applied[-1]))) if applied else rows
+    return F.col(arrived_at) > _moment(datetime.fromisoformat(applied[-1])) if applied else F.lit(True)
 
 
 def apply_new_rows(
@@ -36,7 +37,7 @@ def apply_new_rows(
     period: str | None = None,
 ) -> None:
     """Apply `prepare` of the rows `not_yet_applied`, at once or in one batch per `period`, oldest first."""
-    batches = not_yet_applied(rows, arrived_at, table).groupBy([period_of(arrived_at, period)] if period else [])
+    batches = rows.where(not_yet_applied(arrived_at, table)).groupBy([period_of(arrived_at, period)] if period else [])
     for end in sorted(row.end for row in batches.agg(F.max(arrived_at).alias("end")).collect() if row.end):
-        batch = not_yet_applied(rows, arrived_at, table).where(F.col(arrived_at) <= _moment(end))
+        batch = rows.where(not_yet_applied(arrived_at, table) & (F.col(arrived_at) <= _moment(end)))
         table.apply(end.isoformat().replace("-", "").replace(":", ""), prepare(batch))

@@ -10,31 +10,52 @@ from pricelens.workspace import materialize
 
 
 def match_titles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find each logged title's most similar catalog product, without needing a search response."""
+    """Find each logged title's most similar catalog product, without needing a search response.
+
+    `score` is the share of their words that title and name have in common, ignoring case and order. Without a
+    name that reaches 0.7, both `sku` and `score` are null.
+    """
     run = Run(spark, data_dir, settings)
     return matching.match_titles(run.offer_log, run.table("product_catalog"))
 
 
 def sku_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the SKUs that searches found against the catalog and against title matching."""
+    """Check the SKUs that searches found against the catalog and against title matching.
+
+    A wrong SKU gives a product another's revenue and own price. Per title, `verdict` says whether the two
+    ways agree, and `n_titles` how many titles were given the same SKU.
+    """
     run = Run(spark, data_dir, settings)
     catalog = run.table("product_catalog")
     return matching.sku_audit(matching.match_titles(run.offer_log, catalog), run.skus(), catalog)
 
 
 def approx_similar_titles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the pairs of nearly equal titles, which split one product's offers over several report rows."""
+    """Find the pairs of nearly equal titles, which split one product's offers over several report rows.
+
+    Titles are nearly equal if they share at least 0.7 of their words. Every such pair is found, with its
+    exact score.
+    """
     return matching.similar_titles(Run(spark, data_dir, settings).offer_log)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group the listings that are one product across changed titles, changed URLs and shared SKUs."""
+    """Group the listings that are one product across changed titles, changed URLs and shared SKUs.
+
+    One row per distinct title and URL. `group_url`, the smallest URL in its group, can serve as a product id
+    that outlasts renaming.
+    """
     run = Run(spark, data_dir, settings)
     return matching.identity_groups(run.offer_log, run.skus())
 
 
 def learned_title_matcher(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn from search hits to match titles to SKUs, holding some out. Writes `title_matcher_model`."""
+    """Learn from search hits to match titles to SKUs, holding some out. Writes `title_matcher_model`.
+
+    It copes with the abbreviations and lost accents that defeat `match_titles`. Every title gets its
+    `predicted_sku` and `confidence`, if there is a candidate; those in the `test` split show how well that
+    works.
+    """
     run = Run(spark, data_dir, settings)
     catalog = run.table("product_catalog")
     labels = materialize(title_matcher.labelled_titles(run.offer_log, run.skus(), catalog))

@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.operators import opportunities, prices, sales
@@ -12,26 +11,41 @@ from pricelens.settings import DEFAULTS, Settings
 
 
 def undercut_best_sellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each manufacturer's ten best earners that a competitor sells cheaper in the latest run."""
+    """List each manufacturer's ten best earners that a competitor sells cheaper in the latest run.
+
+    This is the short list to read first. Products are ranked by their SKU's revenue this year and shown with
+    the cheapest shop and the gap to it.
+    """
     run = Run(spark, data_dir, settings)
     return opportunities.undercut_best_sellers(run.gaps(run.latest_offers()), run.title_revenue(run.latest_date))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total per manufacturer the revenue on undercut products, and what matching the cheapest would cost."""
+    """Total per manufacturer the revenue on undercut products, and what matching the cheapest would cost.
+
+    `match_cost` assumes that the same quantities had sold at the cheapest competitor's price.
+    `unknown_revenue` is earned on SKUs whose gap could not be measured.
+    """
     run = Run(spark, data_dir, settings)
     return opportunities.revenue_at_risk(run.gaps(run.latest_offers()), run.title_revenue(run.latest_date))
 
 
 def unlisted_best_sellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the SKUs that earn revenue this year but are missing from the latest comparison."""
+    """Find the SKUs that earn revenue this year but are missing from the latest comparison.
+
+    Nobody watches these prices. They are ranked by revenue, with the last run that did list them, if any.
+    """
     run = Run(spark, data_dir, settings)
     revenue = run.revenue(settings.run_date)
     return opportunities.unlisted_best_sellers(run.offer_log, run.skus(), revenue, run.latest_date)
 
 
 def assortment_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the products that several competitors price in the latest run and the own shop doesn't."""
+    """Find the products that several competitors price in the latest run and the own shop doesn't.
+
+    Each comes with the market's lowest and median price. The last own price, if there ever was one, tells a
+    product that is out of stock from one never carried.
+    """
     run = Run(spark, data_dir, settings)
     return opportunities.assortment_gaps(run.offer_log, run.latest_date, settings.shops)
 
@@ -39,20 +53,30 @@ def assortment_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def repricing_proposals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_move: Decimal = Decimal("0.10")
 ) -> DataFrame:
-    """Propose own prices a cent under the cheapest competitor, moving by at most the share `max_move`."""
+    """Propose own prices a cent under the cheapest competitor, moving by at most the share `max_move`.
+
+    Prices of the latest run move up as well as down, and only products whose price would change appear.
+    `limited` says that the move stopped short of its target.
+    """
     standings = prices.own_and_rival(Run(spark, data_dir, settings).latest_offers(), settings.shops)
     return opportunities.repricing_proposals(standings, max_move)
 
 
 def pack_unit_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read pack sizes from titles and compare the latest prices per millilitre, gram or piece."""
+    """Read pack sizes from titles and compare the latest prices per millilitre, gram or piece.
+
+    The last size in a title counts, such as `40ml`, `4,5 g` or `N30`. Products without one are left out.
+    """
     standings = prices.own_and_rival(Run(spark, data_dir, settings).latest_offers(), settings.shops)
     return opportunities.pack_unit_prices(standings)
 
 
 def sales_by_price_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split each SKU's sales by whether the own shop was undercut, level or cheapest at the time."""
+    """Split each SKU's sales by whether the own shop was undercut, level or cheapest at the time.
+
+    A sale takes the SKU's worst gap from the last run on its day or in the 13 days before. Sales without such
+    a run are left out.
+    """
     run = Run(spark, data_dir, settings)
-    (first_run,) = run.offer_log.agg(F.min("run_date")).first()
-    lines = sales.sale_lines(run.sales, settings.kinds).where(F.col("op_date") >= day(first_run).cast("timestamp_ntz"))
+    lines = sales.sale_lines(sales.in_period(run.sales, sales.dated_from(day(run.first_date))), settings.kinds)
     return opportunities.sales_by_standing(lines, run.sales.product_catalog, run.gaps(run.offer_log), run.skus())

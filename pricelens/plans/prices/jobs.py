@@ -11,79 +11,135 @@ from pricelens.settings import DEFAULTS, Settings
 
 
 def price_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each product's gap to the competition in every run; positive means the own shop is cheaper."""
+    """Measure each product's gap to the competition in every run; positive means the own shop is cheaper.
+
+    One row per run and product, even if nobody priced it. `ref_price` is what the own price is measured
+    against: the lowest price or, if that is the own shop's, the next higher one.
+    """
     run = Run(spark, data_dir, settings)
     return run.gaps(run.offer_log).drop("quotes")
 
 
 def price_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reshape every run to a row per product, with a price column for the own and each preferred shop."""
+    """Reshape every run to a row per product, with a price column for the own and each preferred shop.
+
+    All other shops that price the product are listed in `other_prices`, so the columns are the same for any
+    data.
+    """
     log = Run(spark, data_dir, settings).offer_log
     return prices.price_matrix(prices.shop_prices(log, settings.shops), settings.shops.leading)
 
 
 def flag_cheapest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mark the cheapest shops for each product in every run, and rank the others behind them."""
+    """Mark the cheapest shops for each product in every run, and rank the others behind them.
+
+    One row per run, product and shop. Equal prices share a `price_rank`, and `above_min` is the distance from
+    the lowest in euros.
+    """
     return prices.flag_cheapest(prices.shop_prices(Run(spark, data_dir, settings).offer_log, settings.shops))
 
 
 def duplicate_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List where a shop has several offers for a product in a run, of which a report shows the lowest."""
+    """List where a shop has several offers for a product in a run, of which a report shows the lowest.
+
+    The numbers of distinct URLs, raw shop ids and prices tell a row that was merely delivered twice from a
+    real conflict.
+    """
     return prices.duplicate_offers(Run(spark, data_dir, settings).offer_log, settings.shops)
 
 
 def price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag prices so far from the other shops' that they are likely misread or for another pack."""
+    """Flag prices so far from the other shops' that they are likely misread or for another pack.
+
+    A price is `high` above three times its product's median and `low` below a third of it. Products with
+    fewer than three prices are not checked.
+    """
     return market.price_outliers(prices.known_prices(Run(spark, data_dir, settings).offer_log, settings.shops))
 
 
 def shop_price_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rate every shop in every run by how often it is cheapest and by its level against the market."""
+    """Rate every shop in every run by how often it is cheapest and by its level against the market.
+
+    Only products that at least two shops price count. `price_index` is the geometric mean of the shop's
+    prices over each product's median, so below 1 is cheap.
+    """
     return market.shop_price_index(prices.positive_prices(Run(spark, data_dir, settings).offer_log, settings.shops))
 
 
 def shop_head_to_head(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each two shops in every run on the products that both sell."""
+    """Compare each two shops in every run on the products that both sell.
+
+    Each pair appears in both directions. `median_ratio` is below 1 if `shop` is usually the cheaper, and
+    `overlap` is the share of their combined range that they have in common.
+    """
     return market.head_to_head(prices.positive_prices(Run(spark, data_dir, settings).offer_log, settings.shops))
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarise the spread of price gaps per manufacturer, per run and overall."""
+    """Summarise the spread of price gaps per manufacturer, per run and overall.
+
+    `p10`, `p50` and `p90` are actual gaps whose rank is within a thousandth of the group's size of the true
+    quantile's.
+    """
     run = Run(spark, data_dir, settings)
     return market.gap_quantiles(run.gaps(run.offer_log))
 
 
 def report_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the products added, removed or changed in each report since its manufacturer's previous one."""
+    """Show the products added, removed or changed in each report since its manufacturer's previous one.
+
+    `change_kind` is the first that applies of `added`, `removed`, `now_undercut`, `no_longer_undercut` and
+    `gap_moved`. A run that missed a manufacturer is passed over, not taken as the loss of all its products.
+    """
     run = Run(spark, data_dir, settings)
     return trends.report_changes(run.gaps(run.offer_log), trends.run_calendar(run.offer_log, "manufacturer"))
 
 
 def undercut_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find for how many runs in a row each product stayed undercut."""
+    """Find for how many runs in a row each product stayed undercut.
+
+    One row per streak, with its worst gap and whether it is still `ongoing`. It ends at the first run of its
+    manufacturer in which the product is absent, has no own price or isn't undercut.
+    """
     run = Run(spark, data_dir, settings)
     return trends.undercut_streaks(run.gaps(run.offer_log), trends.run_calendar(run.offer_log, "manufacturer"))
 
 
 def assortment_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count per manufacturer the products that each shop started and stopped offering between runs."""
+    """Count per manufacturer the products that each shop started and stopped offering between runs.
+
+    One row per run, manufacturer and shop, against that manufacturer's previous run. A changed title counts
+    as one product dropped and one added.
+    """
     log = Run(spark, data_dir, settings).offer_log
     return trends.assortment_churn(prices.known_prices(log, settings.shops), trends.run_calendar(log, "manufacturer"))
 
 
 def price_cut_followers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how often each shop answers another shop's price cut in the next run."""
+    """Measure how often each shop answers another shop's price cut in the next run.
+
+    A chance is a cut by the `leader` on a product that the `follower` prices in that run and the next. A high
+    `follow_rate` suggests that the follower watches the leader.
+    """
     log = Run(spark, data_dir, settings).offer_log
     return trends.cut_followers(prices.positive_prices(log, settings.shops), log)
 
 
 def price_trend_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Track each shop's price level from run to run on like-for-like products."""
+    """Track each shop's price level from run to run on like-for-like products.
+
+    Each run is linked to the shop's previous one by the geometric mean of its price changes, so a changing
+    range does not move the index. It starts at 100.
+    """
     return trends.trend_index(prices.positive_prices(Run(spark, data_dir, settings).offer_log, settings.shops))
 
 
 def upsert_current_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge newly logged offers, month by month, into `current_prices`: each shop's last seen price."""
+    """Merge newly logged offers, month by month, into `current_prices`: each shop's last seen price.
+
+    One row per product and raw shop id. The offer seen last wins, even without a price, so one that arrives
+    late but was seen earlier replaces nothing. A new start goes on after the last batch applied.
+    """
     run = Run(spark, data_dir, settings)
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -95,7 +151,11 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge newly logged offers into `price_history`: one row per stretch of an unchanged price."""
+    """Merge newly logged offers into `price_history`: one row per stretch of an unchanged price.
+
+    A stretch lasts from `valid_from` up to, but not including, `valid_to`, which is null for the current one.
+    Runs without a price don't end it, and a late offer splits or repairs the stretches it falls in.
+    """
     run = Run(spark, data_dir, settings)
     prepare = partial(price_tables.price_spells, shops=settings.shops)
     table = run.output.batch_table("price_history", prepare(run.offer_log).schema, price_tables.combine_spells)

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.dates import day, year_start
 from pricelens.operators import archive, report, sales, sheets
-from pricelens.partitioning import in_groups
 from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_store
+from pricelens.plans.reports.late_offers import GapReports
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
 from pricelens.sources.report_folder import read_report_folder, sheet_folder, write_sheets
@@ -21,7 +22,12 @@ def latest_report(run: Run) -> DataFrame:
 
 
 def price_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the last logged run's report: prices, gap, SKU and revenue, best earners first. Writes `reports`."""
+    """Build the last logged run's report: prices, gap, SKU and revenue, best earners first. Writes `reports`.
+
+    A product has a row for each competitor that prices it and always one for the own shop, whose price is
+    read anew from the SKU's page. `position` orders a manufacturer's products, and `is_cheapest` marks every
+    lowest price.
+    """
     run = Run(spark, data_dir, settings)
     rows = report.report_rows(latest_report(run))
     if run.latest_date:
@@ -53,7 +59,11 @@ def resume_full_run(
 
 
 def export_report_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the last logged run's report to `sheets`, as one CSV file per manufacturer."""
+    """Write the last logged run's report to `sheets`, as one CSV file per manufacturer.
+
+    Returns a row per product with its file, that file's `header`, the formatted `cells` and the `cheapest`
+    shops. A sheet has columns only for the shops that occur in it.
+    """
     run = Run(spark, data_dir, settings)
     rows = sheets.manufacturer_sheets(latest_report(run), settings.shops)
     if run.latest_date:
@@ -62,7 +72,11 @@ def export_report_sheets(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def deliver_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Do the day's run, export its `sheets`, and list the written files in `deliveries`. Sends nothing."""
+    """Do the day's run, export its `sheets`, and list the written files in `deliveries`. Sends nothing.
+
+    This is the job to schedule: it goes from stored pages to the files that a mailer attaches, one per
+    manufacturer and one with all of them.
+    """
     run = Run(spark, data_dir, settings)
     stored = report.report_from_rows(DailyRun(run).run_through())
     rows = sheets.manufacturer_sheets(materialize(stored), settings.shops)
@@ -72,16 +86,26 @@ def deliver_reports(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def refresh_own_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how reading each own price anew from its SKU's page changes the latest price and gap."""
+    """Show how reading each own price anew from its SKU's page changes the latest price and gap.
+
+    A report shows the refreshed price beside the gap of the collected one, so this is where to look when the
+    two disagree. One row per product; `outcome` says whether the price stayed the `same`, `changed`, was
+    `erased` or `gained`, or was `unpriced` all along.
+    """
     run = Run(spark, data_dir, settings)
     facts = report.attach_sku_price(run.skus(), run.own_prices(), settings.site)
     return report.refresh_effects(run.gaps(run.latest_offers()), facts, settings.shops)
 
 
 def backfill_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild every logged run's ranked report with the revenue as of its date. Writes `report_history`."""
+    """Rebuild every logged run's ranked report with the revenue as of its date. Writes `report_history`.
+
+    One row per run and product. Own prices stay as they were logged, since the own shop's pages of those days
+    are gone.
+    """
     run = Run(spark, data_dir, settings)
-    revenue = sales.revenue_by_sku(sales.net_sales_at_runs(run.sales, run.offer_log, settings.kinds), "run_date")
+    logged_years = sales.in_period(run.sales, sales.dated_from(year_start(day(run.first_date))))
+    revenue = sales.revenue_by_sku(sales.net_sales_at_runs(logged_years, run.offer_log, settings.kinds), "run_date")
     reports = report.historic_reports(run.gaps(run.offer_log), run.skus(), revenue)
     return run.output.write_dates("report_history", reports, "report_date")
 
@@ -91,19 +115,10 @@ def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings
 
     A report is revision 1 when it is first stored, and revision 2 once it is rebuilt from all its offers.
     """
-    run = Run(spark, data_dir, settings)
-    log, key = run.offer_log, ["run_date", "manufacturer"]
-    late = F.col("logged_at").cast("date") > F.col("run_date")
-
-    def reports_of(offers: DataFrame, revision: int) -> DataFrame:
-        gaps = run.gaps(offers).select(*key, "title", "own_price", "ref_price", "gap_pct")
-        return gaps.withColumnRenamed("run_date", "report_date").withColumn("revision", F.lit(revision))
-
-    store = run.output.reports("gap_reports", reports_of(log, 1).schema, order=["title"])
-    stored = store.read().withColumnRenamed("report_date", "run_date").select(*key)
-    store.replace_reports(reports_of(in_groups(log.where(~late), stored, "left_anti"), 1))
-    store.replace_reports(reports_of(in_groups(log, log.where(late).select(*key)), 2))
-    return store.read().withColumnRenamed("report_date", "run_date")
+    reports = GapReports(Run(spark, data_dir, settings))
+    reports.store_timely()
+    reports.revise_late()
+    return reports.read()
 
 
 def _report_files(run: Run, files_dir: str) -> DataFrame:
@@ -118,7 +133,11 @@ def reports_for_date(
     report_date: date = date(2023, 12, 2),
     files_dir: str = "",
 ) -> DataFrame:
-    """Select the report files of `report_date` for delivery. Writes `deliveries` and sends nothing."""
+    """Select the report files of `report_date` for delivery. Writes `deliveries` and sends nothing.
+
+    Any CSV file with the date in its name is chosen, whatever it holds. The files come from `files_dir` if
+    that is given, else from the table `report_files`.
+    """
     run = Run(spark, data_dir, settings)
     chosen = archive.delivery_list(_report_files(run, files_dir), report_date)
     return run.output.write_day("deliveries", chosen, report_date)
@@ -127,7 +146,12 @@ def reports_for_date(
 def combine_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, files_dir: str = ""
 ) -> DataFrame:
-    """Combine each date's report files into one report. Writes `combined_reports` and `skipped_records`."""
+    """Combine each date's report files into one report. Writes `combined_reports` and `skipped_records`.
+
+    Each file has its own shop columns, so every record's `prices` are lined up with `shops`, the shops of all
+    that date's files. Cells stay text. Files with another name or header, and records of the wrong length,
+    are skipped.
+    """
     run = Run(spark, data_dir, settings)
     records = materialize(archive.file_records(_report_files(run, files_dir)))
     run.write("skipped_records", archive.skipped(records))
@@ -137,7 +161,11 @@ def combine_reports(
 def import_report_archive(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, files_dir: str = ""
 ) -> DataFrame:
-    """Read old report files back into typed prices. Writes `archived_prices` and `unreadable_cells`."""
+    """Read old report files back into typed prices. Writes `archived_prices` and `unreadable_cells`.
+
+    This extends the price history to the time before the offer log. One row per record and filled shop cell;
+    text that is no number gives null.
+    """
     run = Run(spark, data_dir, settings)
     cells = materialize(archive.typed_prices(archive.file_records(_report_files(run, files_dir))))
     unreadable = cells.where(F.col("price").isNull())

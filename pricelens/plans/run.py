@@ -64,6 +64,11 @@ class Run:
         """The offers of all earlier runs."""
         return self.table("offer_log")
 
+    @cached_property
+    def first_date(self) -> date | None:
+        """The date of the first logged run, if there is one."""
+        return self.offer_log.agg(F.min("run_date")).first()[0]
+
     @cached_property
     def latest_date(self) -> date | None:
         """The date of the last logged run, if there is one."""

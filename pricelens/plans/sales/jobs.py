@@ -32,18 +32,29 @@ def load_sales_tables(
 
 
 def net_sales_ytd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute each product's net quantity and revenue for the year, numbered from the best earner."""
+    """Compute each product's net quantity and revenue for the year, numbered from the best earner.
+
+    Net means sales less returns. A product with only other operation types shows 0, and one whose lines hold
+    no values is unknown and comes last.
+    """
     totals = sales.net_sales(Run(spark, data_dir, settings).sales, settings.run_date, settings.kinds)
     return with_position(totals, sales.best_earners_first())
 
 
 def revenue_by_sku(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the whole-euro revenue per SKU by which reports are ranked."""
+    """Build the whole-euro revenue per SKU by which reports are ranked.
+
+    The catalog may give several products one SKU. Their revenues are added before the sum is cut toward zero.
+    """
     return Run(spark, data_dir, settings).revenue(settings.run_date)
 
 
 def classify_sales_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join the year's lines to product and operation, split into sold and returned. Writes `sales_lines`."""
+    """Join the year's lines to product and operation, split into sold and returned. Writes `sales_lines`.
+
+    One row per line, of the `kind` sale, return or other. The columns of the other kinds hold 0, so they can
+    all be summed as they are.
+    """
     run = Run(spark, data_dir, settings)
     lines = sales.classify(sales.star_join(run.sales, settings.run_date, settings.kinds))
     values = ["sold_qty", "returned_qty", "sold_amount", "returned_amount"]
@@ -53,7 +64,11 @@ def classify_sales_lines(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def sales_join_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every line: counted in the year's summary, or dropped and why. Writes `broken_lines`."""
+    """Account for every line: counted in the year's summary, or dropped and why. Writes `broken_lines`.
+
+    The summary's joins drop lines without a word. One row per `reason` gives their number and their amount;
+    lines with a broken reference or no date are also set aside for repair.
+    """
     run = Run(spark, data_dir, settings)
     fates = sales_audit.line_fates(run.sales, settings.run_date)
     run.write("broken_lines", fates.where(F.col("reason").isin(*sales_audit.BROKEN_LINE_REASONS)))
@@ -61,45 +76,77 @@ def sales_join_losses(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def duplicate_skus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the SKUs that several catalog products share, whose revenue a report cannot tell apart."""
+    """List the SKUs that several catalog products share, whose revenue a report cannot tell apart.
+
+    One row per SKU with its `product_ids`, how many different names they have, and how many of them have a
+    line this year.
+    """
     tables = Run(spark, data_dir, settings).sales
     traded = sales.product_subtotals(tables, settings.run_date, settings.kinds)
     return sales_audit.duplicate_skus(tables.product_catalog, traded)
 
 
 def net_sales_year_over_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each product's net sales for the year with the same period of the year before."""
+    """Compare each product's net sales for the year with the same period of the year before.
+
+    A period without lines gives nulls. `growth` is the change in revenue as a share of last year's, if that
+    was positive.
+    """
     return sales_analysis.year_over_year(Run(spark, data_dir, settings).sales, settings.run_date, settings.kinds)
 
 
 def net_sales_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Break the year's net sales down by product, partner and operation type, per month and in total."""
+    """Break the year's net sales down by product, partner and operation type, per month and in total.
+
+    `breakdown` says whose id `member_id` is: a `product`, `partner` or `type`, or 0 for `all`. `sales_month`
+    is yyyy-MM or `all`. Only sales and returns count.
+    """
     return sales_analysis.rollup(Run(spark, data_dir, settings).sales, settings.run_date, settings.kinds)
 
 
 def running_net_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each product's daily net revenue with its year-to-date and trailing four-week totals."""
+    """Give each product's daily net revenue with its year-to-date and trailing four-week totals.
+
+    One row per product and day with a sale or return, over the whole history. The year's total starts anew in
+    January; the 28 days run across the turn of the year.
+    """
     return sales_analysis.running_revenue(Run(spark, data_dir, settings).sales, settings.kinds)
 
 
 def return_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per product how much of the year's sold quantity came back."""
+    """Show per product how much of the year's sold quantity came back.
+
+    Only products with a return appear. The rate can exceed 1, when goods sold last year come back, and is
+    null if nothing was sold.
+    """
     return sales_analysis.return_rates(Run(spark, data_dir, settings).sales, settings.run_date, settings.kinds)
 
 
 def revenue_abc_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Class products by their share of the year's revenue, to tell whose prices matter most."""
+    """Class products by their share of the year's revenue, to tell whose prices matter most.
+
+    Going down from the best earner, products are class A until they hold 80% of the revenue, B until 95%, and
+    C after that. Products that earned nothing are left out.
+    """
     totals = sales.net_sales(Run(spark, data_dir, settings).sales, settings.run_date, settings.kinds)
     return sales_analysis.abc_classes(totals)
 
 
 def bought_together(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find products sold in the same operations, to see which sales a repriced product pulls along."""
+    """Find products sold in the same operations, to see which sales a repriced product pulls along.
+
+    One row per two products that share at least three sales, of any date. A `lift` above 1 means they meet
+    more often than chance would have it.
+    """
     return baskets.bought_together(baskets.basket_members(Run(spark, data_dir, settings).sales, settings.kinds))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each product's number of buyers per year and overall. Writes mergeable `buyer_sketches`."""
+    """Estimate each product's number of buyers per year and overall. Writes mergeable `buyer_sketches`.
+
+    Distinct counts cannot be added across years, but their sketches can, so the row for `all` years needs no
+    second look at the lines. Estimates are typically within 1.2%.
+    """
     run = Run(spark, data_dir, settings)
     sketches = run.write("buyer_sketches", sales_analysis.buyer_sketches(run.sales, settings.kinds))
     return sales_analysis.distinct_buyers(sketches)
@@ -113,7 +160,7 @@ def incremental_net_sales(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings)
     add_up = sales_analysis.add_monthly_sales
     table = run.output.batch_table("monthly_net_sales", sales_analysis.MONTHLY_SALES_SCHEMA, add_up)
-    new = run.sales._replace(sale_operations=not_yet_applied(run.sales.sale_operations, "posted_at", table))
+    new = sales.in_period(run.sales, not_yet_applied("posted_at", table))
     changes = add_up(sales_analysis.monthly_lines(new, settings.kinds), period_of("last_posted_at", "quarter"))
     changes = materialize(sales.in_catalog(changes, new))
     apply_new_rows(changes, "last_posted_at", table, lambda batch: batch.drop("period"), period="quarter")

@@ -14,21 +14,33 @@ def _arriving(run: Run, name: str) -> DataFrame:
 
 
 def stream_offer_extraction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Extract offers from product pages as they arrive. Keeps `page_offers` and `offer_rejects`."""
+    """Extract offers from product pages as they arrive. Keeps `page_offers` and `offer_rejects`.
+
+    Returns the usable offers on each page's current copy. A newer copy replaces all of a page's offers; an
+    older or failed fetch changes nothing.
+    """
     run = Run(spark, data_dir, settings)
     current = pages.track_page_offers(_arriving(run, "offer_pages"), run.output, settings.shops, settings.site)
     return current.select("url", "offer_pos", "fetch_id", "shop", "href", "listed_price")
 
 
 def stream_price_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep each product's newest price gap current in `newest_gaps` as offers arrive."""
+    """Keep each product's newest price gap current in `newest_gaps` as offers arrive.
+
+    An offer of a newer run starts the product afresh. A late one still counts for its own run, unless a newer
+    run has begun.
+    """
     run = Run(spark, data_dir, settings)
     gaps = offers.track_gaps(_arriving(run, "offer_log"), run.output, settings.shops)
     return gaps.select(*PRODUCT, "run_date", "own_price", "cheapest_shop", "ref_price", "gap_pct")
 
 
 def stream_net_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the year's sales summary current in `net_sales_totals` as lines arrive."""
+    """Keep the year's sales summary current in `net_sales_totals` as lines arrive.
+
+    The totals equal those of `net_sales_ytd`. Operations, catalog, types and partners must be complete before
+    their lines arrive.
+    """
     run = Run(spark, data_dir, settings)
     tables = run.sales._replace(operation_lines=_arriving(run, "operation_lines"))
     totals = sales.track_net_sales(tables, run.output, settings.run_date, settings.kinds)
@@ -36,18 +48,28 @@ def stream_net_sales(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def stream_undercut_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append to `undercut_alerts` when a competitor is seen over 5% below the own price within ten minutes."""
+    """Append to `undercut_alerts` when a competitor is seen over 5% below the own price within ten minutes.
+
+    Either sighting may arrive first, and however late. Each pair of sightings raises one alert.
+    """
     run = Run(spark, data_dir, settings)
     return offers.raise_undercut_alerts(_arriving(run, "offer_log"), run.output, settings.shops)
 
 
 def stream_dedup_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Land arriving offers in `observations`, each once however often it was delivered."""
+    """Land arriving offers in `observations`, each once however often it was delivered.
+
+    Offers are the same observation if they differ in nothing but `logged_at`.
+    """
     run = Run(spark, data_dir, settings)
     return offers.land_observations(_arriving(run, "offer_log"), run.output)
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count missing prices and late deliveries per shop and hour in `collection_health`."""
+    """Count missing prices and late deliveries per shop and hour in `collection_health`.
+
+    A row is unpriced without a price above zero, and late if logged over 24 hours after it was seen. It
+    counts in the hour in which it was seen.
+    """
     run = Run(spark, data_dir, settings)
     return offers.watch_collection(_arriving(run, "offer_log"), run.output)

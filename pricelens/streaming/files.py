@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricelens.partitioning import file_count
 from pricelens.sources.folders import Folder
 from pricelens.sources.inputs import Inputs
 
@@ -18,7 +19,7 @@ def stream_table(inputs: Inputs, name: str, landing_dir: str, batches: int = 3)
     start it is cut into pieces under `landing_dir`.
     """
     if not Folder(inputs.spark, inputs.path(name)).is_file():
-        per_batch = math.ceil(len(inputs.read(name).inputFiles()) / batches)
+        per_batch = math.ceil(file_count(inputs.read(name)) / batches)
         return inputs.read_stream(name, min(max(per_batch, 1), MAX_FILES_PER_BATCH))
     per_batch = math.ceil(inputs.spark.sparkContext.defaultParallelism / 2)
     landing = Folder(inputs.spark, landing_dir)
