@@ -49,6 +49,15 @@ def _width(larger_size: Column, threshold: Fraction) -> Column:
     return F.when(larger_size - overlap <= _MAX_SLACK, F.least(overlap, F.lit(_MAX_WIDTH))).otherwise(1)
 
 
+def _parity_bits(tokens: Column) -> Column:
+    """64 bits of which each token flips one. Two sets differ in at least as many tokens as bits."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(token), 64)))
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+
 def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool) -> DataFrame:
     """Every choice of tokens that could be the first common ones of the set and a similar one.
 
@@ -60,6 +69,7 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool
     overlap = _share(size, threshold if as_larger else 2 * threshold / (1 + threshold))
     rows = (
         spread(sets)
+        .withColumn(f"{side}_bits", _parity_bits(F.col("shared")))
         .withColumn("width", F.explode(F.array_distinct(F.transform(larger_sizes, lambda m: _width(m, threshold)))))
         .withColumn("slack", F.size("shared") - F.greatest(overlap, width))
         .where(F.col("slack") >= 0)
@@ -70,7 +80,7 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool
         token = F.when(width >= step, F.get("shared", at - 1))
         rows = rows.withColumn("at", F.explode(choices)).withColumn("signature", F.concat_ws(" ", "signature", token))
     reach = (width + F.size("shared") - at).alias(f"{side}_reach")
-    return rows.select("signature", reach, F.struct(*sets.columns).alias(side))
+    return rows.select("signature", reach, f"{side}_bits", F.struct(*sets.columns).alias(side))
 
 
 def _pairs(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger: bool, wanted: Column) -> DataFrame:
@@ -83,8 +93,11 @@ def _pairs(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger:
 
     width = _width(F.greatest("left.size", "right.size"), threshold)
     first_meeting = F.array_join(F.slice(common, 1, width), " ") == F.col("signature")
+    differing = F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))
+    by_bits = F.shiftright(F.size("left.shared") + F.size("right.shared") - differing, 1)
+    possible = suffices(F.least("left_reach", "right_reach", by_bits))
     # Spark would reorder a plain conjunction and intersect the sets before trying the cheap tests.
-    similar = F.when(wanted & suffices(F.least("left_reach", "right_reach")), suffices(F.size(common)) & first_meeting)
+    similar = F.when(possible & wanted, first_meeting & suffices(F.size(common)))
     # It also sizes the signatures by the sets they come from, so low that it might broadcast them.
     return (
         _signatures(left, threshold, "left", left_larger)

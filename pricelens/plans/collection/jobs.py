@@ -43,8 +43,8 @@ def _crawl_rejects(run: Run, crawl: Crawl, collected: DataFrame) -> DataFrame:
 def store_offers(run: Run) -> tuple[DataFrame, DataFrame]:
     """Write the day's `offers` and `rejects`. Returns the stored offers and the own prices, parsed for reuse."""
     crawl, own_prices = side_by_side(run.spark, lambda: follow_listings(run), lambda: materialize(run.own_prices()))
-    collected = crawl_offers(run, crawl, own_prices)
-    stored, _ = run.write_all(offers=collected, rejects=_crawl_rejects(run, crawl, collected))
+    stored = run.write("offers", crawl_offers(run, crawl, own_prices))
+    run.write("rejects", _crawl_rejects(run, crawl, stored))
     return stored, own_prices
 
 

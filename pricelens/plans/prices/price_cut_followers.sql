@@ -1,6 +1,8 @@
 -- uses: positive_prices
-WITH numbered AS (
-    SELECT *, dense_rank() OVER (ORDER BY run_date) AS run_no FROM positive_prices
+WITH runs AS (
+    SELECT run_date, row_number() OVER (ORDER BY run_date) AS run_no FROM (SELECT DISTINCT run_date FROM offer_log)
+), numbered AS (
+    SELECT * FROM positive_prices JOIN runs USING (run_date)
 ), moves AS (
     SELECT manufacturer, title, shop, later.run_no, later.price < earlier.price AS cut
     FROM numbered earlier JOIN numbered later USING (manufacturer, title, shop)

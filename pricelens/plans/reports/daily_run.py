@@ -42,8 +42,11 @@ class DailyRun:
 
     def _collect(self) -> tuple[DataFrame, DataFrame]:
         """The stored offers, and the facts per title. Both need the own shop's pages, which are parsed once."""
-        offers, own_prices = store_offers(self._run)
-        return offers, self._run.title_facts(self._date, own_prices)
+        run = self._run
+        (offers, own_prices), title_revenue = side_by_side(
+            run.spark, lambda: store_offers(run), lambda: materialize(run.title_revenue(self._date))
+        )
+        return offers, report.attach_sku_price(title_revenue, own_prices, run.settings.site)
 
     def _report(self, offers: DataFrame, title_facts: DataFrame) -> DataFrame:
         gaps = self._run.gaps(offers.withColumn("run_date", day(self._date)))

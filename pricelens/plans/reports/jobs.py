@@ -17,7 +17,7 @@ from pricelens.workspace import materialize
 
 def latest_report(run: Run) -> DataFrame:
     """The report of the last logged run, with revenue as of that run's date."""
-    facts = run.title_facts(run.latest_date, run.own_prices())
+    facts = report.attach_sku_price(run.title_revenue(run.latest_date), run.own_prices(), run.settings.site)
     return report.build_report(run.gaps(run.latest_offers()), facts, run.settings.shops)
 
 
@@ -38,7 +38,8 @@ def price_comparison(spark: SparkSession, data_dir: str, settings: Settings = DE
 def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn stored pages and sales into the run date's reports, and return them as stored.
 
-    Writes `offers`, `rejects`, `reports` and `combined_sheets`. A rerun replaces that date and no other.
+    The rows are those of `price_comparison`, made from the offers of `collect_offers`. Writes `offers`,
+    `rejects`, `reports` and `combined_sheets`. A rerun replaces that date and no other.
     """
     return DailyRun(Run(spark, data_dir, settings)).run_through()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
-from pricelens.operators import extraction, prices, report, sales
+from pricelens.operators import extraction, prices, sales
 from pricelens.plans.stored_pages import PageStore
 from pricelens.session import side_by_side
 from pricelens.settings import Settings
@@ -104,9 +104,5 @@ class Run:
         return sales.revenue_by_sku(sales.net_sales(self.sales, as_of, self.settings.kinds))
 
     def title_revenue(self, as_of: date | None) -> DataFrame:
-        """The `skus` with their `revenue`."""
+        """The `skus` with their `revenue`. Joined to products by title, it spares a join on their many null SKUs."""
         return sales.attach_revenue(self.skus(), self.revenue(as_of))
-
-    def title_facts(self, as_of: date | None, own_prices: DataFrame) -> DataFrame:
-        """All that a report looks up by SKU, keyed by title, so that products without one join nothing."""
-        return report.attach_sku_price(self.title_revenue(as_of), own_prices, self.settings.site)
