@@ -8,7 +8,7 @@ Counting shared baskets exactly means visiting pairs, so the work is cut down an
 - Any other basket is cut into blocks, and each two blocks are a unit of work for any task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators import sales
@@ -30,7 +30,8 @@ def _block_pairs(items: DataFrame) -> DataFrame:
     within = blocks.select(F.col("items").alias("left"), F.col("items").alias("right"), F.lit(True).alias("same"))
     cut = blocks.where(F.col("n_blocks") > 1)
 
-    def facing(side: str, first, last, own: str, other: str) -> DataFrame:
+    def facing(side: str, first: Column, last: Column, own: str, other: str) -> DataFrame:
+        """A copy of each block for each partner block from `first` through `last`."""
         partner = F.explode(F.when(first <= last, F.sequence(first, last))).alias(other)
         return cut.select("operation_id", F.col("block").alias(own), partner, F.col("items").alias(side))
 

@@ -28,7 +28,11 @@ def require_keys(tables: SalesTables) -> None:
 
 
 def _column_totals(name: str, table: DataFrame) -> DataFrame:
-    """One scan: each column is grouped by itself, so every distinct value is left as one row."""
+    """The totals from one scan, which groups by each column by itself.
+
+    That leaves a row per column and distinct value, in which all other columns are null. So the first
+    column that isn't null, if there is one, holds the row's value.
+    """
     columns = table.columns
     column_name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
     values = table.groupingSets([[column] for column in columns], *columns).agg(
@@ -60,7 +64,11 @@ def control_totals(tables: SalesTables) -> DataFrame:
 
 
 def line_fates(tables: SalesTables, as_of: date) -> DataFrame:
-    """Every line with the first `reason` for which the year's summary drops it, or `counted`."""
+    """The lines by the first `reason` for which the year's summary drops them, or `counted`.
+
+    Lines with one of the `BROKEN_LINE_REASONS` keep their columns, and only equal ones share a row. The
+    many others are reduced to a row per reason. Each row has its `n_lines` and their unsigned `amount`.
+    """
 
     def flag(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
         return rows.join(table.select(key, F.lit(True).alias(name)), key, "left")
@@ -81,14 +89,18 @@ def line_fates(tables: SalesTables, as_of: date) -> DataFrame:
         .when(F.col("has_product").isNull(), "no_product")
         .otherwise(F.col("fate"))
     )
-    flagged = flag(lines, tables.product_catalog, "product_id", "has_product")
-    return flagged.select(*tables.operation_lines.columns, reason.alias("reason"))
+    broken = F.col("reason").isin(*BROKEN_LINE_REASONS)
+    return (
+        flag(lines, tables.product_catalog, "product_id", "has_product")
+        .withColumns({"reason": reason, "amount": F.col("quantity") * F.col("unit_price")})
+        .groupBy(*(F.when(broken, F.col(name)).alias(name) for name in tables.operation_lines.columns), "reason")
+        .agg(F.count("*").alias("n_lines"), F.sum("amount").alias("amount"))
+    )
 
 
 def fate_totals(fates: DataFrame) -> DataFrame:
-    """The number and the unsigned amount of the `line_fates` per reason."""
-    amount = total(F.col("quantity") * F.col("unit_price"), AMOUNT_TOTAL)
-    return fates.groupBy("reason").agg(F.count("*").alias("n_lines"), amount.alias("amount"))
+    """The `line_fates` added up per reason."""
+    return fates.groupBy("reason").agg(F.sum("n_lines").alias("n_lines"), total("amount", AMOUNT_TOTAL).alias("amount"))
 
 
 def duplicate_skus(catalog: DataFrame, net_sales: DataFrame) -> DataFrame:

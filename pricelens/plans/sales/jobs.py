@@ -70,7 +70,7 @@ def sales_join_losses(spark: SparkSession, data_dir: str, settings: Settings = D
     lines with a broken reference or no date are also set aside for repair.
     """
     run = Run(spark, data_dir, settings)
-    fates = sales_audit.line_fates(run.sales, settings.run_date)
+    fates = materialize(sales_audit.line_fates(run.sales, settings.run_date))
     run.write("broken_lines", fates.where(F.col("reason").isin(*sales_audit.BROKEN_LINE_REASONS)))
     return sales_audit.fate_totals(fates)
 

@@ -57,13 +57,22 @@ class Folder:
             self._system.delete(self._at(name), True)
 
     @contextmanager
-    def replacing(self, name: str) -> Iterator[str]:
-        """A path to write to, which becomes the entry `name` only if the `with` block succeeds.
+    def replacing(self, name: str = "", levels: int = 0) -> Iterator[str]:
+        """A path to write to, whose content takes its place here only if the `with` block succeeds.
 
-        An earlier entry of that name is not deleted but kept under `_replaced`.
+        It becomes the entry `name`. With `levels`, its partitions that many levels down are put in place
+        one by one instead, and all others stay. What is replaced is not deleted but kept under `_replaced`.
         """
         with self.scratch() as staged:
-            yield f"{self.path}/{staged}"
-            if self.exists(name):
-                self.move(name, f"_replaced/{name}{staged}")
-            self.move(staged, name)
+            yield f"{self.path}/{staged}/{name}"
+            self._put_in_place(staged, name, levels)
+
+    def _put_in_place(self, staged: str, name: str, levels: int) -> None:
+        if not self.exists(name):
+            self.move(f"{staged}/{name}", name)
+        elif levels == 0:
+            self.move(name, f"_replaced/{staged}/{name}")
+            self.move(f"{staged}/{name}", name)
+        else:
+            for partition in (entry for entry in self.names(f"{staged}/{name}") if "=" in entry):
+                self._put_in_place(staged, f"{name}/{partition}", levels - 1)

@@ -30,8 +30,8 @@ class ReportStore:
 
     def replace_reports(self, reports: DataFrame) -> None:
         """Store each report in `reports` whole, in place of its predecessor. All others stay."""
-        writer = self._laid_out(reports).write.partitionBy("report_date", "manufacturer")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode="overwrite")
+        with self._folder.replacing(levels=2) as path:
+            self._laid_out(reports).write.partitionBy("report_date", "manufacturer").parquet(path)
 
     def replace_date(self, reports: DataFrame, report_date: date) -> None:
         """Make `reports` the only ones of their date, so that none outlives its last product."""
@@ -84,8 +84,8 @@ class Output:
 
     def write_dates(self, name: str, rows: DataFrame, date_column: str) -> DataFrame:
         """Store a partition for each date in `rows`, and read the table back. Other dates stay."""
-        writer = rows.hint("rebalance", date_column).write.partitionBy(date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), mode="overwrite")
+        with Folder(self._spark, self.path(name)).replacing(levels=1) as path:
+            rows.hint("rebalance", date_column).write.partitionBy(date_column).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def reports(self, name: str, schema: StructType | str, order: Sequence[str]) -> ReportStore:
