@@ -11,7 +11,15 @@ from pricelens.sources.schemas import SCHEMAS
 # Text formats fail on a damaged row, which would otherwise turn into a row of nulls.
 READ_OPTIONS = {
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        # With a null marker other than empty text, a bare empty field is null but a quoted one stays text.
+        "nullValue": "\\N",
+    },
 }
 
 
