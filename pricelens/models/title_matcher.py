@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import fold_accents, words
 from pricelens.models.logistic import LogisticModel
-from pricelens.operators.matching import tokens_on_both_sides
+from pricelens.operators.matching import distinct_sets, tokenized_texts, tokens_on_both_sides
 from pricelens.operators.similarity import rarest_first, similar_pairs
 from pricelens.partitioning import join_lookup, spread
 from pricelens.workspace import materialize
@@ -77,25 +77,26 @@ def _left_over(side: str, own: Column, other: Column) -> dict[str, Column]:
     }
 
 
-def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each distinct `title` with the `sku` of its candidate catalog names, and the model's features.
+def _closest_pairs(ranked: DataFrame) -> DataFrame:
+    """Each title's words with the name of equal words, else those of equal stems, else those of similar stems.
 
-    These are the names with exactly the title's stems or, if there is none, all with similar stems.
+    Stopping at the first that exists keeps a large family of look-alikes from pairing up throughout.
     """
-    names = catalog.dropna(subset=["sku", "product_name"]).select("sku", "product_name")
-    texts = spread(titles.select("title").unionByName(names, allowMissingColumns=True))
-    texts = materialize(texts.select("title", "sku", _plain_words(F.coalesce("title", "product_name")).alias("words")))
-    sets = (
-        texts.groupBy("words")
-        .agg(F.bool_or(F.col("sku").isNull()).alias("in_titles"), F.min("sku").alias("sku"))
-        .withColumns({"in_catalog": F.col("sku").isNotNull(), "tokens": _stems(F.col("words"))})
-    )
-    ranked = materialize(rarest_first(sets, tokens_on_both_sides(sets)))
-    sought = ranked.where("in_titles").select("tokens", F.struct("words", "shared", "size").alias("left"))
-    offered = ranked.where("in_catalog").select("tokens", F.struct("words", "sku", "shared", "size").alias("right"))
-    equal = sought.join(offered, "tokens").select("left", "right", F.lit(1.0).alias("score"))
+    left = F.struct("words", "shared", "size").alias("left")
+    right = F.struct("words", "sku", "shared", "size").alias("right")
+    sought = ranked.where("NOT in_catalog").select("tokens", left)
+    offered = ranked.where("in_catalog").select("tokens", right)
+    equal_words = ranked.where("in_titles AND in_catalog").select(left, right)
+    equal = equal_words.unionByName(sought.join(offered, "tokens").drop("tokens")).withColumn("score", F.lit(1.0))
     others = sought.join(offered, "tokens", "left_anti").select("left.*")
-    pairs = spread(equal).unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY))
+    return spread(equal).unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY))
+
+
+def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct `title` with the `sku` of its closest catalog names, and the model's features."""
+    texts = tokenized_texts(titles, catalog, _plain_words)
+    sets = distinct_sets(texts).withColumns({"words": F.col("tokens"), "tokens": _stems(F.col("tokens"))})
+    pairs = _closest_pairs(materialize(rarest_first(sets, tokens_on_both_sides(sets))))
     title, name = F.col("left.words"), F.col("right.words")
     features = {
         "stem_score": F.col("score"),
@@ -103,8 +104,8 @@ def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
         **_left_over("title", title, name),
         **_left_over("name", name, title),
     }
-    scored = pairs.withColumns(features).select("left.words", "right.sku", *features)
-    return texts.where(F.col("sku").isNull()).drop("sku").join(scored, "words").drop("words")
+    scored = pairs.withColumns(features).select(title.alias("tokens"), "right.sku", *features)
+    return texts.where(F.col("sku").isNull()).drop("sku").join(scored, "tokens").drop("tokens")
 
 
 def fit(title_candidates: DataFrame, labels: DataFrame) -> LogisticModel:

@@ -1,6 +1,8 @@
 """Telling which titles, catalog names and listings stand for the same product."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import token_set
@@ -12,6 +14,22 @@ from pricelens.workspace import materialize
 DEFAULT_THRESHOLD = 0.7
 
 
+def tokenized_texts(titles: DataFrame, catalog: DataFrame, tokenize: Callable[[Column], Column]) -> DataFrame:
+    """The stored `tokens` of each `title` and, under its `sku`, of each catalog name."""
+    names = catalog.dropna(subset=["sku", "product_name"]).select("sku", "product_name")
+    texts = spread(titles.select("title").unionByName(names, allowMissingColumns=True))
+    return materialize(texts.select("title", "sku", tokenize(F.coalesce("title", "product_name")).alias("tokens")))
+
+
+def distinct_sets(texts: DataFrame) -> DataFrame:
+    """The distinct `tokens` of `tokenized_texts`, whether `in_titles` and `in_catalog`, with the smallest `sku`."""
+    return (
+        texts.groupBy("tokens")
+        .agg(F.bool_or(F.col("sku").isNull()).alias("in_titles"), F.min("sku").alias("sku"))
+        .withColumn("in_catalog", F.col("sku").isNotNull())
+    )
+
+
 def tokens_on_both_sides(sets: DataFrame) -> DataFrame:
     """The tokens found both in rows that are `in_titles` and `in_catalog`, with the pairs each would form."""
     return (
@@ -29,14 +47,8 @@ def match_titles(titles: DataFrame, catalog: DataFrame, threshold: float = DEFAU
     look-alike texts never pair up one by one: equal sets are one row, a title that equals a name
     needs no search, and sets that differ only in tokens unknown to the other side search as one.
     """
-    names = catalog.dropna(subset=["sku", "product_name"]).select("sku", "product_name")
-    texts = spread(titles.select("title").distinct().unionByName(names, allowMissingColumns=True))
-    texts = materialize(texts.select("title", "sku", token_set(F.coalesce("title", "product_name")).alias("tokens")))
-    sets = (
-        texts.groupBy("tokens")
-        .agg(F.bool_or(F.col("sku").isNull()).alias("in_titles"), F.min("sku").alias("sku"))
-        .withColumn("in_catalog", F.col("sku").isNotNull())
-    )
+    texts = tokenized_texts(titles.select("title").distinct(), catalog, token_set)
+    sets = distinct_sets(texts)
     ranked = materialize(rarest_first(sets, tokens_on_both_sides(sets)))
 
     equal = ranked.where("in_titles AND in_catalog").select("tokens", "sku", F.lit(1.0).alias("score"))
