@@ -69,11 +69,12 @@ def _stems(plain_words: Column) -> Column:
 
 def _left_over(side: str, own: Column, other: Column) -> dict[str, Column]:
     """Features of the `own` words that neither abbreviate nor spell out one of the `other` words."""
-    left = F.filter(own, lambda a: ~F.exists(other, lambda b: a.startswith(b) | b.startswith(a)) & ~_is_size(a))
+    unequal = F.array_except(own, other)
+    left = F.filter(unequal, lambda a: ~_is_size(a) & ~F.exists(other, lambda b: a.startswith(b) | b.startswith(a)))
     return {
         f"{side}_words_left": F.size(left),
         f"{side}_letters_left": F.length(F.array_join(left, "")),
-        f"{side}_sizes_left": F.size(F.filter(F.array_except(own, other), _is_size)),
+        f"{side}_sizes_left": F.size(F.filter(unequal, _is_size)),
     }
 
 
@@ -89,7 +90,7 @@ def _closest_pairs(ranked: DataFrame) -> DataFrame:
     equal_words = ranked.where("in_titles AND in_catalog").select(left, right)
     equal = equal_words.unionByName(sought.join(offered, "tokens").drop("tokens")).withColumn("score", F.lit(1.0))
     others = sought.join(offered, "tokens", "left_anti").select("left.*")
-    return spread(equal).unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY))
+    return spread(equal.unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY)))
 
 
 def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Tokens are ordered rarest first. Two similar sets then share their first few com
 front of both (Bayardo, Ma and Srikant, WWW 2007; Wang, Li and Feng, SIGMOD 2012). Product titles
 draw on few words, so that single tokens would still pair each title with a fixed share of all
 others. Sets are therefore joined on signatures of up to three tokens. No pair is lost.
+
+Rows that stand for a token or a signature carry only a digest of their set. With the set itself, a
+long text would take space in the square of its length.
 """
 
 from fractions import Fraction
@@ -19,17 +22,29 @@ _MAX_WIDTH = 3
 _MAX_SLACK = 8
 
 
+def _with_digest(sets: DataFrame, name: str) -> DataFrame:
+    """Each row as the struct `name`, with a short `<name>_id` that tells it from all others."""
+    row = F.struct(*sets.columns)
+    return sets.select(F.unhex(F.sha1(F.to_json(row))).alias(f"{name}_id"), row.alias(name))
+
+
 def rarest_first(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add to distinct rows with `tokens` their `size` and, as `shared`, their tokens by rising `frequency`.
 
     `frequencies` lists the tokens that can be common to a pair. A set with none of them is dropped.
     """
-    tokens = sets.withColumn("token", F.explode("tokens"))
+    tokens = (
+        _with_digest(sets, "row")
+        .select("*", F.posexplode("row.tokens").alias("index", "token"))
+        .withColumn("row", F.when(F.col("index") == 0, F.col("row")))
+    )
+    ranked = F.sort_array(F.collect_list(F.when(F.col("frequency").isNotNull(), F.struct("frequency", "token"))))
     return (
-        join_lookup(tokens, frequencies, "token", "inner")
-        .groupBy(*sets.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).token.alias("shared"))
-        .withColumn("size", F.size("tokens"))
+        join_lookup(tokens, frequencies, "token")
+        .groupBy("row_id")
+        .agg(F.first("row", ignorenulls=True).alias("row"), ranked.token.alias("shared"))
+        .where(F.size("shared") > 0)
+        .select("row.*", "shared", F.size("row.tokens").alias("size"))
     )
 
 
@@ -59,61 +74,67 @@ def _parity_bits(tokens: Column) -> Column:
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool) -> DataFrame:
-    """Every choice of tokens that could be the first common ones of the set and a similar one.
+    """A hash of every choice of tokens that could be the first common ones of the set and a similar one.
 
     The smaller set of a pair has to share more of its tokens, and so gets by with fewer signatures.
     `reach` is the largest overlap that is still possible after the signature.
     """
-    size, width, at = F.col("size"), F.col("width"), F.col("at")
+    size, width, at, shared = F.col("size"), F.col("width"), F.col("at"), F.col("row.shared")
     larger_sizes = F.array(size) if as_larger else F.sequence(size, _share(size, 1 / threshold))
     overlap = _share(size, threshold if as_larger else 2 * threshold / (1 + threshold))
     rows = (
-        spread(sets)
-        .withColumn(f"{side}_bits", _parity_bits(F.col("shared")))
+        _with_digest(spread(sets), "row")
+        .select(F.col("row_id").alias("id"), "row.size", shared, _parity_bits(shared).alias("bits"))
         .withColumn("width", F.explode(F.array_distinct(F.transform(larger_sizes, lambda m: _width(m, threshold)))))
         .withColumn("slack", F.size("shared") - F.greatest(overlap, width))
         .where(F.col("slack") >= 0)
-        .withColumns({"at": F.lit(0), "signature": F.lit(None).cast("string")})
+        .withColumns({"at": F.lit(0), "signature": width.cast("bigint")})
     )
     for step in range(1, _MAX_WIDTH + 1):
         choices = F.when(width >= step, F.sequence(at + 1, F.col("slack") + step)).otherwise(F.array(at))
-        token = F.when(width >= step, F.get("shared", at - 1))
-        rows = rows.withColumn("at", F.explode(choices)).withColumn("signature", F.concat_ws(" ", "signature", token))
-    reach = (width + F.size("shared") - at).alias(f"{side}_reach")
-    return rows.select("signature", reach, f"{side}_bits", F.struct(*sets.columns).alias(side))
-
-
-def _pairs(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger: bool, wanted: Column) -> DataFrame:
-    """The similar pairs that are `wanted`, a condition that must imply which side is the larger."""
-    sizes = F.col("left.size").cast("bigint") + F.col("right.size")
-    common = F.array_intersect("left.shared", "right.shared")
-
-    def suffices(overlap: Column) -> Column:
-        return overlap.cast("bigint") * threshold.denominator >= (sizes - overlap) * threshold.numerator
-
-    width = _width(F.greatest("left.size", "right.size"), threshold)
-    first_meeting = F.array_join(F.slice(common, 1, width), " ") == F.col("signature")
-    differing = F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))
-    by_bits = F.shiftright(F.size("left.shared") + F.size("right.shared") - differing, 1)
-    possible = suffices(F.least("left_reach", "right_reach", by_bits))
-    # Spark would reorder a plain conjunction and intersect the sets before trying the cheap tests.
-    similar = F.when(possible & wanted, first_meeting & suffices(F.size(common)))
-    # It also sizes the signatures by the sets they come from, so low that it might broadcast them.
+        extended = F.xxhash64("signature", F.get("shared", at - 1))
+        rows = rows.withColumn("at", F.explode(choices)).withColumn("signature", extended)
+    bounds = ["size", F.size("shared").alias("n_shared"), "bits", (width + F.size("shared") - at).alias("reach")]
+    return rows.select("signature", F.struct("id", *bounds).alias(side))
+
+
+def _suffices(overlap: Column, threshold: Fraction) -> Column:
+    either = F.col("left.size").cast("bigint") + F.col("right.size") - overlap
+    return overlap.cast("bigint") * threshold.denominator >= either * threshold.numerator
+
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger: bool) -> DataFrame:
+    """The meetings on a signature that no bound rules out. They include all similar pairs with that side larger."""
+    differing = F.bit_count(F.col("left.bits").bitwiseXOR(F.col("right.bits")))
+    by_bits = F.shiftright(F.col("left.n_shared") + F.col("right.n_shared") - differing, 1)
+    # Spark sizes the signatures by the sets they come from, so low that it might broadcast them.
     return (
         _signatures(left, threshold, "left", left_larger)
         .join(_signatures(right, threshold, "right", not left_larger).hint("merge"), "signature")
-        .where(similar)
-        .select("left", "right", (F.size(common) / (sizes - F.size(common))).alias("score"))
+        .where(_suffices(F.least("left.reach", "right.reach", by_bits), threshold))
+    )
+
+
+def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    overlap = F.size(F.array_intersect("left.shared", "right.shared"))
+    return (
+        candidates.select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"))
+        .distinct()
+        .join(_with_digest(left, "left"), "left_id")
+        .join(_with_digest(right, "right"), "right_id")
+        .where(_suffices(overlap, threshold))
+        .select("left", "right", (overlap / (F.col("left.size") + F.col("right.size") - overlap)).alias("score"))
     )
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Each pair of `rarest_first` rows whose `score` reaches `threshold`, once, as structs `left` and `right`."""
-    exact, left_larger = _exact(threshold), F.col("left.size") >= F.col("right.size")
-    return _pairs(left, right, exact, True, left_larger).unionByName(_pairs(left, right, exact, False, ~left_larger))
+    exact = _exact(threshold)
+    candidates = _candidates(left, right, exact, True).unionByName(_candidates(left, right, exact, False))
+    return _verified(candidates, left, right, exact)
 
 
 def similar_pairs_within(sets: DataFrame, threshold: float) -> DataFrame:
     """Like `similar_pairs` for each two different rows of one table, in one of their two orders."""
-    left_first = F.struct("left.size", "left") > F.struct("right.size", "right")
-    return _pairs(sets, sets, _exact(threshold), True, left_first)
+    exact, left_first = _exact(threshold), F.struct("left.size", "left.id") > F.struct("right.size", "right.id")
+    return _verified(_candidates(sets, sets, exact, True).where(left_first), sets, sets, exact)
