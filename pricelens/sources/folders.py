@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._system.exists(self._at(name))
