@@ -1,31 +1,16 @@
 """Turns HTML into an `ElementTree` tree, since Spark's `xpath` accepts only well-formed XML.
 
-This is the costliest step per byte of input. Pages of one site repeat the same tags over and over,
-so each distinct tag is taken apart once per batch, which `html.parser` offers no way to do.
+The standard library's `html.parser` finds the tags and its `TreeBuilder` makes the tree. What lies between
+them is the end tags that HTML lets a page omit.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
-from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
-from xml.etree.ElementTree import Element, SubElement
-
-_VALUE = r"""'[^']*+'|"[^"]*+"|[^\s>]*+"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+(?>{_VALUE}))*+"
-
-# A script or style sheet counts as part of its start tag, so that nothing in it is taken for markup.
-# Whatever is never closed runs to the end of the page, which is thus scanned only once.
-_MARKUP = re.compile(
-    rf"""(<(?: script(?=[\s/>]){_ATTRIBUTES}>? (?:[^<]++|<(?!/script[\s/>]))*+
-             | style(?=[\s/>]){_ATTRIBUTES}>? (?:[^<]++|<(?!/style[\s/>]))*+
-             | /?[a-z][^\s/>]*+{_ATTRIBUTES}>?
-             | !(?=--).*?(?:-->|\Z)
-             | [/!?][^>]*+>? ))""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
-_ATTRIBUTE = re.compile(rf"([^\s/=]+)(?:\s*=\s*({_VALUE}))?", re.ASCII)
+from html.entities import html5
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
 
 # Element groups of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,70 +34,115 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, _TABLE_OR_CELL),
 }
 
-# Browsers stop tracking ancestors at this depth too. It keeps a page of unclosed tags from taking quadratic time.
-_MAX_DEPTH = 512
+_NAMED_REFERENCE = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*[;=]?)")
+# Python refuses a character number of thousands of digits; such text stays as written.
+_ABSURD_NUMBER = re.compile(r"&(?=#[0-9]{100})")
 
-COMMENT = "!"
-
-
-class _Effect(NamedTuple):
-    """What a piece of markup does: which open elements it `ends`, short of any `shields`, and what it `adds`."""
+_REMEMBERED_TAGS, _REMEMBERED_TAG_LENGTH = 10_000, 300
 
-    ends: Collection[str]
-    shields: Collection[str]
-    adds: str = ""
-    attributes: dict[str, str] = {}
-    code: str = ""
-    stays_open: bool = False
-
-
-def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # Python refuses a character number of thousands of digits; such text stays as written.
-        return text
+COMMENT = "!"
 
 
-def _effect(markup: str) -> _Effect:
-    parts = _TAG.fullmatch(markup)
-    if not parts:
-        return _Effect((), (), adds=COMMENT)
-    is_end, name, rest = parts[1], parts[2].lower(), parts[3]
-    if is_end:
-        return _Effect({name}, () if name == "table" else _TABLE if name in _SECTION else _TABLE_OR_CELL)
-    attributes = {}
-    for key, value in _ATTRIBUTE.findall(rest):
-        attributes.setdefault(key.lower(), _decode(value[1:-1] if value[:1] in ('"', "'") else value))
-    self_closing = rest.endswith("/") and _ATTRIBUTE.sub("", rest).endswith("/")
-    ends, shields = _IMPLIED_ENDS.get(name, ((), ()))
-    return _Effect(ends, shields, name, attributes, parts[4], stays_open=name not in _VOID and not self_closing)
+def _protect_plain_ampersands(start_tag: str) -> str:
+    """In an attribute, browsers decode only a whole name that no `=` follows, which keeps `&copy=2` in a link."""
+    return _NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", start_tag)
+
+
+class _PageParser(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self._known_tags = {}
+
+    def tree_of(self, page: str) -> Element:
+        self.reset()
+        # The depths at which each tag is open let any end be found without walking the open elements.
+        self._tree, self._open, self._depths = TreeBuilder(), [], defaultdict(list)
+        self.handle_data = self._tree.data
+        self._tree.start("", {})
+        self.feed(_ABSURD_NUMBER.sub("&amp;", page))
+        # The parser holds back what the end of the page has cut off.
+        if self.rawdata.startswith("<") and not self.cdata_elem and len(self.rawdata) > 1:
+            self.handle_comment(self.rawdata)
+        elif self.rawdata:
+            self._tree.data(self.rawdata if self.cdata_elem else unescape(self.rawdata))
+        self._end_from(0)
+        return self._tree.end("")
+
+    def _end_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._tree.end(tag := self._open.pop())
+            self._depths[tag].pop()
+
+    def _is_exposed(self, tag: str, shields: Collection[str]) -> bool:
+        """Whether an element `tag` is open with none of the `shields` inside it."""
+        own = self._depths[tag]
+        return bool(own) and all(depths[-1] < own[-1] for name in shields if (depths := self._depths[name]))
+
+    def _start(self, tag: str, attributes: dict[str, str], is_empty: bool) -> None:
+        if tag in _IMPLIED_ENDS:
+            ends, shields = _IMPLIED_ENDS[tag]
+            for ended in ends:
+                while self._depths[ended] and self._is_exposed(ended, shields):
+                    self._end_from(self._depths[ended][-1])
+        self._tree.start(tag, attributes)
+        if is_empty:
+            self._tree.end(tag)
+        else:
+            self._depths[tag].append(len(self._open))
+            self._open.append(tag)
+
+    def handle_starttag(self, tag: str, attrs: list, is_empty: bool = False) -> None:
+        written = self.get_starttag_text()
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        if "&" in written and (protected := _protect_plain_ampersands(written)) != written:
+            attributes = next((element.attrib for element in _PageParser().tree_of(protected)), attributes)
+        self._start(*(start := (tag, attributes, is_empty or tag in _VOID)))
+        if len(self._known_tags) < _REMEMBERED_TAGS and tag not in ("script", "style", "title", "textarea"):
+            self._known_tags[written] = start
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs, is_empty=True)
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._is_exposed(tag, () if tag == "table" else _TABLE if tag in _SECTION else _TABLE_OR_CELL):
+            self._end_from(self._depths[tag][-1])
+
+    def handle_comment(self, data: str) -> None:
+        self._start(COMMENT, {}, is_empty=True)
+
+    handle_decl = handle_pi = handle_comment
+
+    # The next two follow browsers where `html.parser` doesn't: `<!-->` is a whole comment, and so is `<![…>`.
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        if (end := self.rawdata.find("-->", i + 2)) < 0:
+            return end
+        self.handle_comment("")
+        return end + 3
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(i)
+
+    # The last three only save time. A site repeats its tags over and over, and line numbers aren't needed.
+
+    def parse_starttag(self, i: int) -> int:
+        end = self.rawdata.find(">", i, i + _REMEMBERED_TAG_LENGTH) + 1
+        if not (start := self._known_tags.get(self.rawdata[i:end])):
+            return super().parse_starttag(i)
+        self._start(*start)
+        return end
+
+    def parse_endtag(self, i: int) -> int:
+        if self.cdata_elem or not self._open or not self.rawdata.startswith(f"</{self._open[-1]}>", i):
+            return super().parse_endtag(i)
+        self._tree.end(tag := self._open.pop())
+        self._depths[tag].pop()
+        return i + len(tag) + 3
+
+    def updatepos(self, i: int, j: int) -> int:
+        return j
 
 
 def parse_pages(pages: Iterable[str]) -> Iterator[Element]:
-    """The tree of each page. A comment becomes an empty `COMMENT` element; nothing ever raises."""
-    effect_of = lru_cache(maxsize=10_000)(_effect)
-    for page in pages:
-        pieces, open_elements = _MARKUP.split(page), [Element("")]
-        open_elements[0].text = _decode(pieces[0])
-        for effect, text in zip(map(effect_of, pieces[1::2]), pieces[2::2]):
-            ends, shields, adds, attributes, code, stays_open = effect
-            depth = len(open_elements) - 1 if ends else 0
-            while depth and (tag := open_elements[depth].tag) not in shields:
-                if tag in ends:
-                    del open_elements[depth:]
-                    if not adds:
-                        break
-                depth -= 1
-            if adds:
-                element = SubElement(open_elements[-1], adds, attributes)
-                if stays_open:
-                    element.text = code
-                    open_elements[_MAX_DEPTH:] = (element,)
-            if text:
-                parent, text = open_elements[-1], _decode(text) if "&" in text else text
-                if len(parent):
-                    parent[-1].tail = (parent[-1].tail or "") + text
-                else:
-                    parent.text += text
-        yield open_elements[0]
+    """The tree of each page, at any depth. A comment becomes an empty `COMMENT` element; nothing ever raises."""
+    return map(_PageParser().tree_of, pages)

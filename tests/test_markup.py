@@ -1,3 +1,5 @@
+import time
+import timeit
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -54,8 +56,32 @@ def test_deep_and_oversized_pages_are_read_to_their_end():
     assert [element.text for element in page.iter("i")] == ["end"]
 
 
+def test_a_link_keeps_parameters_that_look_like_entities():
+    (link,) = parse('<a href="?id=1&currency=EUR&region=lt&copy=2&amp;x=&euro;&notit;" title="&copy 1&#33;">&copy=2')
+    assert link.attrib == {"href": "?id=1&currency=EUR&region=lt&copy=2&x=€&notit;", "title": "© 1!"}
+    assert link.text == "©=2"
+
+
+@pytest.mark.parametrize("opening, closing", [("<font>", "x</b>"), ("<span>", "<p><li>"), ("<div>", "<!--"), ("", "<a ")])
+def test_broken_markup_takes_linear_time(opening, closing):
+    # Made-up, deliberately broken markup.
+    def seconds(count: int) -> float:
+        page = opening * count + closing * count
+        return min(timeit.repeat(lambda: parse(page), timer=time.process_time, number=1, repeat=3))
+
+    assert seconds(40_000) < 24 * seconds(5_000) + 0.05
+
+
+@pytest.mark.parametrize("kind", PAGE_KEYS)
+def test_sample_pages_give_the_same_tree_behind_thousands_of_unclosed_tags(sample_data, kind):
+    for body in pq.read_table(sample_data / "sf0.001" / f"{kind}_pages.parquet")["html"].drop_null().to_pylist():
+        html = body.decode("utf-8", "replace") if isinstance(body, bytes) else body
+        innermost = list(parse("<font>" * 5000 + html).iter("font"))[4999]
+        assert outline(innermost) == outline(parse(html))
+
+
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"'& !-", "a", "td", "table", "script", "<!--", "-->", "&#", "\x00"])))
+@given(st.lists(st.sampled_from([*"<>/=\"'& !-[?", "a", "td", "table", "script", "<!--", "-->", "&#", "\x00"])))
 def test_no_text_makes_the_parser_fail(pieces):
     assert parse("".join(pieces)) is not None
 
