@@ -3,22 +3,20 @@
 Counting shared baskets exactly means visiting pairs, so the work is cut down and spread first:
 
 - A product with too few baskets of its own takes no part.
-- A pair with `min_baskets` shared baskets has at least one outside the `min_baskets - 1` largest.
-  Those largest baskets form no pairs; each product carries them as bits that add to the count.
-- Any other basket is cut into blocks, and each two blocks are a unit of work for any task.
+- The smallest of a pair's `min_baskets` shared baskets is not among either product's `min_baskets - 1`
+  largest. So each product sits out that many giant baskets, which are looked up for the pairs found elsewhere.
+- What is left of a basket is cut into blocks, and each two blocks are a unit of work for any task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators import sales
-from pricelens.partitioning import spread
+from pricelens.partitioning import join_lookup, spread
 from pricelens.settings import OperationKinds
 from pricelens.sources.inputs import SalesTables
 from pricelens.workspace import materialize
 
-_MASK_BITS = 62
-
 
 def _block_pairs(items: DataFrame) -> DataFrame:
     """Lists of items, `left` and `right`, such that any two items of a basket meet in exactly one row."""
@@ -48,38 +46,56 @@ def basket_members(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
     return sales.in_catalog(sold.join(operations.select("operation_id"), "operation_id"), tables)
 
 
+def _with_skipped_baskets(pairs: DataFrame, in_giants: DataFrame) -> DataFrame:
+    """Add to each pair's `n_both` those of its `skipped` baskets that hold both products."""
+    lookups = pairs.withColumn("operation_id", F.explode_outer("skipped"))
+    for side in "ab":
+        held = in_giants.select("operation_id", F.col("product_id").alias(f"product_{side}"), F.lit(1).alias(side))
+        lookups = lookups.join(held, ["operation_id", f"product_{side}"], "left")
+    n_both = F.max("n_both") + F.count(F.col("a") + F.col("b"))
+    return lookups.groupBy("product_a", "product_b", "n_a", "n_b").agg(n_both.alias("n_both"))
+
+
 def bought_together(members: DataFrame, min_baskets: int = 3, block_size: int = 512) -> DataFrame:
     """The pairs of products that share `min_baskets` baskets among `basket_members`, with their lift."""
     members = materialize(members)
     baskets = materialize(members.groupBy("operation_id").agg(F.count("*").alias("size")))
-    n_baskets = baskets.count()
-    largest = [row.operation_id for row in baskets.orderBy(F.desc("size")).take(min(min_baskets - 1, _MASK_BITS))]
+    is_giant = F.col("size") > block_size
+    n_baskets, n_giants = baskets.agg(F.count("*"), F.count_if(is_giant)).first()
 
-    bit = F.lit(0).cast("bigint")
-    for index, operation_id in enumerate(largest):
-        bit = F.when(F.col("operation_id") == operation_id, 1 << index).otherwise(bit)
-    products = members.groupBy("product_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
-    products = materialize(products.where(F.col("n") >= min_baskets))
+    products = members.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    pairing = members.join(baskets.where((F.col("size") > 1) & ~is_giant), "operation_id")
+    skipped = F.array().cast("array<bigint>")
+    if n_giants:
+        rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "operation_id"))
+        in_giants = members.join(baskets.where(is_giant), "operation_id")
+        in_giants = materialize(in_giants.select(*members.columns, (rank < min_baskets).alias("sits_out")))
+        sat_out = in_giants.where("sits_out").groupBy("product_id").agg(F.collect_list("operation_id").alias("skipped"))
+        products, skipped = products.join(sat_out, "product_id", "left"), F.coalesce("skipped", skipped)
+        playing = in_giants.where("NOT sits_out").drop("sits_out")
+        sizes = playing.groupBy("operation_id").agg(F.count("*").alias("size"))
+        pairing = pairing.unionByName(join_lookup(playing, sizes, "operation_id", "inner"))
+    products = materialize(products.withColumn("skipped", skipped))
 
-    pairing = baskets.where((F.col("size") > 1) & ~F.col("operation_id").isin(largest))
     # Products are joined last, or the blocks of a basket would all be gathered in the task that joined it.
-    items = (
-        members.join(pairing, "operation_id")
-        .join(products, "product_id")
-        .withColumns({"n_blocks": F.ceil(F.col("size") / block_size), "item": F.struct("product_id", "mask")})
-    )
+    item, n_blocks = F.struct("product_id", F.size("skipped").alias("n_skipped")), F.ceil(F.col("size") / block_size)
+    items = pairing.join(products, "product_id").withColumns({"n_blocks": n_blocks, "item": item})
     one, other = F.col("one.product_id"), F.col("other.product_id")
-    in_largest = F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask")))
-    return (
+    pairs = (
         spread(_block_pairs(items))
         .select("same", "right", F.explode("left").alias("one"))
         .select("same", "one", F.explode("right").alias("other"))
         .where(~F.col("same") | (one < other))
         .groupBy(F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"))
-        .agg((F.count("*") + F.max(in_largest)).alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
-        .join(products.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
-        .join(products.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+        .agg(F.count("*").alias("n_both"), F.max(F.greatest("one.n_skipped", "other.n_skipped")).alias("n_skipped"))
+        .where(F.col("n_both") + F.col("n_skipped") >= min_baskets)
+        .join(products.toDF("product_a", "n_a", "skipped_a"), "product_a")
+        .join(products.toDF("product_b", "n_b", "skipped_b"), "product_b")
+    )
+    if n_giants:
+        pairs = _with_skipped_baskets(pairs.withColumn("skipped", F.array_union("skipped_a", "skipped_b")), in_giants)
+    return (
+        pairs.where(F.col("n_both") >= min_baskets)
         .select("product_a", "product_b", "n_both", "n_a", "n_b")
         .withColumn("lift", F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b")))
     )

@@ -5,6 +5,9 @@ front of both (Bayardo, Ma and Srikant, WWW 2007; Wang, Li and Feng, SIGMOD 2012
 draw on few words, so that single tokens would still pair each title with a fixed share of all
 others. Sets are therefore joined on signatures of up to three tokens. No pair is lost.
 
+A long set would have too many triples, so tokens are hashed into `g` groups, where `g` grows with the
+size, and a triple stays within one group. Three of the first `2g + 1` common tokens must share a group.
+
 Rows that stand for a token or a signature carry only a digest of their set. With the set itself, a
 long text would take space in the square of its length.
 """
@@ -18,8 +21,8 @@ from pricelens.partitioning import join_lookup, spread
 
 _MAX_WIDTH = 3
 
-# A set that may lose more tokens than this would have too many triples, and signs with single tokens.
-_MAX_SLACK = 8
+# There is at most one group for this many of the tokens that a set may lose.
+_SLACK_PER_GROUP = 4
 
 
 def _with_digest(sets: DataFrame, name: str) -> DataFrame:
@@ -58,10 +61,13 @@ def _share(size: Column, fraction: Fraction) -> Column:
     return F.ceil(size.cast("bigint") * fraction.numerator / fraction.denominator).cast("int")
 
 
-def _width(larger_size: Column, threshold: Fraction) -> Column:
-    """The number of tokens in the signature on which a pair meets, given its larger set's size."""
+def _scheme(larger_size: Column, threshold: Fraction) -> Column:
+    """The `width` of the signature on which a pair meets, and the number of `groups`, given its larger set's size."""
     overlap = _share(larger_size, threshold)
-    return F.when(larger_size - overlap <= _MAX_SLACK, F.least(overlap, F.lit(_MAX_WIDTH))).otherwise(1)
+    most_groups = F.least((larger_size - overlap) / _SLACK_PER_GROUP, (overlap - 1) / (_MAX_WIDTH - 1))
+    # Powers of two leave a set only a few schemes for all its possible partners.
+    groups = F.pow(2, F.floor(F.log2(F.greatest(most_groups, F.lit(1))))).cast("int")
+    return F.struct(F.least(overlap, F.lit(_MAX_WIDTH)).alias("width"), groups.alias("groups"))
 
 
 def _parity_bits(tokens: Column) -> Column:
@@ -82,19 +88,29 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool
     size, width, at, shared = F.col("size"), F.col("width"), F.col("at"), F.col("row.shared")
     larger_sizes = F.array(size) if as_larger else F.sequence(size, _share(size, 1 / threshold))
     overlap = _share(size, threshold if as_larger else 2 * threshold / (1 + threshold))
+    needed = (width - 1) * F.col("groups") + 1
+    # The places that can hold one of the first `needed` common tokens, group by group, each from back to front.
+    front = """sort_array(transform(sequence(1, front_size),
+        place -> struct(pmod(hash(get(shared, place - 1)), groups) AS group, place AS place)), false)"""
     rows = (
         _with_digest(spread(sets), "row")
         .select(F.col("row_id").alias("id"), "row.size", shared, _parity_bits(shared).alias("bits"))
-        .withColumn("width", F.explode(F.array_distinct(F.transform(larger_sizes, lambda m: _width(m, threshold)))))
-        .withColumn("slack", F.size("shared") - F.greatest(overlap, width))
-        .where(F.col("slack") >= 0)
-        .withColumns({"at": F.lit(0), "signature": width.cast("bigint")})
+        .select("*", F.inline(F.array_distinct(F.transform(larger_sizes, lambda m: _scheme(m, threshold)))))
+        .withColumn("front_size", F.size("shared") - F.greatest(overlap, needed) + needed)
+        .where(F.col("front_size") >= needed)
+        .withColumns({"front": F.expr(front), "signature": F.xxhash64(width, "groups")})
+        .withColumns({"places": F.col("front.place"), "group_of": F.col("front.group")})
+        .select("*", F.posexplode("group_of").alias("at", "group"))
+        .withColumn("group_start", F.array_position("group_of", F.col("group")).cast("int") - 1)
     )
-    for step in range(1, _MAX_WIDTH + 1):
-        choices = F.when(width >= step, F.sequence(at + 1, F.col("slack") + step)).otherwise(F.array(at))
-        extended = F.xxhash64("signature", F.get("shared", at - 1))
+    extended = F.xxhash64("signature", F.get("shared", F.get("places", at) - 1))
+    rows = rows.withColumn("signature", extended)
+    for step in range(2, _MAX_WIDTH + 1):
+        further = F.when(at > F.col("group_start"), F.sequence("group_start", at - 1))
+        choices = F.when(width >= step, further).otherwise(F.array(at))
         rows = rows.withColumn("at", F.explode(choices)).withColumn("signature", extended)
-    bounds = ["size", F.size("shared").alias("n_shared"), "bits", (width + F.size("shared") - at).alias("reach")]
+    reach = needed + F.size("shared") - F.get("places", at)
+    bounds = ["size", F.size("shared").alias("n_shared"), "bits", reach.alias("reach")]
     return rows.select("signature", F.struct("id", *bounds).alias(side))
 
 
