@@ -22,12 +22,14 @@ class Smoothing:
     """Each period weighs `decay` times the one after it; the forecast is their mean times `scale`, less `offset`.
 
     The scale follows a trend that all products share. The offset is for slow sellers: absolute error
-    is least at the median, which for them lies well below the mean.
+    is least at the median, which for them lies well below the mean. The `peaks` highest periods count
+    as the next highest.
     """
 
     decay: float = 0.8
     scale: float = 1.0
     offset: float = 0.0
+    peaks: int = 1
 
 
 def demand_histories(sale_lines: DataFrame, cutoff: date) -> DataFrame:
@@ -53,21 +55,21 @@ def demand_histories(sale_lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _without_peak(history: Column) -> Column:
-    """The history with its highest period cut to the second highest, so that one bulk order sets no level."""
+def _without_peaks(history: Column, peaks: int) -> Column:
+    """The history with its highest periods cut to the next highest, so that a bulk order sets no level."""
 
     def cut_to(ceiling: Column) -> Column:
         return F.transform(history, lambda quantity: F.least(quantity, ceiling))
 
-    ceiling = F.when(F.size(history) >= 3, F.get(F.sort_array(history, asc=False), 1))
+    ceiling = F.when(F.size(history) >= peaks + 2, F.get(F.sort_array(history, asc=False), peaks))
     # Passing the ceiling through a one-element array has it computed once, not once per period.
     return F.transform(F.array(ceiling), cut_to)[0]
 
 
-def _level(history: Column, decay: Column) -> Column:
+def _level(history: Column, decay: Column, peaks: int) -> Column:
     """The weighted mean of a non-empty history."""
     weights = F.coalesce(F.try_divide(1 - F.pow(decay, F.size(history)), 1 - decay), F.size(history))
-    oldest_first = F.reverse(_without_peak(history))
+    oldest_first = F.reverse(_without_peaks(history, peaks))
     return F.aggregate(oldest_first, F.lit(0.0), lambda older, quantity: older * decay + quantity) / weights
 
 
@@ -75,16 +77,17 @@ def _adjusted(level: Column, scale: Column | float, offset: Column | float) -> C
     return F.greatest(level * scale - offset, F.lit(0.0))
 
 
-def fit(histories: DataFrame) -> Smoothing:
+def fit(histories: DataFrame, peaks: int = 1) -> Smoothing:
     """The smoothing that would have forecast the last known periods with the least absolute error."""
     target = F.col("target")
     earlier = F.slice("history", target + 2, F.size("history"))
+    level = _level(earlier, F.col("decay"), peaks)
     miss = _adjusted(F.col("level"), F.col("scale"), F.col("offset")) - F.col("sold")
     best = (
         histories.withColumn("target", F.explode(F.lit(list(range(_BACKTEST_PERIODS)))))
         .where(target + 1 < F.size("history"))
         .withColumn("decay", F.explode(F.lit(_DECAYS)))
-        .select("decay", F.get("history", target).alias("sold"), _level(earlier, F.col("decay")).alias("level"))
+        .select("decay", F.get("history", target).alias("sold"), level.alias("level"))
         .withColumn("scale", F.explode(F.lit(_SCALES)))
         .withColumn("offset", F.explode(F.lit(_OFFSETS)))
         .groupBy("decay", "scale", "offset")
@@ -93,10 +96,10 @@ def fit(histories: DataFrame) -> Smoothing:
         .orderBy("error", F.desc("decay"), "offset", "scale")
         .first()
     )
-    return Smoothing(best.decay, best.scale, best.offset) if best else Smoothing()
+    return Smoothing(best.decay, best.scale, best.offset, peaks) if best else Smoothing(peaks=peaks)
 
 
 def forecast(histories: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Replace each `history` by its `forecast_qty` for the following period."""
-    level = _level(F.col("history"), F.lit(smoothing.decay))
+    level = _level(F.col("history"), F.lit(smoothing.decay), smoothing.peaks)
     return histories.withColumn("forecast_qty", _adjusted(level, smoothing.scale, smoothing.offset)).drop("history")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pricelens.workspace import materialize
 
 _INTERCEPT = "(intercept)"
-_MIN_EXAMPLES_PER_CLASS = 10
 
 # Tasks finish in any order, which moves the last digits of a fit. Rounding makes it repeatable.
 _DIGITS = 4
@@ -18,10 +17,11 @@ _DIGITS = 4
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A weight per feature column, and the intercept."""
+    """A weight per feature column, and the intercept. Unless it is `trained`, they were set by hand."""
 
     weights: dict[str, float]
     intercept: float
+    trained: bool = False
 
     def probability(self) -> Column:
         """The modelled probability for a row that has the feature columns."""
@@ -29,25 +29,29 @@ class LogisticModel:
         return 1 / (1 + F.exp(-score))
 
     def refit(self, examples: DataFrame, label: Column, penalty: float = 1e-4) -> "LogisticModel":
-        """A model of the same features learned from `examples`; this one if either outcome is too rare."""
+        """A model of the same features learned from `examples`; this one if they lack either outcome."""
         features = array_to_vector(F.array(*(F.col(name).cast("double") for name in self.weights)))
         training = materialize(examples.select(features.alias("features"), label.cast("double").alias("label")))
         counts = training.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-        if min(counts) < _MIN_EXAMPLES_PER_CLASS:
+        if not min(counts):
             return self
         fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(training)
         weights = {name: round(float(weight), _DIGITS) for name, weight in zip(self.weights, fitted.coefficients)}
-        return LogisticModel(weights, round(fitted.intercept, _DIGITS))
+        return LogisticModel(weights, round(fitted.intercept, _DIGITS), trained=True)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as rows of `feature` and `weight`, to be stored."""
+        """The model as rows of `feature`, `weight` and `trained`, to be stored."""
         entries = {**self.weights, _INTERCEPT: self.intercept}
         table = F.map_from_arrays(F.lit(list(entries)), F.lit([float(weight) for weight in entries.values()]))
-        return spark.range(0, 1, 1, 1).select(F.explode(table).alias("feature", "weight"))
+        rows = spark.range(0, 1, 1, 1).select(F.explode(table).alias("feature", "weight"))
+        return rows.withColumn("trained", F.lit(self.trained))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LogisticModel":
         """The model that `to_table` stored."""
-        weights = dict(table.select("feature", "weight").collect())
+        rows = table.select("feature", "weight", "trained").collect()
+        weights = {row.feature: row.weight for row in rows}
+        if len(weights) < len(rows):
+            raise ValueError("The table holds several models; name the folder of one run date")
         intercept = weights.pop(_INTERCEPT)
-        return cls(weights, intercept)
+        return cls(weights, intercept, rows[0].trained)

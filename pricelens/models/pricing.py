@@ -24,7 +24,7 @@ RECENT_WEEKS = 13
 _ELASTICITY_SPREAD = 0.75
 
 # A change by more than this factor between runs is taken for a misread price.
-_MAX_PLAUSIBLE_CHANGE = 2.0
+MAX_PLAUSIBLE_RATIO = 2.0
 
 
 def sku_standings(standings: DataFrame, skus: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def sku_standings(standings: DataFrame, skus: DataFrame) -> DataFrame:
     )
 
 
-def follow_shares(standings: DataFrame) -> tuple[float, float]:
+def follow_shares(standings: DataFrame, max_ratio: float = MAX_PLAUSIBLE_RATIO) -> tuple[float, float]:
     """The shares of an own cut and of an own rise that the cheapest competitor follows by the next run."""
     runs = Window.partitionBy("sku").orderBy("run_date")
     move, answer = F.col("move"), F.col("answer")
@@ -48,7 +48,7 @@ def follow_shares(standings: DataFrame) -> tuple[float, float]:
     def share(moved: Column) -> Column:
         return F.try_divide(F.sum(F.when(moved, move * answer)), F.sum(F.when(moved, move * move)))
 
-    plausible = changes.where(F.exp(F.greatest(F.abs(move), F.abs(answer))) <= _MAX_PLAUSIBLE_CHANGE)
+    plausible = changes.where(F.exp(F.greatest(F.abs(move), F.abs(answer))) <= max_ratio)
     cut, rise = (min(max(value or 0.0, 0.0), 1.0) for value in plausible.agg(share(move < 0), share(move > 0)).first())
     return round(cut, 4), round(rise, 4)
 
@@ -81,7 +81,9 @@ def sku_demand(sku_weeks: DataFrame, as_of: date | None) -> DataFrame:
     return sums.select("sku", elasticity.alias("elasticity"), "weekly_revenue")
 
 
-def cross_elasticity(sku_weeks: DataFrame, demand: DataFrame, standings: DataFrame) -> float:
+def cross_elasticity(
+    sku_weeks: DataFrame, demand: DataFrame, standings: DataFrame, max_ratio: float = MAX_PLAUSIBLE_RATIO
+) -> float:
     """How much of the demand that the own price leaves unexplained rises with the competitors' price."""
     unexplained = F.log("demand") - F.col("elasticity") * F.log("price")
     rival = standings.groupBy("sku", F.next_day("run_date", "Mon").alias("week")).agg(
@@ -89,7 +91,7 @@ def cross_elasticity(sku_weeks: DataFrame, demand: DataFrame, standings: DataFra
     )
     (slope,) = (
         join_lookup(sku_weeks, rival, ["sku", "week"], "inner")
-        .where(F.exp(F.abs(F.col("rival") - F.log("price"))) <= _MAX_PLAUSIBLE_CHANGE)
+        .where(F.exp(F.abs(F.col("rival") - F.log("price"))) <= max_ratio)
         .join(demand, "sku")
         .groupBy("product_id")
         .agg(F.regr_sxy(unexplained, "rival").alias("xy"), F.regr_sxx(unexplained, "rival").alias("xx"))

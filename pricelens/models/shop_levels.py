@@ -73,12 +73,15 @@ def _connected(start: np.ndarray, by_weights: _Multiply) -> np.ndarray:
 def _conjugate_gradients(multiply: _Multiply, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """The x for which `multiply(x)` is `target`. `scale` approximates the matrix's diagonal."""
     solution, residual, direction = np.zeros_like(target), target, target / scale
-    while np.abs(residual / scale).max() > 1e-14:
+    # In exact arithmetic the method ends after one step per unknown.
+    for _ in range(10 * len(target) + 100):
+        if np.abs(residual / scale).max() <= 1e-14:
+            return solution
         image, size = multiply(direction), residual @ (residual / scale)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         direction = residual / scale + residual @ (residual / scale) / size * direction
-    return solution
+    raise ArithmeticError("The price levels did not converge")
 
 
 def price_levels(prices: DataFrame, own_shop: str, max_local_weights: int = MAX_LOCAL_WEIGHTS) -> DataFrame:

@@ -1,7 +1,8 @@
 """A title-to-SKU matcher that learns from the hits of earlier searches.
 
-Catalog names abbreviate, lose accents and add words. Candidates therefore come from an exact
-similarity join on word stems, and a logistic model picks among them by how the words line up.
+Catalog names abbreviate, lose accents and add words. Their abbreviations are first spelled out with the
+titles' own vocabulary. Candidates then come from an exact similarity join on whole words, and a logistic
+model picks among them by how the words, as written, line up.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,15 @@ from pricelens.operators.similarity import rarest_first, similar_pairs
 from pricelens.partitioning import join_lookup, spread
 from pricelens.workspace import materialize
 
-STEM_LENGTH = 3
-MIN_STEM_SIMILARITY = 0.55
+MIN_SIMILARITY = 0.5
 
-# Until there are labels to learn from, the similarity of stems decides and whole words break ties.
+# Nobody cuts a word short after more letters than this.
+_LONGEST_ABBREVIATION = 64
+
+# Until there are labels to learn from, spelled-out words decide and words as written break ties.
 UNTRAINED = LogisticModel(
     {
-        "stem_score": 10.0,
+        "spelled_score": 10.0,
         "word_score": 2.0,
         "title_words_left": 0.0,
         "name_words_left": 0.0,
@@ -62,9 +65,29 @@ def _is_size(word: Column) -> Column:
     return word.rlike("[0-9]")
 
 
-def _stems(plain_words: Column) -> Column:
-    stems = F.transform(plain_words, lambda word: F.when(_is_size(word), word).otherwise(word.substr(1, STEM_LENGTH)))
-    return F.sort_array(F.array_distinct(stems))
+def _spelled_out(sets: DataFrame) -> DataFrame:
+    """The `distinct_sets` with their `words` as written, and as `tokens` in which abbreviations are spelled out.
+
+    A word that no title holds stands for the commonest title word that begins with it, if there is one.
+    """
+    uses = sets.select(F.xxhash64("tokens").alias("digest"), "in_titles", F.explode("tokens").alias("word"))
+    counts = uses.where(~_is_size(F.col("word"))).groupBy("word").agg(F.count_if("in_titles").alias("n_titles"))
+    lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_LONGEST_ABBREVIATION)))
+    beginnings = F.explode(F.transform(lengths, lambda length: F.left("word", length)))
+    completions = (
+        counts.select(F.col("word").alias("whole"), "n_titles", beginnings.alias("word"))
+        .groupBy("word")
+        .agg(
+            F.max(F.when(F.col("n_titles") > 0, F.struct("n_titles", "whole"))).whole.alias("whole"),
+            F.bool_or(F.expr("word = whole AND n_titles = 0")).alias("is_abbreviation"),
+        )
+        .where("is_abbreviation AND whole IS NOT NULL")
+    )
+    by_set = join_lookup(uses, completions, "word", "inner").groupBy("digest")
+    changes = by_set.agg(F.collect_list("word").alias("short"), F.collect_list("whole").alias("long"))
+    spelled = F.coalesce(F.sort_array(F.array_union(F.array_except("tokens", "short"), "long")), "tokens")
+    changed = sets.join(changes, F.xxhash64("tokens") == F.col("digest"), "left")
+    return changed.withColumns({"words": F.col("tokens"), "tokens": spelled}).drop(*changes.columns)
 
 
 def _left_over(side: str, own: Column, other: Column) -> dict[str, Column]:
@@ -79,28 +102,27 @@ def _left_over(side: str, own: Column, other: Column) -> dict[str, Column]:
 
 
 def _closest_pairs(ranked: DataFrame) -> DataFrame:
-    """Each title's words with the name of equal words, else those of equal stems, else those of similar stems.
+    """Each title's words with the names that have all the same words or, failing that, with all similar names.
 
-    Stopping at the first that exists keeps a large family of look-alikes from pairing up throughout.
+    Words that occur on one side only are left out of the first comparison, as no other name could match them.
+    A large family of look-alikes thus pairs one to one, however its names are abbreviated or padded.
     """
-    left = F.struct("words", "shared", "size").alias("left")
-    right = F.struct("words", "sku", "shared", "size").alias("right")
-    sought = ranked.where("NOT in_catalog").select("tokens", left)
-    offered = ranked.where("in_catalog").select("tokens", right)
-    equal_words = ranked.where("in_titles AND in_catalog").select(left, right)
-    equal = equal_words.unionByName(sought.join(offered, "tokens").drop("tokens")).withColumn("score", F.lit(1.0))
-    others = sought.join(offered, "tokens", "left_anti").select("left.*")
-    return spread(equal.unionByName(similar_pairs(others, offered.select("right.*"), MIN_STEM_SIMILARITY)))
+    sought = ranked.where("in_titles").select("shared", F.struct("words", "shared", "size").alias("left"))
+    offered = ranked.where("in_catalog").select("shared", F.struct("words", "sku", "shared", "size").alias("right"))
+    score = F.size("shared") / (F.col("left.size") + F.col("right.size") - F.size("shared"))
+    same = sought.join(offered, "shared").select("left", "right", score.alias("score"))
+    others = sought.join(offered, "shared", "left_anti").select("left.*")
+    return spread(same.unionByName(similar_pairs(others, offered.select("right.*"), MIN_SIMILARITY)))
 
 
 def candidates(titles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct `title` with the `sku` of its closest catalog names, and the model's features."""
     texts = tokenized_texts(titles, catalog, _plain_words)
-    sets = distinct_sets(texts).withColumns({"words": F.col("tokens"), "tokens": _stems(F.col("tokens"))})
+    sets = materialize(_spelled_out(distinct_sets(texts)))
     pairs = _closest_pairs(materialize(rarest_first(sets, tokens_on_both_sides(sets))))
     title, name = F.col("left.words"), F.col("right.words")
     features = {
-        "stem_score": F.col("score"),
+        "spelled_score": F.col("score"),
         "word_score": F.size(F.array_intersect(title, name)) / F.size(F.array_union(title, name)),
         **_left_over("title", title, name),
         **_left_over("name", name, title),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
 from pricelens.models import demand, elasticity, pricing, segments, shop_levels, undercut
+from pricelens.models.logistic import LogisticModel
 from pricelens.operators import prices, sales
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
@@ -25,17 +26,18 @@ def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 5, 13)
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 5, 13), peaks: int = 1
 ) -> DataFrame:
     """Forecast each product's sales in the four weeks from `cutoff`, beside what was sold then and before.
 
     Only sales before `cutoff` are learned from, so `actual_qty` measures the forecast, and `baseline_qty`,
-    the four weeks before, is the guess that it has to beat.
+    the four weeks before, is the guess that it has to beat. A product's `peaks` highest periods are taken for
+    bulk orders and count as its next highest; with 0, every period counts as it was.
     """
     tables = Run(spark, data_dir, settings).sales
     histories = demand.demand_histories(sales.sale_lines(tables, settings.kinds), cutoff)
     histories = materialize(sales.in_catalog(histories, tables))
-    return demand.forecast(histories, demand.fit(histories))
+    return demand.forecast(histories, demand.fit(histories, peaks))
 
 
 def undercut_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,15 +53,22 @@ def undercut_forecast(spark: SparkSession, data_dir: str, settings: Settings = D
     return undercut.backtest(histories, model, run.latest_date)
 
 
-def undercut_watchlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def undercut_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_path: str = ""
+) -> DataFrame:
     """Rank the products not undercut today by the revenue that the coming run is expected to put at risk.
 
     `exposed_revenue` is the year's revenue times the `probability` of being undercut next time, learned from
-    all logged runs.
+    all logged runs and written to `watchlist_model`, or taken from the model saved at `model_path`.
     """
     run = Run(spark, data_dir, settings)
     histories = materialize(undercut.histories(run.offer_log, settings.shops))
-    scores = undercut.score_next_run(histories, undercut.fit(histories))
+    if model_path:
+        model = LogisticModel.from_table(spark.read.parquet(model_path))
+    else:
+        model = undercut.fit(histories)
+        run.write("watchlist_model", model.to_table(spark))
+    scores = undercut.score_next_run(histories, model)
     return undercut.watchlist(scores, run.title_revenue(run.latest_date))
 
 
@@ -83,12 +92,14 @@ def shop_price_levels(spark: SparkSession, data_dir: str, settings: Settings = D
     return shop_levels.price_levels(positive, settings.shops.own)
 
 
-def revenue_maximizing_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_maximizing_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_ratio: float = pricing.MAX_PLAUSIBLE_RATIO
+) -> DataFrame:
     """Recommend per SKU the own price with the highest expected revenue, given competitors' likely answer.
 
     One row per SKU with an own price in the latest run and recent sales. The price moves by at most 10%, and
     comes with the weekly revenue and the competitor's price to expect. Costs are not known, so this is not
-    profit.
+    profit. Two prices more than `max_ratio` apart are taken for a misreading and teach nothing; with `inf`, all do.
     """
     run = Run(spark, data_dir, settings)
     weeks = elasticity.weekly_demand(sales.sale_lines(run.sales, settings.kinds))
@@ -96,6 +107,6 @@ def revenue_maximizing_prices(spark: SparkSession, data_dir: str, settings: Sett
     sku_weeks = materialize(weeks.join(skus, "product_id"))
     standings = materialize(pricing.sku_standings(prices.own_and_rival(run.offer_log, settings.shops), run.skus()))
     sku_demand = pricing.sku_demand(sku_weeks, run.latest_date)
-    cross = pricing.cross_elasticity(sku_weeks, sku_demand, standings)
+    cross = pricing.cross_elasticity(sku_weeks, sku_demand, standings, max_ratio)
     current = standings.where(F.col("run_date") == day(run.latest_date)).join(sku_demand, "sku")
-    return pricing.best_prices(current, cross, *pricing.follow_shares(standings))
+    return pricing.best_prices(current, cross, *pricing.follow_shares(standings, max_ratio))

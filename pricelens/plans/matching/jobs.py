@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.models import title_matcher
+from pricelens.models.logistic import LogisticModel
 from pricelens.operators import matching
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
@@ -49,17 +50,22 @@ def product_identity_groups(spark: SparkSession, data_dir: str, settings: Settin
     return matching.identity_groups(run.offer_log, run.skus())
 
 
-def learned_title_matcher(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learned_title_matcher(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_path: str = ""
+) -> DataFrame:
     """Learn from search hits to match titles to SKUs, holding some out. Writes `title_matcher_model`.
 
     It copes with the abbreviations and lost accents that defeat `match_titles`. Every title gets its
     `predicted_sku` and `confidence`, if there is a candidate; those in the `test` split show how well that
-    works.
+    works. With a `model_path`, the model that an earlier run saved there is used, and none is learned.
     """
     run = Run(spark, data_dir, settings)
     catalog = run.table("product_catalog")
     labels = materialize(title_matcher.labelled_titles(run.offer_log, run.skus(), catalog))
     candidates = materialize(title_matcher.candidates(labels, catalog))
-    model = title_matcher.fit(candidates, labels)
-    run.write("title_matcher_model", model.to_table(spark))
+    if model_path:
+        model = LogisticModel.from_table(spark.read.parquet(model_path))
+    else:
+        model = title_matcher.fit(candidates, labels)
+        run.write("title_matcher_model", model.to_table(spark))
     return labels.join(title_matcher.predict(candidates, model), "title", "left")
