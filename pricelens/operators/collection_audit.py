@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.urls import fill_url
 from pricelens.operators.extraction import page_offers
-from pricelens.operators.listings import frontier, listed_cells, page_counts, stored_pages
+from pricelens.operators.listings import frontier, listed_cells, missing_ranges, page_counts, stored_pages
 from pricelens.operators.offers import offer_defect, own_offers, with_offers
 from pricelens.partitioning import join_lookup
 from pricelens.settings import Shops, Site
@@ -25,11 +25,19 @@ def _rejects(rows: DataFrame, reason: Column, url: str, pos: str | None = None,
     ).where(F.col("reason").isNotNull())
 
 
-def listing_rejects(manufacturers: DataFrame, listings: DataFrame, site: Site) -> DataFrame:
-    """Announced listing pages that aren't stored, and product cells that have no link."""
-    missing = F.when(~F.col("stored"), "missing_listing_page")
+def listing_rejects(manufacturers: DataFrame, listings: DataFrame, site: Site, each_page: bool = False) -> DataFrame:
+    """Announced listing pages that aren't stored, and product cells that have no link.
+
+    A junk link can announce billions of pages. So unless `each_page` is set, a run of missing pages is one row,
+    with the `url` of its first page and, if there are more, the range of numbers as `raw`.
+    """
+    if each_page:
+        missing = frontier(manufacturers, listings, site).where("NOT stored").withColumn("pages", F.lit(None))
+    else:
+        pages = F.when(F.col("first") < F.col("last"), F.format_string("pages %d to %d", "first", "last"))
+        missing = missing_ranges(manufacturers, listings, site).withColumn("pages", pages)
     unlinked = F.when(F.col("url").isNull(), "cell_without_link")
-    return _rejects(frontier(manufacturers, listings, site), missing, "url").unionByName(
+    return _rejects(missing, F.lit("missing_listing_page"), "url", raw="pages").unionByName(
         _rejects(listed_cells(manufacturers, listings, site), unlinked, "page_url", "pos", "title")
     )
 

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.urls import fill_url, listing_url
@@ -75,3 +75,19 @@ def listed_products(manufacturers: DataFrame, listings: DataFrame, site: Site =
     """The cells that link to a product page. A product that is listed twice stays twice."""
     linked = listed_cells(manufacturers, listings, site).where(F.col("url").isNotNull())
     return linked.select("manufacturer", "page", "pos", "title", "url")
+
+
+def missing_ranges(manufacturers: DataFrame, listings: DataFrame, site: Site = Site()) -> DataFrame:
+    """Each unbroken run of announced pages that aren't stored, from its `first` page, at `url`, to its `last`."""
+
+    def edges(rows: DataFrame, first: str, last: str, change: int) -> DataFrame:
+        pages = f"bigint({first}), {change}, {last} + 1L, {-change}"
+        return rows.selectExpr("manufacturer", f"stack(2, {pages}) AS (first, change)")
+
+    announced = edges(page_counts(manufacturers, listings, site), "1", "page_count", 1)
+    stored = edges(stored_pages(manufacturers, listings, site), "page", "page", -1)
+    # The edges of neighbouring stored pages cancel out, so only the ends of the runs reach the window.
+    ends = announced.union(stored).groupBy("manufacturer", "first").agg(F.sum("change").alias("change"))
+    last = F.lead("first").over(Window.partitionBy("manufacturer").orderBy("first")) - 1
+    runs = ends.where("change != 0").withColumn("last", last).where("change > 0")
+    return runs.select(listing_url(F.col("manufacturer"), F.col("first"), site).alias("url"), "first", "last")

@@ -35,8 +35,8 @@ def crawl_offers(run: Run, crawl: Crawl, own_prices: DataFrame) -> DataFrame:
     return offers.collect_offers(crawl.product_pages, own_prices, run.settings.shops, run.settings.site)
 
 
-def _crawl_rejects(run: Run, crawl: Crawl, collected: DataFrame) -> DataFrame:
-    on_listings = collection_audit.listing_rejects(crawl.manufacturers, crawl.listings, run.settings.site)
+def _crawl_rejects(run: Run, crawl: Crawl, collected: DataFrame, each_page: bool = False) -> DataFrame:
+    on_listings = collection_audit.listing_rejects(crawl.manufacturers, crawl.listings, run.settings.site, each_page)
     return on_listings.unionByName(collection_audit.offer_rejects(crawl.product_pages, collected, run.settings.shops))
 
 
@@ -78,7 +78,7 @@ def extraction_rejects(spark: SparkSession, data_dir: str, settings: Settings =
     """
     run = Run(spark, data_dir, settings)
     crawl = follow_listings(run)
-    return run.write("rejects", _crawl_rejects(run, crawl, crawl_offers(run, crawl, run.own_prices())))
+    return run.write("rejects", _crawl_rejects(run, crawl, crawl_offers(run, crawl, run.own_prices()), each_page=True))
 
 
 def listing_frontier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
