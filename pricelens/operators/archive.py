@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from pricelens.functions import sheet_text
 from pricelens.functions.csv_text import split_fields, split_records
 from pricelens.functions.dates import day, month_stamp
-from pricelens.partitioning import join_lookup, spread_scan
+from pricelens.partitioning import join_lookup, read_in_shares
 
 _FIXED = len(sheet_text.FIXED_HEADER)
 _RECORD_KEY = ("report_date", "manufacturer", "row_no")
 
 
 def delivery_list(report_files: DataFrame, report_date: date) -> DataFrame:
-    """The CSV files with the date in their name, each with its manufacturer, if any, and its size."""
+    """The CSV files with the date in their name, each with its manufacturer, if any, and its size.
+
+    The size is the table's `n_bytes` if it has that column, so that no text needs to be read.
+    """
     name = F.col("file_name")
+    size = F.col("n_bytes") if "n_bytes" in report_files.columns else F.octet_length("file_text").cast("bigint")
     of_that_day = sheet_text.date_from_name(name) == day(report_date)
     return report_files.where(name.endswith(sheet_text.FILE_SUFFIX) & name.contains(str(report_date))).select(
         "file_name",
         F.when(of_that_day, sheet_text.manufacturer_from_name(name)).alias("manufacturer"),
         month_stamp(day(report_date)).alias("month_stamp"),
-        F.octet_length("file_text").cast("bigint").alias("n_bytes"),
+        size.alias("n_bytes"),
     )
 
 
@@ -30,10 +34,10 @@ def file_records(report_files: DataFrame) -> DataFrame:
     """Each file's records as `fields`, numbered by `row_no`, with the file's `header`.
 
     Row 0 is the header and stands for the file itself. `problem` says why a file or record is
-    unusable, and a file with a problem has only that row.
+    unusable, and a file with a problem has only that row. Only a row with a problem keeps its raw `record`.
     """
     name = F.col("file_name")
-    files = report_files.select(
+    files = read_in_shares(report_files, "file_name").select(
         "file_name",
         sheet_text.date_from_name(name).alias("report_date"),
         sheet_text.manufacturer_from_name(name).alias("manufacturer"),
@@ -52,9 +56,9 @@ def file_records(report_files: DataFrame) -> DataFrame:
     )
     record_problem = F.when(F.size("fields") != F.size("header"), "wrong_field_count")
     return (
-        spread_scan(records)
-        .withColumn("fields", split_fields(F.col("record")))
+        records.withColumn("fields", split_fields(F.col("record")))
         .withColumn("problem", F.coalesce("problem", record_problem))
+        .withColumn("record", F.when(F.col("problem").isNotNull(), F.col("record")))
     )
 
 

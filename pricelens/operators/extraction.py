@@ -18,7 +18,7 @@ from pricelens.functions.money import parse_euro_price, to_price
 from pricelens.functions.text import clean_title, shop_from_onclick, trim_white_space
 from pricelens.functions.urls import announced_pages
 from pricelens.operators import markup, page_readers
-from pricelens.partitioning import spread_scan
+from pricelens.partitioning import read_in_shares
 from pricelens.settings import Site
 
 # These two modules travel with the tasks, so executors need no copy of the package.
@@ -52,7 +52,7 @@ def current_copies(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_current(pages: DataFrame, key: str, read: Callable, schema: str, site: Site) -> DataFrame:
     """What `read` finds on the current copy of each page that has one."""
-    fetched = spread_scan(pages.where(F.col("html").isNotNull()))
+    fetched = read_in_shares(pages, "fetch_id").where(F.col("html").isNotNull())
     return current_copies(parse_fetches(fetched, key, read, schema, site), [key])
 
 
@@ -80,7 +80,8 @@ def own_prices(shop_pages: DataFrame, site: Site = Site()) -> DataFrame:
 
 def search_hits(search_pages: DataFrame, site: Site = Site()) -> DataFrame:
     """One row per searched `title`, answered or not: its `hits`, and the first of them as `sku`."""
-    fetches = parse_fetches(spread_scan(search_pages), "title", page_readers.read_hits, "hits array<string>", site)
+    responses = read_in_shares(search_pages, "fetch_id")
+    fetches = parse_fetches(responses, "title", page_readers.read_hits, "hits array<string>", site)
     hits = F.coalesce("hits", F.array().cast("array<string>"))
     sku = F.try_element_at("hits", F.lit(1))
     return current_copies(fetches, ["title"]).select("title", hits.alias("hits"), sku.alias("sku"))

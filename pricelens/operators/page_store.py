@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.extraction import current_copies
+from pricelens.partitioning import broadcast_if_small, join_lookup
 from pricelens.sources.schemas import PAGE_KEYS
+from pricelens.workspace import materialize
 
 _FETCH = "kind string, page_key string, fetch_id bigint, fetched_at timestamp_ntz"
 COPY_SCHEMA = f"{_FETCH}, n_bytes bigint, valid_utf8 boolean, html string"
 LEDGER_SCHEMA = f"{_FETCH}, failed boolean"
+FETCH_KEY = ["kind", "fetch_id"]
 
 _PAGE = ["kind", "page_key"]
+_MAX_BROADCAST_FETCHES = 2_000_000
 
 
 def all_fetches(pages: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,9 +40,25 @@ def ledger_entries(fetches: DataFrame) -> DataFrame:
     return fetches.select(*_PAGE, "fetch_id", "fetched_at", F.col("body").isNull().alias("failed")).distinct()
 
 
+def without_fetches(fetches: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the `unwanted` fetches. The others stay where they are, unless those are too many to broadcast."""
+    return fetches.join(broadcast_if_small(unwanted.select(*FETCH_KEY), _MAX_BROADCAST_FETCHES), FETCH_KEY, "left_anti")
+
+
 def combine_copies(copies: DataFrame) -> DataFrame:
-    """The newest of the copies of each page."""
-    return current_copies(copies, _PAGE)
+    """The newest of the copies of each page.
+
+    The choice is made on the key columns. Of the bodies, only those of rows that came twice are shuffled.
+    """
+    counted = copies.groupBy(*_PAGE, "fetch_id", "fetched_at").count()
+    newest = current_copies(counted, _PAGE).select(*_PAGE, F.col("fetch_id").alias("newest"))
+    flagged = join_lookup(counted, newest, _PAGE, "inner").withColumn("outdated", F.col("fetch_id") != F.col("newest"))
+    unusual = materialize(flagged.where("outdated OR count > 1").select(*FETCH_KEY, "outdated"))
+    single, repeated = without_fetches(copies, unusual), unusual.where("NOT outdated")
+    if not repeated.isEmpty():
+        twice = copies.join(broadcast_if_small(repeated, _MAX_BROADCAST_FETCHES), FETCH_KEY, "left_semi")
+        single = single.unionByName(twice.dropDuplicates(FETCH_KEY))
+    return single.select(*copies.columns)
 
 
 def decoded_copies(fetches: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Keeping tasks even: spreading costly rows and joining on keys that may be hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.workspace import materialize
 
+_MAX_SHARES = 8
+_MIN_SHARE_BYTES = 48 << 10
+_MAX_SCANNED_BYTES = 128 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """The tasks for a step whose cost lies in its work or its output rather than in its input."""
@@ -23,11 +28,20 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def spread_scan(rows: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores. A table of many files is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Spark packs small files into tasks by twos.
-    return rows.repartition(cores) if file_count(rows) < 2 * cores else rows
+def read_in_shares(table: DataFrame, key: str) -> DataFrame:
+    """Keep several cores busy with a table that is too small for its file splits to do so, without a shuffle.
+
+    Each of a few tasks scans all of it and keeps its own share of the keys. Together they read no more than
+    one ordinary task does, so any larger table is returned as it is.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    idle_cores = table.sparkSession.sparkContext.defaultParallelism // max(file_count(table), 1)
+    count = min(idle_cores, _MAX_SHARES, size // _MIN_SHARE_BYTES, _MAX_SCANNED_BYTES // max(size, 1))
+    if count < 2:
+        return table
+    shares = (table.where(f"pmod(hash({key}), {count}) = {share}") for share in range(count))
+    # Coalescing merges nothing here, but keeps Spark from planning the later steps once per share.
+    return reduce(DataFrame.union, shares).coalesce(count * task_count(table.sparkSession))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

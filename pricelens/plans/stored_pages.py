@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from pricelens.operators import page_store
-from pricelens.session import side_by_side
 from pricelens.sources.outputs import Output
 
 
@@ -18,13 +17,16 @@ class PageStore:
         self._ledger = output.batch_table("fetch_ledger", page_store.LEDGER_SCHEMA, DataFrame.distinct)
 
     def upsert(self, pages: Mapping[str, DataFrame]) -> None:
-        """Merge the fetches in these page tables into the store. Doing so again changes nothing."""
+        """Add those fetches in these page tables that the ledger doesn't hold yet."""
         fetches, batch = page_store.all_fetches(pages), uuid.uuid4().hex
-        side_by_side(
-            fetches.sparkSession,
-            lambda: self._copies.apply(batch, page_store.decoded_copies(fetches)),
-            lambda: self._ledger.apply(batch, page_store.ledger_entries(fetches)),
-        )
+        if self._ledger.batches():
+            offered, known = fetches.select(*page_store.FETCH_KEY), self._ledger.read().select(*page_store.FETCH_KEY)
+            if offered.subtract(known).isEmpty():
+                return
+            fetches = page_store.without_fetches(fetches, offered.intersect(known))
+        # The ledger comes last: a fetch that it holds is never stored again.
+        self._copies.apply(batch, page_store.decoded_copies(fetches))
+        self._ledger.apply(batch, page_store.ledger_entries(fetches))
 
     def describe(self) -> DataFrame:
         """One row per page, with its fetch counts and the facts of its kept copy."""
