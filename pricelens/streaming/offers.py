@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +21,25 @@ OBSERVATION = (*PRODUCT, "url", "shop", "price", "run_date", "seen_at")
 
 _SIGHTING = (*PRODUCT, "shop", "price", "seen_at", "seen_day")
 
-# A batch of up to this many rows is broadcast, as one 8-byte hash per row.
+# Up to this many rows of a batch are broadcast, as one 8-byte hash per row.
 _MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _stored_rows_for(
     batch: DataFrame, stored: DataFrame, day_column: str, days: Column, keys: Sequence[str]
 ) -> DataFrame:
-    """The stored rows that may matter to a batch: those of its `days` and, if it is small, of its `keys`.
+    """The stored rows that may matter to a batch: those of its `days` and, on its quiet days, of its `keys`.
 
-    Either way some other rows remain, so this saves work and decides nothing.
+    The quiet days are those with the fewest rows, as many as can be broadcast. So a few late rows don't pull
+    a whole old day into the shuffle. Some other rows remain, so this saves work and decides nothing.
     """
-    rows_per_day = dict(batch.select(days.alias("day")).groupBy("day").count().collect())
-    stored = stored.where(F.col(day_column).isin(list(rows_per_day)))
-    if sum(rows_per_day.values()) > _MAX_BROADCAST_KEYS:
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+    dated = batch.select(F.xxhash64(*keys).alias("key_hash"), days.alias("batch_day"))
+    counts = sorted(dated.groupBy("batch_day").count().collect(), key=lambda row: row["count"])
+    n_quiet = sum(total <= _MAX_BROADCAST_KEYS for total in accumulate(row["count"] for row in counts))
+    quiet, busy = ([row.batch_day for row in part] for part in (counts[:n_quiet], counts[n_quiet:]))
+    hashes = F.broadcast(dated.where(F.col("batch_day").isin(quiet)).select("key_hash"))
+    narrowed = stored.where(F.col(day_column).isin(quiet)).join(hashes, F.xxhash64(*keys) == hashes.key_hash, "semi")
+    return narrowed.union(stored.where(F.col(day_column).isin(busy)))
 
 
 def _mark_new(batch: DataFrame, known: DataFrame) -> DataFrame:
