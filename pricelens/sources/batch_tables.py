@@ -25,17 +25,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    """A folder of `size` bytes that holds the batches numbered `first` through `number`."""
+    """A folder that holds the commits numbered `first` through `number`. A compaction names no `batch`."""
 
     number: int
     first: int
-    size: int
     folder: str
     batch: str
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Commit":
-        *numbers, folder, batch = marker.split("-", 4)
+        *numbers, folder, batch = marker.split("-", 3)
         return cls(*map(int, numbers), folder, batch)
 
     @property
@@ -49,9 +48,8 @@ class BatchTable:
     `combine` reduces rows of the table's schema to one per key, and must give the same result
     however they are split up and in whatever order it sees them. Without it, batches are appended.
 
-    A batch is stored beside the earlier ones and combined with them on reading. A folder that the
-    newer ones outweigh is merged with them into the next batch's. So the table stays in few folders,
-    and small batches never pay for rewriting a large one.
+    A batch is stored beside the earlier ones and combined with them on reading, so a small batch never
+    pays for rewriting a large table. `compact` does that rewriting when it is called.
     """
 
     def __init__(
@@ -67,12 +65,10 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._combine = combine or (lambda rows: rows)
         self._partition_by = list(partition_by)
-        # Merging appended batches saves readers nothing but folders, so it can wait longer.
-        self._merge_ratio = 1 if combine else 4
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return [commit.batch for commit in self._commits() if commit.batch]
 
     def read(self) -> DataFrame:
         """The table as of its last applied batch."""
@@ -85,15 +81,14 @@ class BatchTable:
         commits = self._commits()
         if any(commit.batch == str(batch) for commit in commits):
             return False
-        rows = rows.select(*self._schema.names)
-        if absorbed := self._outweighed(self._live(commits)):
-            rows = self._combine(self._scan(absorbed).unionByName(rows))
-        number, folder = len(commits), uuid.uuid4().hex
-        rows.write.partitionBy(*self._partition_by).parquet(self._path(folder))
-        first = absorbed[0].first if absorbed else number
-        self._folder.mark(f"{_MARKERS}/{_Commit(number, first, self._folder.size(folder), folder, str(batch)).marker}")
+        self._commit(rows, len(commits), len(commits), str(batch))
         return True
 
+    def compact(self) -> None:
+        """Store the whole table as one folder, which supersedes all earlier ones."""
+        if len(self._live(commits := self._commits())) > 1:
+            self._commit(self.read(), len(commits), 0, "")
+
     def superseded(self) -> list[str]:
         """The paths of the folders that later ones contain, for a retention policy to expire."""
         commits = self._commits()
@@ -109,12 +104,10 @@ class BatchTable:
             live = [*(older for older in live if older.number < commit.first), commit]
         return live
 
-    def _outweighed(self, live: list[_Commit]) -> list[_Commit]:
-        """The oldest commit that the newer ones outweigh, and those."""
-        for index, commit in enumerate(live[:-1]):
-            if sum(newer.size for newer in live[index + 1 :]) >= self._merge_ratio * commit.size:
-                return live[index:]
-        return []
+    def _commit(self, rows: DataFrame, number: int, first: int, batch: str) -> None:
+        commit = _Commit(number, first, uuid.uuid4().hex, batch)
+        rows.select(*self._schema.names).write.partitionBy(*self._partition_by).parquet(self._path(commit.folder))
+        self._folder.mark(f"{_MARKERS}/{commit.marker}")
 
     def _path(self, folder: str) -> str:
         return f"{self._folder.path}/{folder}"

@@ -1,11 +1,24 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 32
+_SCRATCH_NAME = re.compile("_[0-9a-f]{32}")
+_READY = "_ready"
+
+
+def for_each(entries: Iterable, call: Callable) -> list:
+    """The results of a file operation for many entries, which wait for the storage side by side."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, entries))
+
 
 class Folder:
     """A folder on the cluster's storage. Only names and sizes pass through here, never contents."""
@@ -36,9 +49,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
 
-    def size(self, name: str) -> int:
-        """The bytes stored under the entry `name`."""
-        return self._system.getContentSummary(self._at(name)).getLength()
+    def version(self) -> str:
+        """For a single file, a text that changes whenever the file does."""
+        status = self._system.getFileStatus(self._at(""))
+        return f"{status.getLen()}-{status.getModificationTime()}"
 
     def mark(self, name: str) -> None:
         """Create the empty file `name`, failing if it exists."""
@@ -65,18 +79,41 @@ class Folder:
         """A path to write to, whose content takes its place here only if the `with` block succeeds.
 
         It becomes the entry `name`. With `levels`, its partitions that many levels down are put in place
-        one by one instead, and all others stay. What is replaced is not deleted but kept under `_replaced`.
+        each by itself instead, and all others stay. What is replaced is not deleted but kept under `_replaced`.
         """
+        self.finish_replacing()
         with self.scratch() as staged:
             yield f"{self.path}/{staged}/{name}"
+            self.mark(f"{staged}/{_READY}-{levels}-{quote(name, safe='')}")
             self._put_in_place(staged, name, levels)
 
+    def finish_replacing(self) -> None:
+        """Put in place what a process that was killed had completely written. Only the writer may call this."""
+        for staged in filter(_SCRATCH_NAME.fullmatch, self.names()):
+            for marker in (entry for entry in self.names(staged) if entry.startswith(_READY)):
+                _, levels, name = marker.split("-", 2)
+                if self.exists(f"{staged}/{unquote(name)}"):
+                    self._put_in_place(staged, unquote(name), int(levels))
+                self.move(f"{staged}/{marker}", f"{staged}/_finished")
+
     def _put_in_place(self, staged: str, name: str, levels: int) -> None:
-        if not self.exists(name):
-            self.move(f"{staged}/{name}", name)
-        elif levels == 0:
+        def partitions_left(entry: str) -> list[str]:
+            if self.exists(entry):
+                return [f"{entry}/{partition}" for partition in self.names(f"{staged}/{entry}") if "=" in partition]
+            self.move(f"{staged}/{entry}", entry)
+            return []
+
+        entries = [name]
+        for _ in range(levels):
+            entries = [partition for partitions in for_each(entries, partitions_left) for partition in partitions]
+        for_each(entries, lambda entry: self._swap(staged, entry))
+
+    def _swap(self, staged: str, name: str) -> None:
+        if had_content := self.exists(name):
             self.move(name, f"_replaced/{staged}/{name}")
+        try:
             self.move(f"{staged}/{name}", name)
-        else:
-            for partition in (entry for entry in self.names(f"{staged}/{name}") if "=" in entry):
-                self._put_in_place(staged, f"{name}/{partition}", levels - 1)
+        except BaseException:
+            if had_content:
+                self.move(f"_replaced/{staged}/{name}", name)
+            raise
