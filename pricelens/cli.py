@@ -29,6 +29,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("--run-date", type=date.fromisoformat, help="the day to report on, as yyyy-MM-dd; else today")
     parser.add_argument("--own-shop", help="the own shop's id on the comparison site")
     parser.add_argument("--input-format", choices=["parquet", "orc", "json", "csv"])
+    parser.add_argument("--compact", action="store_true", help="first rewrite the job's incremental tables whole")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if the result isn't saved")
@@ -39,7 +40,8 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     settings = Settings(run_date=date.today())
     if arguments.settings:
         settings = load_settings(arguments.settings, settings)
-    given = {name: value for name in ("output_dir", "run_date", "input_format") if (value := getattr(arguments, name))}
+    names = ("output_dir", "run_date", "input_format", "compact")
+    given = {name: value for name in names if (value := getattr(arguments, name))}
     return replace(settings, **given, shops=replace(settings.shops, own=arguments.own_shop or settings.shops.own))
 
 

@@ -9,6 +9,7 @@ from pricelens.functions.text import captured
 
 # The fixed wording of a sheet.
 FIXED_HEADER = ("title", "SKU", "Revenue", "Change (%)")
+CHEAPEST_HEADER = "Cheapest"
 MISSING_SKU = "Not found"
 EURO_SUFFIX = " €"
 FILE_PREFIX = "price_report_"
@@ -23,9 +24,9 @@ def sheet_name(manufacturer: Column, report_date: Column) -> Column:
     return F.concat(F.lit(FILE_PREFIX), manufacturer, F.lit(" "), day_stamp(report_date), F.lit(FILE_SUFFIX))
 
 
-def combined_name(report_date: Column) -> Column:
-    """The file name of the sheet that holds all manufacturers."""
-    return F.concat(F.lit(COMBINED_PREFIX), day_stamp(report_date), F.lit(FILE_SUFFIX))
+def combined_name(report_date: Column, part: Column) -> Column:
+    """The file name of a part of the sheet that holds all manufacturers."""
+    return F.format_string(f"{COMBINED_PREFIX}%s part %05d{FILE_SUFFIX}", day_stamp(report_date), part)
 
 
 def manufacturer_from_name(file_name: Column) -> Column:

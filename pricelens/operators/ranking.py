@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.partitioning import task_count
 from pricelens.workspace import materialize
 
 
@@ -28,24 +29,34 @@ def _of_slice(values: dict, data_type: str) -> Column:
     return F.get(F.split(F.lit(listed), ",").cast(f"array<{data_type}>"), "_slice")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), overall: str | None = None
+) -> DataFrame:
     """Add a bigint `position` that counts from 1 in `order`, anew for each value of `within`.
 
-    `order` must break all ties if the result is to be repeatable.
+    `order` must break all ties if the result is to be repeatable. A column named by `overall` counts on
+    through all groups. Afterwards a group's rows lie together, in as many parts as it has slices.
     """
-    rank = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_row")) if within else F.col("_row")
-    sliced = materialize(_sliced(rows, [*within, *order]).withColumn("_rank", rank))
+    sliced, rank = _sliced(rows, [*within, *order]), F.col("_row")
+    if within:
+        sliced = sliced.repartition(task_count(rows.sparkSession), "_slice", *within)
+        rank = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_row"))
+    sliced = materialize(sliced.withColumn("_rank", rank))
     group = F.struct(F.lit(0), *within)
-    ends = sliced.groupBy("_slice").agg(F.min_by(group, "_row"), F.max_by(group, "_row"), F.max_by("_rank", "_row"))
+    ends = sliced.groupBy("_slice").agg(
+        F.min_by(group, "_row"), F.max_by(group, "_row"), F.max_by("_rank", "_row"), F.max("_row")
+    )
 
-    carried, open_group, counted = {}, None, 0
-    for index, first_group, last_group, last_rank in sorted(ends.collect()):
-        carried[index] = counted if first_group == open_group else 0
+    carried, rows_before, open_group, counted, total = {}, {}, None, 0, 0
+    for index, first_group, last_group, last_rank, size in sorted(ends.collect()):
+        carried[index], rows_before[index] = counted if first_group == open_group else 0, total
         open_group, counted = last_group, last_rank + (carried[index] if last_group == first_group else 0)
+        total += size
 
     # Only a slice's first group, in which rank and row agree, can have begun in an earlier slice.
     shift = F.when(F.col("_rank") == F.col("_row"), _of_slice(carried, "bigint")).otherwise(0)
-    return sliced.select(*rows.columns, (F.col("_rank") + shift).alias("position"))
+    throughout = [(_of_slice(rows_before, "bigint") + F.col("_row")).alias(overall)] if overall else []
+    return sliced.select(*rows.columns, (F.col("_rank") + shift).alias("position"), *throughout)
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:

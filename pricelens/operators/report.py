@@ -34,10 +34,10 @@ def report_order() -> list[Column]:
     return [F.desc_nulls_last("revenue"), F.asc("title")]
 
 
-def rank_products(products: DataFrame) -> DataFrame:
+def rank_products(products: DataFrame, overall: str | None = None) -> DataFrame:
     """Number each run's and manufacturer's products in `report_order`. The run becomes `report_date`."""
     dated = products.withColumnRenamed("run_date", "report_date")
-    ranked = with_position(dated, report_order(), within=["report_date", "manufacturer"])
+    ranked = with_position(dated, report_order(), within=["report_date", "manufacturer"], overall=overall)
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
@@ -49,7 +49,7 @@ def build_report(gaps: DataFrame, title_facts: DataFrame, shops: Shops) -> DataF
     """The ranked report from `price_gaps` and each title's `sku`, `revenue` and `refreshed_price`.
 
     The refreshed price replaces the collected own price, even where it is null, and decides who is
-    cheapest. The gap stays as it was collected.
+    cheapest. The gap stays as it was collected. `line` numbers the products of all manufacturers in sequence.
     """
     own = F.struct(F.lit(shops.own).alias("shop"), F.col("refreshed_price").alias("price"))
     shown = F.array_prepend(F.transform(_rival_quotes(shops), lambda quote: quote.dropFields("raw_shop")), own)
@@ -62,7 +62,7 @@ def build_report(gaps: DataFrame, title_facts: DataFrame, shops: Shops) -> DataF
         .withColumn("lowest", F.array_min("shown.price"))
         .select("run_date", *PRODUCT, "sku", "revenue", "gap_pct", flagged.alias("prices"))
     )
-    return rank_products(products).select(*PRODUCT_COLUMNS, "prices")
+    return rank_products(products, overall="line").select(*PRODUCT_COLUMNS, "prices", "line")
 
 
 def report_rows(report: DataFrame) -> DataFrame:
@@ -75,6 +75,12 @@ def report_from_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PRODUCT_COLUMNS).agg(F.collect_list(F.struct("shop", "price", "is_cheapest")).alias("prices"))
 
 
+def with_lines(report: DataFrame) -> DataFrame:
+    """Restore the `line` of `build_report`, which is not stored."""
+    numbered = with_position(report.withColumnRenamed("position", "rank"), ["report_date", "manufacturer", "rank"])
+    return numbered.withColumnRenamed("position", "line").withColumnRenamed("rank", "position")
+
+
 def refresh_effects(gaps: DataFrame, title_facts: DataFrame, shops: Shops) -> DataFrame:
     """Each product's own price and gap as collected, beside those that its `refreshed_price` gives."""
     logged, refreshed = F.col("own_price"), F.col("refreshed_price")

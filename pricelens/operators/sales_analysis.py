@@ -165,9 +165,10 @@ def add_monthly_sales(rows: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def monthly_lines(tables: SalesTables, kinds: OperationKinds) -> DataFrame:
-    """Each sale or return line as a contribution to the month of its operation's date."""
+def monthly_lines(tables: SalesTables, kinds: OperationKinds, *kept: str) -> DataFrame:
+    """Each sale or return line as a contribution to the month of its operation's date, with the `kept` columns."""
     return sales.traded_lines(tables, kinds).select(
+        *kept,
         "product_id",
         F.trunc(F.col("op_date").cast("date"), "month").alias("month_start"),
         "n_lines",

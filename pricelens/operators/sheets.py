@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import sheet_text
-from pricelens.operators.ranking import with_position
 from pricelens.partitioning import join_lookup
 from pricelens.settings import Shops
 
+# About what a spreadsheet program can open, and little enough for one task to write.
+ROWS_PER_PART = 1_000_000
+
 
 def shop_columns(report: DataFrame, shops: Shops, keys: list[str]) -> DataFrame:
     """Per value of `keys`, the `shops` that occur: the leading ones first, then the rest by name."""
@@ -35,27 +37,31 @@ def _cells() -> Column:
     return F.concat(fixed, F.transform("shops", price_cell))
 
 
+def _cheapest() -> Column:
+    return F.array_intersect("shops", F.filter("prices", lambda quote: quote.is_cheapest).shop)
+
+
 def manufacturer_sheets(report: DataFrame, shops: Shops) -> DataFrame:
     """One sheet per manufacturer and date, with columns for the shops in that report only."""
     keys = ["report_date", "manufacturer"]
-    cheapest = F.filter("prices", lambda quote: quote.is_cheapest).shop
     return join_lookup(report, shop_columns(report, shops, keys), keys, "inner").select(
         sheet_text.sheet_name(F.col("manufacturer"), F.col("report_date")).alias("file_name"),
         "position",
         _header().alias("header"),
         _cells().alias("cells"),
-        F.array_intersect("shops", cheapest).alias("cheapest"),
+        _cheapest().alias("cheapest"),
     )
 
 
-def combined_sheets(report: DataFrame, shops: Shops) -> DataFrame:
-    """One sheet per date with all manufacturers one after another, and a column that names them."""
-    in_sequence = with_position(
-        report.withColumnRenamed("position", "rank"), ["manufacturer", "rank"], within=["report_date"]
-    )
-    return join_lookup(in_sequence, shop_columns(report, shops, ["report_date"]), "report_date", "inner").select(
-        sheet_text.combined_name(F.col("report_date")).alias("file_name"),
-        "position",
-        F.array_prepend(_header(), "manufacturer").alias("header"),
-        F.array_prepend(_cells(), F.col("manufacturer")).alias("cells"),
+def combined_sheets(report: DataFrame, shops: Shops, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """One date's report as a sheet of all manufacturers, cut into numbered parts in the order of `line`.
+
+    The first column names the manufacturer, and the last the shops with the lowest price.
+    """
+    row = F.col("line") - 1
+    return join_lookup(report, shop_columns(report, shops, ["report_date"]), "report_date", "inner").select(
+        sheet_text.combined_name(F.col("report_date"), F.floor(row / rows_per_part) + 1).alias("file_name"),
+        (row % rows_per_part + 1).alias("position"),
+        F.concat(F.lit(["manufacturer"]), _header(), F.lit([sheet_text.CHEAPEST_HEADER])).alias("header"),
+        F.concat(F.array("manufacturer"), _cells(), F.array(F.array_join(_cheapest(), "; "))).alias("cells"),
     )

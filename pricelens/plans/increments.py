@@ -1,43 +1,74 @@
 """Feeding a stored table from an input that keeps growing.
 
-A batch is named after the arrival time of its last row. The last applied batch thus says where to
-go on, also when a period that was applied in part has gained rows since. This relies on rows
-being stamped with the time at which they arrive.
+What was consumed is recorded, as files or as ids. Time stamps only sort the new rows into batches, so rows
+may arrive in any order and with any stamp.
 """
 
-from collections.abc import Callable
-from datetime import datetime
+import hashlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.sources.batch_tables import BatchTable
+from pricelens.sources.outputs import Output
 
 
-def _moment(value: datetime) -> Column:
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+class Arrival(NamedTuple):
+    """The `rows` of some files, and a `name` that only those files give."""
 
+    rows: DataFrame
+    name: str
 
-def period_of(arrived_at: str, period: str) -> Column:
-    """The first day of the `month`, `quarter` or `year` in which a row arrived."""
-    return F.trunc(F.col(arrived_at).cast("date"), period).alias("period")
 
+def period_of(stamp: str, period: str) -> Column:
+    """The first day of a time stamp's `month`, `quarter` or `year`, as text."""
+    return F.coalesce(F.trunc(F.col(stamp).cast("date"), period).cast("string"), F.lit("undated"))
 
-def not_yet_applied(arrived_at: str, table: BatchTable) -> Column:
-    """Whether a row arrived after the table's last batch."""
-    applied = table.batches()
-    return F.col(arrived_at) > _moment(datetime.fromisoformat(applied[-1])) if applied else F.lit(True)
 
+def _distinct_values(rows: DataFrame, column: Column | str) -> list:
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
 
-def apply_new_rows(
-    rows: DataFrame,
-    arrived_at: str,
-    table: BatchTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    period: str | None = None,
+
+@contextmanager
+def unconsumed_rows(rows: DataFrame, output: Output, consumer: str) -> Iterator[Arrival]:
+    """The rows of an input table that lie in files which are new to `consumer`, or have changed.
+
+    Of the other files only the row counts are read. The files count as consumed once the `with` block succeeds.
+    A stop or a rewritten file thus brings rows a second time, which must do the consumer no harm.
+    """
+    consumed = output.batch_table(f"progress/{consumer}", "file_version bigint")
+    version = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    present = rows.selectExpr(f"{version} AS file_version").distinct()
+    new = _distinct_values(present.join(consumed.read(), "file_version", "left_anti"), "file_version")
+    listed = ", ".join(f"{number}L" for number in new)
+    name = hashlib.sha256(listed.encode()).hexdigest()[:32]
+    yield Arrival(rows.where(f"{version} IN ({listed})" if new else "false"), name)
+    if new:
+        consumed.apply(name, rows.sparkSession.sql(f"SELECT explode(array({listed})) AS file_version"))
+
+
+def apply_by_period(
+    arrival: Arrival, period: Column, table: BatchTable, prepare: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Apply `prepare` of the rows `not_yet_applied`, at once or in one batch per `period`, oldest first."""
-    batches = rows.where(not_yet_applied(arrived_at, table)).groupBy([period_of(arrived_at, period)] if period else [])
-    for end in sorted(row.end for row in batches.agg(F.max(arrived_at).alias("end")).collect() if row.end):
-        batch = rows.where(not_yet_applied(arrived_at, table) & (F.col(arrived_at) <= _moment(end)))
-        table.apply(end.isoformat().replace("-", "").replace(":", ""), prepare(batch))
+    """Apply `prepare` of the rows in one batch per value of `period`, oldest first, skipping those that are done."""
+    for value in _distinct_values(arrival.rows, period):
+        table.apply(f"{value}_{arrival.name}", prepare(arrival.rows.where(period == value)))
+
+
+def open_batches(
+    rows: DataFrame, key: str, period: Column, ledger: BatchTable, table: BatchTable
+) -> tuple[list[str], DataFrame]:
+    """The batches that `table` still lacks, oldest first, and their rows, each with its `batch`.
+
+    This is for tables that must not see a row twice. Each new `key` is first given its batch in the `ledger`,
+    for good. A start after a stop therefore finds the same batches, whatever has arrived in between.
+    """
+    start = f"{len(ledger.batches()):09}"
+    new = rows.join(ledger.read(), key, "left_anti").select(key, F.concat(F.lit(f"{start}_"), period).alias("batch"))
+    if not new.isEmpty():
+        ledger.apply(start, new)
+    waiting = ledger.read().where(~F.col("batch").isin(table.batches()))
+    return _distinct_values(waiting, "batch"), rows.join(waiting, key)

@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.operators import market, price_tables, prices, trends
-from pricelens.plans.increments import apply_new_rows
+from pricelens.plans.increments import apply_by_period, period_of, unconsumed_rows
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
 
@@ -138,7 +139,7 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, settings: Settings
     """Merge newly logged offers, month by month, into `current_prices`: each shop's last seen price.
 
     One row per product and raw shop id. The offer seen last wins, even without a price, so one that arrives
-    late but was seen earlier replaces nothing. A new start goes on after the last batch applied.
+    late but was seen earlier replaces nothing. A new start takes the files that no earlier one finished.
     """
     run = Run(spark, data_dir, settings)
 
@@ -146,7 +147,8 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, settings: Settings
         return price_tables.combine_current_prices(price_tables.as_current_prices(batch))
 
     table = run.output.batch_table("current_prices", prepare(run.offer_log).schema, price_tables.combine_current_prices)
-    apply_new_rows(run.offer_log, "logged_at", table, prepare, period="month")
+    with unconsumed_rows(run.offer_log, run.output, "current_prices") as offers:
+        apply_by_period(offers, period_of("logged_at", "month"), table, prepare)
     return table.read()
 
 
@@ -159,5 +161,6 @@ def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     run = Run(spark, data_dir, settings)
     prepare = partial(price_tables.price_spells, shops=settings.shops)
     table = run.output.batch_table("price_history", prepare(run.offer_log).schema, price_tables.combine_spells)
-    apply_new_rows(run.offer_log, "logged_at", table, prepare)
+    with unconsumed_rows(run.offer_log, run.output, "price_history") as offers:
+        apply_by_period(offers, F.lit("all"), table, prepare)
     return table.read().drop("run_dates")

@@ -95,7 +95,7 @@ class ResumableRun(DailyRun):
             elif self._finished.batches():
                 continue
             self._finished.apply(f"{attempt}_{number}", pending.withColumn("attempt", F.lit(attempt)))
-        self._combine(materialize(report.report_from_rows(self.finished_reports())))
+        self._combine(report.with_lines(report.report_from_rows(self.finished_reports())))
         self._milestones.mark("combined")
 
     def finished_reports(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_sto
 from pricelens.plans.reports.late_offers import GapReports
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
-from pricelens.sources.report_folder import read_report_folder, sheet_folder, write_sheets
+from pricelens.sources.report_folder import list_report_folder, sheet_folder, write_sheets
 from pricelens.workspace import materialize
 
 
@@ -75,15 +75,15 @@ def export_report_sheets(spark: SparkSession, data_dir: str, settings: Settings
 def deliver_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Do the day's run, export its `sheets`, and list the written files in `deliveries`. Sends nothing.
 
-    This is the job to schedule: it goes from stored pages to the files that a mailer attaches, one per
-    manufacturer and one with all of them.
+    This is the job to schedule: it goes from stored pages to the files that a mailer attaches. There is one
+    per manufacturer, and a sheet of them all, in parts, that also names each product's cheapest shops.
     """
     run = Run(spark, data_dir, settings)
     stored = report.report_from_rows(DailyRun(run).run_through())
     rows = sheets.manufacturer_sheets(materialize(stored), settings.shops)
     write_sheets(rows, run.output.path("sheets"), settings.run_date)
     folders = [sheet_folder(run.output.path(name), settings.run_date) for name in ("sheets", "combined_sheets")]
-    return run.write("deliveries", archive.delivery_list(read_report_folder(spark, *folders), settings.run_date))
+    return run.write("deliveries", archive.delivery_list(list_report_folder(spark, *folders), settings.run_date))
 
 
 def refresh_own_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,14 +117,13 @@ def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings
     A report is revision 1 when it is first stored, and revision 2 once it is rebuilt from all its offers.
     """
     reports = GapReports(Run(spark, data_dir, settings))
-    reports.store_timely()
-    reports.revise_late()
+    reports.catch_up()
     return reports.read()
 
 
 def _report_files(run: Run, files_dir: str) -> DataFrame:
     """The files in `files_dir` if one is named, else the input table that holds a folder's files."""
-    return read_report_folder(run.spark, files_dir) if files_dir else run.table("report_files")
+    return list_report_folder(run.spark, files_dir) if files_dir else run.table("report_files")
 
 
 def reports_for_date(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.partitioning import in_groups
-from pricelens.plans.increments import apply_new_rows
+from pricelens.plans.increments import unconsumed_rows
 from pricelens.plans.run import Run
 
 _REPORT = ("run_date", "manufacturer")
@@ -17,34 +17,33 @@ _SCHEMA = (
 
 
 class GapReports:
-    """The table `gap_reports`, and `revised_reports`, which records the late offers already dealt with."""
+    """The table `gap_reports`. An offer is late if it was logged after the day of its run."""
 
     def __init__(self, run: Run):
         self._run = run
-        self._is_late = F.col("logged_at").cast("date") > F.col("run_date")
         self._store = run.output.reports("gap_reports", _SCHEMA, order=["title"])
-        self._revised = run.output.batch_table("revised_reports", "run_date date, manufacturer string")
 
-    def store_timely(self) -> None:
-        """Store each report that doesn't exist yet as revision 1, from the offers logged by its day."""
-        timely = self._run.offer_log.where(~self._is_late)
-        self._replace(in_groups(timely, self.read().select(*_REPORT), "left_anti"), revision=1)
-
-    def revise_late(self) -> None:
-        """Rebuild as revision 2, from all its offers, each report that has had a late one since the last call."""
-        apply_new_rows(self._run.offer_log.where(self._is_late), "logged_at", self._revised, self._rebuild)
+    def catch_up(self) -> None:
+        """Store the reports that have offers which no earlier call has seen, and leave all others as they are.
+
+        One with new timely offers is stored as revision 1, from all its timely offers, unless it was revised
+        before. One that has any late offer is then rebuilt as revision 2, from all its offers.
+        """
+        log, is_late = self._run.offer_log, F.col("logged_at").cast("date") > F.col("run_date")
+        with unconsumed_rows(log, self._run.output, "gap_reports") as (new, _):
+            if not (dates := [row.run_date for row in new.select("run_date").distinct().collect()]):
+                return
+            of_those_dates = F.col("run_date").isin(dates)
+            offers, revised = log.where(of_those_dates), self.read().where(of_those_dates & (F.col("revision") == 2))
+            first = in_groups(new.where(~is_late).select(*_REPORT).distinct(), revised.select(*_REPORT), "left_anti")
+            self._replace(in_groups(offers.where(~is_late), first), revision=1)
+            overtaken = in_groups(offers.where(is_late).select(*_REPORT).distinct(), new.select(*_REPORT))
+            self._replace(in_groups(offers, overtaken), revision=2)
 
     def read(self, run_date: date | None = None) -> DataFrame:
         """The stored reports of all dates, or of one."""
         return self._store.read(run_date).withColumnRenamed("report_date", "run_date")
 
-    def _rebuild(self, late_offers: DataFrame) -> DataFrame:
-        """Rebuild the reports that `late_offers` belong to, and return which those are."""
-        touched = late_offers.select(*_REPORT).distinct()
-        dates = [row.run_date for row in late_offers.select("run_date").distinct().collect()]
-        self._replace(in_groups(self._run.offer_log.where(F.col("run_date").isin(dates)), touched), revision=2)
-        return touched
-
     def _replace(self, offers: DataFrame, revision: int) -> None:
         gaps = self._run.gaps(offers).withColumnRenamed("run_date", "report_date")
-        self._store.replace_reports(gaps.withColumn("revision", F.lit(revision)))
+        self._store.replace_reports(self._store.in_ranges(gaps.withColumn("revision", F.lit(revision))))

@@ -10,9 +10,10 @@ from pricelens.functions.dates import day
 from pricelens.operators import extraction, prices, sales
 from pricelens.plans.stored_pages import PageStore
 from pricelens.session import side_by_side
-from pricelens.settings import Settings
+from pricelens.settings import SalesSource, Settings
 from pricelens.sources.inputs import Inputs, SalesTables
 from pricelens.sources.outputs import Output
+from pricelens.sources.sales_database import Database, ExportedFiles, SourceNames, configured_source, read_source
 from pricelens.sources.schemas import PAGE_KEYS
 from pricelens.workspace import new_folder
 
@@ -23,16 +24,18 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark = spark
         self.settings = settings
+        self._data_dir = data_dir
         self.inputs = Inputs(spark, data_dir, settings.input_format, settings.input_paths)
 
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        return self.inputs.read(name)
+        is_elsewhere = name in SalesTables._fields and self.settings.sales_source != SalesSource()
+        return getattr(self.sales, name) if is_elsewhere else self.inputs.read(name)
 
     @cached_property
     def output(self) -> Output:
         """Where this job writes."""
-        return Output(self.spark, self.settings.output_dir or new_folder(self.spark, "output"))
+        return Output(self.spark, self.settings.output_dir or new_folder(self.spark, "output"), self.settings.compact)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the run date's partition of an output table, and read them back."""
@@ -54,10 +57,16 @@ class Run:
         """The four page tables by kind."""
         return {kind: self.page_table(kind) for kind in PAGE_KEYS}
 
+    def sales_source(self) -> tuple[ExportedFiles | Database, SourceNames]:
+        """Where the sales tables come from, and what they are called there."""
+        return configured_source(self.settings.sales_source, ExportedFiles(self._data_dir, self.settings.input_format))
+
     @cached_property
     def sales(self) -> SalesTables:
-        """The five sales tables."""
-        return self.inputs.sales()
+        """The five sales tables: from the `sales_source` if the settings describe one, else as input tables."""
+        if self.settings.sales_source == SalesSource():
+            return self.inputs.sales()
+        return read_source(self.spark, *self.sales_source())
 
     @cached_property
     def offer_log(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import baskets, sales, sales_analysis, sales_audit
 from pricelens.operators.ranking import with_position
-from pricelens.plans.increments import apply_new_rows, not_yet_applied, period_of
+from pricelens.plans.increments import open_batches, period_of
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
 from pricelens.sources.inputs import SalesTables
@@ -18,15 +18,16 @@ def load_sales_tables(
     data_dir: str,
     settings: Settings = DEFAULTS,
     source: Database | ExportedFiles | None = None,
-    names: SourceNames = SourceNames(),
+    names: SourceNames | None = None,
 ) -> DataFrame:
     """Copy the five sales tables from their source, and return control totals of the copies.
 
-    The source is the export in the input folder unless another is given. One that lacks a column or
-    has a null or repeated key is refused before anything is written.
+    The source is that of the settings, by default the export in the input folder, unless another is given.
+    One that lacks a column or has a null or repeated key is refused before anything is written.
     """
     run = Run(spark, data_dir, settings)
-    tables = read_source(spark, source or ExportedFiles(data_dir, settings.input_format), names)
+    usual_source, usual_names = run.sales_source()
+    tables = read_source(spark, source or usual_source, names or usual_names)
     sales_audit.require_keys(tables)
     return sales_audit.control_totals(SalesTables(*run.write_all(**tables._asdict())))
 
@@ -155,13 +156,18 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, settings: Setting
 def incremental_net_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add newly posted operations to `monthly_net_sales`; a back-dated one corrects its own month.
 
-    The lines are read once for all new operations, which are then applied by quarter of posting.
+    The lines are read once for all new operations, which are then applied by quarter of posting. An
+    operation is new until its id is recorded, whatever its stamp, and its lines must be complete by then.
     """
     run = Run(spark, data_dir, settings)
     add_up = sales_analysis.add_monthly_sales
     table = run.output.batch_table("monthly_net_sales", sales_analysis.MONTHLY_SALES_SCHEMA, add_up)
-    new = sales.in_period(run.sales, not_yet_applied("posted_at", table))
-    changes = add_up(sales_analysis.monthly_lines(new, settings.kinds), period_of("last_posted_at", "quarter"))
+    ledger = run.output.batch_table("progress/monthly_net_sales", "operation_id bigint, batch string")
+    quarter = period_of("posted_at", "quarter")
+    batches, operations = open_batches(run.sales.sale_operations, "operation_id", quarter, ledger, table)
+    new = sales.in_period(run.sales._replace(sale_operations=operations), F.lit(True))
+    changes = add_up(sales_analysis.monthly_lines(new, settings.kinds, "batch"), "batch")
     changes = materialize(sales.in_catalog(changes, new))
-    apply_new_rows(changes, "last_posted_at", table, lambda batch: batch.drop("period"), period="quarter")
+    for batch in batches:
+        table.apply(batch, changes.where(F.col("batch") == batch))
     return table.read()

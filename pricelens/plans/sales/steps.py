@@ -7,7 +7,7 @@ from pricelens.functions import money
 from pricelens.operators import sales, sales_audit
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
-from pricelens.sources.sales_database import ExportedFiles, read_source
+from pricelens.sources.sales_database import read_source
 
 
 def _lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -20,7 +20,7 @@ def _summary(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
 
 def scan_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the control totals of the sales source itself, to hold against those of a loaded copy."""
-    return sales_audit.control_totals(read_source(spark, ExportedFiles(data_dir, settings.input_format)))
+    return sales_audit.control_totals(read_source(spark, *Run(spark, data_dir, settings).sales_source()))
 
 
 def ytd_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

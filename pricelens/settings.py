@@ -60,6 +60,22 @@ class OperationKinds:
             raise ValueError(f"Operation types {sorted(both)} are listed as sales and as returns")
 
 
+@dataclass(frozen=True)
+class SalesSource:
+    """Where the sales tables are read: at a JDBC `url` or, without one, in the input folder.
+
+    `tables` and `columns` say what the source calls our tables, and our columns per table. The password is
+    taken from the environment variable that `password_variable` names, so that no settings file holds it.
+    """
+
+    url: str | None = None
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    password_variable: str | None = None
+    connections: int = 32
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Settings:
     """The parameters of a job.
@@ -68,6 +84,7 @@ class Settings:
     job writes to a new folder under the session's checkpoint folder, and so starts from nothing.
     `input_paths` names the input tables that lie outside the input folder, such as another job's output.
     With a `page_store_dir`, pages are read from the store that `ingest_pages` keeps in that folder.
+    With `compact`, a job first rewrites each incrementally kept table that it uses as one folder.
     """
 
     run_date: date = date(2024, 6, 15)
@@ -75,6 +92,8 @@ class Settings:
     input_format: str = "parquet"
     input_paths: Mapping[str, str] = field(default_factory=dict)
     page_store_dir: str | None = None
+    compact: bool = False
+    sales_source: SalesSource = field(default_factory=SalesSource)
     shops: Shops = field(default_factory=Shops)
     site: Site = Site()
     kinds: OperationKinds = OperationKinds()

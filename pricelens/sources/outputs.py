@@ -20,6 +20,7 @@ class ReportStore:
     """Reports stored as `report_date=.../manufacturer=...`, all with one schema.
 
     A name that no folder can bear is shortened there, and stored whole in the column `full_name`.
+    Reports are written from the tasks that hold them, so each should lie in few: see `in_ranges`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]):
@@ -28,6 +29,10 @@ class ReportStore:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._order = ["report_date", "manufacturer", *order]
 
+    def in_ranges(self, reports: DataFrame) -> DataFrame:
+        """Partition rows so that a small report gets one file, and a very large one many tasks."""
+        return reports.repartitionByRange(task_count(self._spark), *self._order)
+
     def replace_reports(self, reports: DataFrame) -> None:
         """Store each report in `reports` whole, in place of its predecessor. All others stay."""
         with self._folder.replacing(levels=2) as path:
@@ -51,21 +56,20 @@ class ReportStore:
         return stored.withColumn("manufacturer", F.coalesce("full_name", "manufacturer")).select(*self._schema.names)
 
     def _laid_out(self, reports: DataFrame) -> DataFrame:
-        """Ranges give a small report one file and share a very large one out among many tasks."""
         name = F.col("manufacturer")
         return (
             reports.select(*self._schema.names)
             .withColumns({"manufacturer": storable_name(name), "full_name": F.nullif(name, storable_name(name))})
-            .repartitionByRange(task_count(self._spark), *self._order)
             .sortWithinPartitions(*self._order)
         )
 
 
 class Output:
-    """Names the tables under a job's output folder."""
+    """Names the tables under a job's output folder. With `compact`, a batch table is compacted when it is opened."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact: bool = False):
         self._spark = spark
+        self._compact = compact
         self._folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -100,4 +104,7 @@ class Output:
         partition_by: Sequence[str] = (),
     ) -> BatchTable:
         """The incrementally kept table `name`."""
-        return BatchTable(self._spark, self.path(name), schema, combine, partition_by)
+        table = BatchTable(self._spark, self.path(name), schema, combine, partition_by)
+        if self._compact:
+            table.compact()
+        return table

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.csv_text import join_fields
-from pricelens.functions.sheet_text import FILE_SUFFIX
 from pricelens.functions.text import storable_name
 from pricelens.partitioning import task_count
-from pricelens.sources.folders import Folder
-
-# About what a spreadsheet program can open, and little enough for one task to write.
-ROWS_PER_FILE = 1_000_000
+from pricelens.sources.folders import Folder, for_each
 
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]")
+_SHORTENED = re.compile("~[0-9a-f]{32}~")
+_FULL_NAMES = "_full_names"
 
 
 def _safe_name(name: str) -> str:
@@ -28,23 +26,17 @@ def sheet_folder(path: str, report_date: date) -> str:
     return f"{path}/report_date={report_date}"
 
 
-def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_sheets(sheets: DataFrame, path: str, report_date: date) -> None:
     """Write rows of (file_name, position, header, cells) as the files of a date's `sheet_folder`.
 
-    They replace that date's earlier sheets. A longer sheet continues in `<name> part 2.csv` and so
-    on, each with the header. Characters that a file name cannot hold are percent-encoded, and a name
-    that is too long is shortened.
+    They replace that date's earlier sheets. Each sheet is one file, however long: its lines are formatted
+    wherever its rows lie, and one task only sorts and writes them. Characters that a file name cannot hold
+    are percent-encoded. A name that is too long is shortened, and kept whole under `_full_names`.
     """
-    row = F.col("position") - 1
-    part = F.floor(row / rows_per_file) + 1
-    part_suffix = F.concat(F.lit(" part "), part.cast("string"), F.lit(FILE_SUFFIX))
-    part_name = F.regexp_replace("file_name", F.lit(rf"\Q{FILE_SUFFIX}\E\z"), part_suffix)
-    header = F.when(row % rows_per_file == 0, join_fields(F.col("header")))
-    lines = sheets.select(
-        storable_name(F.when(part > 1, part_name).otherwise(F.col("file_name"))).alias("sheet"),
-        "position",
-        F.concat_ws("\n", header, join_fields(F.col("cells"))).alias("line"),
-    )
+    name = F.col("file_name")
+    header = F.when(F.col("position") == 1, join_fields(F.col("header")))
+    line = F.concat_ws("\n", header, join_fields(F.col("cells")))
+    lines = sheets.select(storable_name(name).alias("sheet"), "position", line.alias("line"))
     spark = sheets.sparkSession
     # The writer keeps a sort only if it starts with the partition column, and that is not a constant.
     ordered = lines.repartition(task_count(spark), "sheet").sortWithinPartitions("sheet", "position")
@@ -53,22 +45,40 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date, rows_per_file:
         with folder.scratch() as parts:
             writer = ordered.drop("position").write.option("maxRecordsPerFile", 0)
             writer.partitionBy("sheet").text(f"{staged}/{parts}")
-            for entry in folder.names(parts):
-                if entry.startswith("sheet="):
-                    (written,) = folder.names(f"{parts}/{entry}")
-                    folder.move(f"{parts}/{entry}/{written}", _safe_name(unquote(entry.removeprefix("sheet="))))
 
+            def give_name(entry: str) -> None:
+                (written,) = folder.names(f"{parts}/{entry}")
+                folder.move(f"{parts}/{entry}/{written}", _safe_name(unquote(entry.removeprefix("sheet="))))
 
-def read_report_folder(spark: SparkSession, *paths: str) -> DataFrame:
-    """The non-empty files of one or more folders, in the shape of the `report_files` input table."""
+            for_each(entries := [entry for entry in folder.names(parts) if entry.startswith("sheet=")], give_name)
+        if any(map(_SHORTENED.search, entries)):
+            names = sheets.select(storable_name(name).alias("stored_name"), name.alias("full_name"))
+            names.where("stored_name != full_name").distinct().write.json(f"{staged}/{_FULL_NAMES}/names")
+
+
+def list_report_folder(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `file_name`, `modified_at`, `file_text` and `n_bytes` of the non-empty files in one or more folders.
+
+    A file is opened only if its text is used. A name that `write_sheets` shortened comes back whole.
+    """
     name = F.substring_index("path", "/", -1)
-    text = F.col("content").cast("string")
-    return (
+    files = (
         spark.read.format("binaryFile")
         .load(list(paths))
         .select(
             F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.try_validate_utf8(text).alias("file_text"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+            F.col("length").alias("n_bytes"),
         )
     )
+    if not (lists := [f"{path}/{_FULL_NAMES}/names" for path in paths if Folder(spark, path).exists(_FULL_NAMES)]):
+        return files
+    names = spark.read.schema("stored_name string, full_name string").json(lists).distinct()
+    named = files.join(names, F.col("file_name") == F.col("stored_name"), "left")
+    return named.withColumn("file_name", F.coalesce("full_name", "file_name")).select(*files.columns)
+
+
+def read_report_folder(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files of `list_report_folder` in the shape of the `report_files` input table."""
+    return list_report_folder(spark, *paths).drop("n_bytes")

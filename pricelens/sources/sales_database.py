@@ -1,5 +1,6 @@
 """The sales tables as their source names them: in a relational database or in its exported files."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelens.settings import SalesSource
 from pricelens.sources.inputs import READ_OPTIONS, Inputs, SalesTables
 from pricelens.sources.schemas import SCHEMAS
 
@@ -56,6 +58,18 @@ class Database:
         )
 
 
+def configured_source(settings: SalesSource, files: ExportedFiles) -> tuple[ExportedFiles | Database, SourceNames]:
+    """The database that the settings name, else `files`, and the names used there."""
+    names, properties = SourceNames(settings.tables, settings.columns), dict(settings.properties)
+    if not settings.url:
+        return files, names
+    if variable := settings.password_variable:
+        if variable not in os.environ:
+            raise ValueError(f"Set the environment variable {variable} to the sales database's password")
+        properties["password"] = os.environ[variable]
+    return Database(settings.url, properties, settings.connections), names
+
+
 def read_source(
     spark: SparkSession, source: ExportedFiles | Database, names: SourceNames = SourceNames()
 ) -> SalesTables:

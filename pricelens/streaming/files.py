@@ -16,16 +16,23 @@ def stream_table(inputs: Inputs, name: str, landing_dir: str, batches: int = 3)
     """An input table as a stream that works off its present rows in about `batches` batches.
 
     A folder of files is streamed where it lies. A single file can only arrive whole, so on the first
-    start it is cut into pieces under `landing_dir`.
+    start it is cut into pieces under `landing_dir`, and a later start refuses it if it has changed.
     """
-    if not Folder(inputs.spark, inputs.path(name)).is_file():
+    source = Folder(inputs.spark, inputs.path(name))
+    if not source.is_file():
         per_batch = math.ceil(file_count(inputs.read(name)) / batches)
         return inputs.read_stream(name, min(max(per_batch, 1), MAX_FILES_PER_BATCH))
     per_batch = math.ceil(inputs.spark.sparkContext.defaultParallelism / 2)
-    landing = Folder(inputs.spark, landing_dir)
+    landing, version = Folder(inputs.spark, landing_dir), f"_source-{source.version()}"
     if not landing.exists(f"{name}.parquet"):
         with landing.replacing(f"{name}.parquet") as path:
             inputs.read(name).repartition(batches * per_batch).write.parquet(path)
+            Folder(inputs.spark, path).mark(version)
+    elif not landing.exists(f"{name}.parquet/{version}"):
+        raise ValueError(
+            f"{source.path} has changed since it was streamed, and its new rows cannot be told from the old. "
+            "Deliver new rows as new files in a folder, or start over with a new output folder."
+        )
     return Inputs(inputs.spark, landing_dir).read_stream(name, per_batch)
 
 

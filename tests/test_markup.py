@@ -62,7 +62,7 @@ def test_a_link_keeps_parameters_that_look_like_entities():
     assert link.text == "©=2"
 
 
-@pytest.mark.parametrize("opening, closing", [("<font>", "x</b>"), ("<span>", "<p><li>"), ("<div>", "<!--"), ("", "<a ")])
+@pytest.mark.parametrize("opening, closing", [("<i>", "x</b>"), ("<span>", "<p><li>"), ("<div>", "<!--"), ("", "<a ")])
 def test_broken_markup_takes_linear_time(opening, closing):
     # Made-up, deliberately broken markup.
     def seconds(count: int) -> float:

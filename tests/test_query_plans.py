@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricelens.partitioning import broadcast_if_small, in_groups, join_lookup, spread_scan
+from pricelens import Settings
+from pricelens.partitioning import broadcast_if_small, in_groups, join_lookup, read_in_shares
 from pricelens.plans.registry import all_jobs
+from pricelens.plans.stored_pages import PageStore
+from pricelens.sources.outputs import Output
+from tests.building import fetch, write_tables
 
 JOBS = all_jobs()
 
@@ -57,9 +62,51 @@ def test_each_page_table_is_parsed_once(job_plan, name, page_tables):
     assert (count("ArrowEvalPython", plan), count("BatchEvalPython", plan)) == (page_tables, 0)
 
 
-def test_a_table_of_many_files_is_not_shuffled_for_parsing(spark, tmp_path, plan_of):
-    spark.range(1000, numPartitions=4 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/pages")
-    assert count("Exchange", plan_of(spread_scan(spark.read.parquet(f"{tmp_path}/pages")))) == 0
+def shuffled_columns(plan: str) -> set[str]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
+@pytest.mark.parametrize("name", ["extract_products", "extract_offers", "extract_own_price", "lookup_sku"])
+def test_pages_are_parsed_where_they_are_read(job_plan, name):
+    shuffled = shuffled_columns(job_plan(name))
+    assert shuffled and "html" not in shuffled
+
+
+def test_a_small_file_is_read_by_several_tasks_without_a_shuffle(spark, tmp_path, plan_of):
+    spark.range(50_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text").write.parquet(f"{tmp_path}/pages")
+    shares = read_in_shares(spark.read.parquet(f"{tmp_path}/pages"), "id")
+    assert count("Exchange", plan_of(shares)) == 0
+    sizes = [row["count"] for row in shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and len(sizes) == min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_the_page_store_is_read_without_moving_pages_and_ignores_a_repeated_load(spark, tmp_path, plan_of):
+    def stored_bytes() -> int:
+        tables = (tmp_path / "store" / name for name in ("page_store", "fetch_ledger"))
+        return sum(path.stat().st_size for table in tables for path in table.rglob("*"))
+
+    settings, sizes = Settings(output_dir=str(tmp_path / "store")), []
+    for pages in ([fetch("a", "old"), fetch("b", "only")], [fetch("a", "new")], []):
+        JOBS["ingest_pages"](spark, write_tables(tmp_path / "in", offer_pages=pages), settings)
+        sizes.append(stored_bytes())
+    assert sizes[0] < sizes[1] == sizes[2]
+    stored = PageStore(Output(spark, settings.output_dir)).page_table("offer")
+    assert sorted(row.html for row in stored.collect()) == ["new", "only"]
+    assert not re.search(r"max_by.*html", plan := plan_of(stored)) and "html" not in shuffled_columns(plan)
+
+
+def test_the_daily_run_sorts_its_report_once(spark, sample_data, monkeypatch):
+    frame_class, sorts = type(spark.range(0)), []
+    for method in ("orderBy", "sort", "repartitionByRange"):
+
+        def counted(table, *order, original=getattr(frame_class, method)):
+            sorts.append(order)
+            return original(table, *order)
+
+        monkeypatch.setattr(frame_class, method, counted)
+    JOBS["full_run"](spark, str(sample_data / "sf0.001"))
+    assert len(sorts) == 1
 
 
 @pytest.fixture
