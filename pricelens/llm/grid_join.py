@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import concatenated, pack_lists, run_numbers, spanning_links, unpack_lists
+from pricelens.llm.sampling import lowest_draws
 from pricelens.llm.staging import Store, scratch_tables, stored
 from pricelens.llm.vectors import as_vectors, is_finite
 from pricelens.operators.components import component_roots
@@ -48,8 +49,7 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _principal_axes(points: DataFrame, count: int, sample_rows: int) -> np.ndarray:
-    sample = points.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").toArrow()["vector"]
-    vectors = sample.combine_chunks()
+    vectors = lowest_draws(points, "point", sample_rows).select("vector").toArrow()["vector"].combine_chunks()
     ((width, _),) = Counter(vectors.value_lengths().to_pylist()).most_common(1)
     units = _unit_rows(vectors, width)
     return np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:count].T

@@ -10,6 +10,7 @@ equations on the executors, and scoring is two matrix products per batch with no
 """
 
 import itertools
+import json
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,10 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.staging import scratch_tables
+from pricelens.llm.sampling import draw_of, generous_share
+from pricelens.llm.staging import Store, scratch_tables
 from pricelens.llm.words import portions, readable
 
 UNDETERMINED = "und"
@@ -83,19 +85,38 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 
 
-def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """A repeatable sample of distinct labelled texts, with each one's `turn` within its language."""
+def _below_own_bound(bounds: dict[str, float]) -> Column:
+    """Whether a row's `draw` is within the bound of its `lang`."""
+    return F.col("draw") <= F.try_element_at(F.from_json(F.lit(json.dumps(bounds)), "map<string, double>"), "lang")
+
+
+def _examples(labelled: DataFrame, max_examples: int, store: Store) -> tuple[DataFrame, dict[str, list[float]]]:
+    """A repeatable sample of distinct labelled texts with their `draw`, and each language's draws in order."""
     counts = labelled.groupBy("lang").count().where("lang IS NOT NULL").limit(max_examples + 1).collect()
     if len(counts) > max_examples:
         raise ValueError(f"There are more languages than the {max_examples} examples allowed")
     quota = max_examples // max(len(counts), 1)
-    # Thinning to a few times the quota at the scan keeps the shuffle of texts small.
-    shares = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, 2 * quota / count)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    drawn = labelled.where(draw < F.try_element_at(shares.cast("map<string, double>"), F.col("lang")))
-    texts = drawn.select("lang", readable().alias("text")).where(F.col("text").rlike(r"\p{L}")).distinct()
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    return texts.withColumn("turn", turn).where(F.col("turn") <= quota)
+    shares = {lang: generous_share(quota, count) for lang, count in counts}
+    drawn = labelled.withColumn("draw", draw_of("text")).where(_below_own_bound(shares))
+    texts = store(drawn.withColumn("text", readable()).where(F.col("text").rlike(r"\p{L}")).distinct())
+
+    by_language = itertools.groupby(sorted(texts.select("lang", "draw").collect()), lambda row: row.lang)
+    draws = {lang: [row.draw for row in rows][:quota] for lang, rows in by_language}
+    return texts.where(_below_own_bound({lang: own[-1] for lang, own in draws.items()})), draws
+
+
+def _landmarks(examples: DataFrame, draws: dict[str, list[float]], count: int, longest_gram: int) -> Landmarks:
+    """The middle passages of `count` examples, which the languages supply in turns."""
+
+    @F.arrow_udf("binary")
+    def presence_bits(texts: pa.Array) -> pa.Array:
+        presence = _presence([passages[len(passages) // 2] for passages in _passages(texts)], longest_gram)
+        return pa.array([np.packbits(row > 0).tobytes() for row in presence], pa.binary())
+
+    in_turns = [draw for turn in itertools.zip_longest(*draws.values()) for draw in turn if draw is not None]
+    chosen = examples.where(F.col("draw").isin(in_turns[:count])).select(presence_bits("text"))
+    bits = np.frombuffer(b"".join(sorted(row[0] for row in chosen.collect())), np.uint8)
+    return Landmarks(np.unpackbits(bits).reshape(-1, 1 << _SLOT_BITS).astype(np.float32), longest_gram)
 
 
 def _normal_equations(examples: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:
@@ -122,27 +143,16 @@ def train_language_model(
     """Learn every `lang` from the `text` of the rows that have one.
 
     At most `max_examples` distinct texts are used, chosen by their hash, with an equal quota for each
-    language. The languages take turns in supplying the landmarks. Texts without a letter are no examples;
-    if there are no examples at all, the model knows no language.
+    language. Texts without a letter are no examples; if there are none at all, the model knows no language.
     """
     with scratch_tables(docs.sparkSession) as store:
-        examples = store(_examples(docs.select(F.col("lang").cast("string"), "text"), max_examples))
-        languages = sorted(row.lang for row in examples.where("turn = 1").select("lang").collect())
-        chosen = examples.orderBy("turn", "lang").limit(n_landmarks)
-
-        @F.arrow_udf("binary")
-        def presence_bits(texts: pa.Array) -> pa.Array:
-            presence = _presence([passages[len(passages) // 2] for passages in _passages(texts)], longest_gram)
-            return pa.array([np.packbits(row > 0).tobytes() for row in presence], pa.binary())
-
-        bits = b"".join(sorted(row[0] for row in chosen.select(presence_bits("text")).collect()))
-        presence = np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, 1 << _SLOT_BITS).astype(np.float32)
-        landmarks = Landmarks(presence, longest_gram)
+        examples, draws = _examples(docs.select(F.col("lang").cast("string"), "text"), max_examples, store)
+        languages, landmarks = list(draws), _landmarks(examples, draws, n_landmarks, longest_gram)
         if not languages:
             return LanguageModel([], np.zeros((0, 0)), landmarks)
-        gram, moments = np.hsplit(_normal_equations(examples, landmarks, languages), [len(presence)])
+        gram, moments = np.hsplit(_normal_equations(examples, landmarks, languages), [len(landmarks.presence)])
 
-    shared = (presence @ presence.T).astype(np.float64)
+    shared = (landmarks.presence @ landmarks.presence.T).astype(np.float64)
     among_landmarks = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
     weights, *_ = np.linalg.lstsq(gram + ridge * among_landmarks, moments, rcond=1e-12)
     return LanguageModel(languages, weights, landmarks)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import run_numbers
+from pricelens.llm.sampling import lowest_draws
 from pricelens.llm.shingles import distinct_shingles
 from pricelens.llm.words import hashed, portions, readable, split_words
 
@@ -74,7 +75,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
     marked = labels.select("doc_id", F.col("quality").cast("double").alias("label")).where("label BETWEEN 0 AND 1")
     by_id = marked.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = lowest_draws(present, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     by_terms = texts.select(term_bytes(readable()).alias("terms"), "label").groupBy("terms").agg(F.avg("label"))
     sample = by_terms.orderBy(F.xxhash64("terms")).limit(max_examples).collect()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.boosting import BoostedTrees, fit_boosted_trees
+from pricelens.llm.sampling import draw_of, thinned
 from pricelens.llm.staging import scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -121,9 +122,9 @@ def train_url_model(
     is treated as unknown, since its statistics would only repeat their labels.
     """
     marked = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-    distinct = marked.groupBy("url").agg(F.avg("label").alias("label"))
+    distinct = thinned(marked, "url", max_examples).groupBy("url").agg(F.avg("label").alias("label"))
     with scratch_tables(labelled.sparkSession) as store:
-        sample = store(_taken_apart(distinct.orderBy(F.xxhash64("url"), "url").limit(max_examples), "label"))
+        sample = store(_taken_apart(distinct.orderBy(draw_of("url"), "url").limit(max_examples), "label"))
         blocked_share = sample.agg(F.avg("label")).first()[0] or 0.0
         suffixes = _suffix_statistics(sample, blocked_share, min_suffix_count)
         features = _features(suffixes, blocked_share)

@@ -61,7 +61,7 @@ def test_ranks_in_no_order_of_training_equal_the_library(spark, tmp_path):
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, ranks):
     half = ranks.value["vocabulary"][0][b"\xc3"]
-    lists = documents(spark, [([half],), ([],), (None,), ([half, None],), ([half, 99_999],), ([-1],)], "ids array<long>")
+    lists = documents(spark, [([half],), ([],), (None,), ([half, None],), ([half, 10**6],), ([-1],)], "ids array<long>")
     assert [row.decoded for row in byte_bpe.decode_ids(lists, ranks).collect()] == [b"\xc3", b"", *[None] * 4]
 
 

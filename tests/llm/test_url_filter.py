@@ -2,7 +2,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricelens.llm import url_filter
 from pricelens.llm.boosting import fit_boosted_trees
@@ -87,7 +86,7 @@ def test_features_of_a_url(spark):
 
 
 def test_a_stump_takes_the_newton_step(spark):
-    examples = spark.range(8).select(F.col("id").cast("double").alias("x"), (F.col("id") > 3).cast("int").alias("label"))
+    examples = spark.range(8).selectExpr("double(id) AS x", "int(id > 3) AS label")
     (tree,) = fit_boosted_trees(examples, ["x"], n_trees=1, depth=1, learning_rate=1.0).trees
     assert 3 <= tree.splits[1][1] < 4 and (tree.values[2], tree.values[3]) == (-1.0, 1.0)
 
