@@ -14,6 +14,7 @@ from pricelens.llm.jaccard_join import near_duplicate_groups
 from pricelens.llm.staging import stored
 from pricelens.llm.tokenizing import DocumentTokenizer, load_tokenizer, vocabulary_file
 from pricelens.llm.top_k import top_k_search
+from pricelens.partitioning import read_in_shares
 from pricelens.workspace import new_folder
 
 MIN_QUALITY = 0.3
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, read by several tasks even if it is one small file."""
+    return read_in_shares(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def word_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> DocumentTokenizer:
     """The tokenizer of the training data, which ends each document with id 1."""
     return load_tokenizer(spark, vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=1, by_word=True)
@@ -56,7 +62,7 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Show each document's shard, its slot there, and where it would go if there were one more shard."""
-    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.even_layout(shards))
+    sharded = sharding.assign_shards(read_documents(spark, data_dir), sharding.even_layout(shards))
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     described = sharded.select(
         "doc_id",
@@ -71,7 +77,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels the classifier never saw."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = quality.score_quality(docs, quality_model(docs, data_dir))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out_for_quality().alias("held_out"), "score", predicted)
@@ -85,7 +91,7 @@ def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each document's group of near duplicates."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +104,14 @@ def export_token_files(
 ) -> DataFrame:
     """Write the corpus as token files, by default to a new folder in the shared one, and show what they hold."""
     path = output_dir or new_folder(spark, "tokens")
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), word_tokenizer(spark, tokenizer_dir), path)
+    token_files.write_token_files(read_documents(spark, data_dir), word_tokenizer(spark, tokenizer_dir), path)
     written = token_files.read_token_files(spark, path)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, and mark those that the model never saw."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     identified = language.identify_language(docs, language_model(docs))
     return identified.select("doc_id", _held_out_for_language().alias("held_out"), "lang_pred", "score")
 
@@ -114,7 +120,7 @@ def pack_documents(
     spark: SparkSession, data_dir: str, capacity: int = SEQUENCE_TOKENS, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Show the training sequence, and the place in it, of every piece of every document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     pieces = packing.cut_pieces(docs, word_tokenizer(spark, tokenizer_dir), capacity)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
@@ -122,7 +128,7 @@ def pack_documents(
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
     ranks = byte_bpe.load_ranks(spark, vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    encoded = byte_bpe.encode_texts(read_documents(spark, data_dir), ranks)
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
