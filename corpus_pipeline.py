@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written to the shared folder and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with scratch_tables(spark) as store:
         for _, stage in filters:
