@@ -36,10 +36,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the corpus's languages, null texts and those without a letter among them.
 
-    The languages are learned from the documents that have a `lang`; if none has, no document stays.
+    The languages are learned from the documents that have a `lang`; if none has, all texts with a letter stay.
     Repeated rows share their fate, and a document's own `lang` may be null.
     """
-    identified = identify_language(_set_aside(docs), jobs.language_model(docs))
+    model = jobs.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(_set_aside(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.where(known).select("doc.*")
 
