@@ -47,3 +47,9 @@ def test_a_stage_on_no_rows_and_on_nulls(spark, folder, name, kept):
     rows = [(None,) * 5, (1, prose(random.Random(1), 50), "en", None, None), (2, "", None, None, None)]
     assert stage(spark, documents(spark, [], SCHEMA), folder).collect() == []
     assert stage(spark, documents(spark, rows, SCHEMA), folder).count() == kept
+
+
+def test_without_any_labels_only_texts_without_words_or_letters_go(spark, folder):
+    docs = documents(spark, [(900 + n, text, None, None, None) for n, text in enumerate(["word", "12", " "])], SCHEMA)
+    assert [row.text for row in corpus_pipeline.keep_good_quality(spark, docs, folder).collect()] == ["word", "12"]
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == ["word"]
