@@ -2,7 +2,8 @@
 
 A row per signature would make the shuffle several times larger than the corpus. Instead a task packs its
 entries into one row of arrays per bucket, and a signature is cut to its bucket's number and 32 more bits.
-A chance collision only adds a candidate.
+A chance collision only adds a candidate. With very many buckets such a row would hold next to nothing, so
+the entries then travel in hops, each of which narrows the range of buckets that a task serves.
 
 A signature that is frequent within one task is kept without asking the others: its entries take a side
 route that doesn't depend on the signature, and its bucket gets a single stand-in. Hence no bucket grows
@@ -11,6 +12,7 @@ with a passage that a large part of the corpus shares.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ _ENTRIES_PER_BUCKET = 1_500_000
 _ENTRIES_PER_FLUSH = 1_000_000
 _MAX_LOCAL_REPEATS = 8
 _STAND_IN = np.iinfo(np.int64).min
+_PACKED = "route long, owners binary, signatures binary, tags binary"
 
 
 def _in_large_parts(parts: Iterator[Entries]) -> Iterator[Entries]:
@@ -48,37 +51,46 @@ def _runs(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, starts, np.diff(starts, append=len(order))
 
 
-def _packed(owners: np.ndarray, signatures: np.ndarray, tags: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    signatures = (signatures % np.uint64(n_buckets << 32)).view(np.int64)
+def _packed(owners: np.ndarray, signatures: np.ndarray, tags: np.ndarray, span: int) -> pa.Table:
+    """A row for each range of `span` buckets, on its way to one of the `span` routes that serve that range."""
     order, starts, lengths = _runs(signatures)
-    hot = lengths > _MAX_LOCAL_REPEATS
+    hot, lane = lengths > _MAX_LOCAL_REPEATS, int(signatures.view(np.uint64).sum() >> np.uint64(2))
     aside, rows = order[np.repeat(hot, lengths)], []
     if len(aside):
-        route = -1 - int(owners.view(np.uint64).sum() % np.uint64((1 << 31) - 1))
-        rows.append((route, owners[aside].tobytes(), signatures[aside].tobytes(), tags[aside].tobytes()))
+        real = aside[owners[aside] != _STAND_IN]
+        rows.append((-1 - lane, owners[real].tobytes(), signatures[real].tobytes(), tags[real].tobytes()))
         common_bits = np.bitwise_and.reduceat(tags[order], starts)[hot]
         stand_ins = (np.full(len(common_bits), _STAND_IN), signatures[order[starts[hot]]], common_bits)
         rest = tuple(np.delete(column, aside) for column in (owners, signatures, tags))
         owners, signatures, tags = concatenated([rest, stand_ins])
 
     # An owner's entries stay side by side, which compresses well.
-    buckets = (signatures >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    for held in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
-        low_bits = signatures[held].astype(np.uint32)
-        rows.append((int(buckets[held[0]]), owners[held].tobytes(), low_bits.tobytes(), tags[held].tobytes()))
-    return pa.record_batch(list(map(list, zip(*rows))), ["route", "owners", "signatures", "tags"])
+    ranges = (signatures >> 32) // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
+    sent = signatures if span > 1 else signatures.astype(np.uint32)
+    for held in np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1):
+        route = int(ranges[held[0]]) * span + lane % span
+        rows.append((route, owners[held].tobytes(), sent[held].tobytes(), tags[held].tobytes()))
+    return pa.table(list(map(list, zip(*rows))), ["route", "owners", "signatures", "tags"])
 
 
-def _matched(packed: pa.Table) -> pa.Table:
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packed[name].to_pylist()), kind)
+def _unpacked(packed: pa.Table, signature_type: type) -> Entries:
+    types = {"owners": np.int64, "signatures": signature_type, "tags": np.int32}
+    return tuple(np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in types.items())
+
+
+def _relayed(packed: DataFrame, span: int) -> DataFrame:
+    def relay(arrived: pa.Table) -> pa.Table:
+        return arrived if arrived["route"][0].as_py() < 0 else _packed(*_unpacked(arrived, np.int64), span)
 
-    route, owners, tags = packed["route"][0].as_py(), unpacked("owners", np.int64), unpacked("tags", np.int32)
-    if route < 0:
-        return pa.table({"owner": owners, "signature": unpacked("signatures", np.int64), "tag": tags})
+    return packed.groupBy("route").applyInArrow(relay, _PACKED)
+
+
+def _matched(packed: pa.Table) -> pa.Table:
+    if (route := packed["route"][0].as_py()) < 0:
+        return pa.table(list(_unpacked(packed, np.int64)), ["owner", "signature", "tag"])
 
-    low_bits = unpacked("signatures", np.uint32)
+    owners, low_bits, tags = _unpacked(packed, np.uint32)
     order, starts, lengths = _runs(low_bits)
     ordered = owners[order]
     several_owners = np.minimum.reduceat(ordered, starts) != np.maximum.reduceat(ordered, starts)
@@ -88,19 +100,25 @@ def _matched(packed: pa.Table) -> pa.Table:
 
 
 def matching_entries(
-    rows: DataFrame, make_entries: Callable[[pa.RecordBatch], Iterator[Entries]], expected_entries: int
+    rows: DataFrame,
+    make_entries: Callable[[pa.RecordBatch], Iterator[Entries]],
+    expected_entries: int,
+    max_fan_out: int = 8192,
 ) -> DataFrame:
     """The `owner`, `signature` and `tag` of every entry that can match another owner's, and of few others.
 
     Entries can match if their signatures are equal, one of them is a whole segment and one is indexed.
-    `expected_entries` sets the number of buckets, so that each fits into a task's memory.
+    `expected_entries` sets the number of buckets, so that each fits into a task's memory. A hop cuts a task's
+    entries into at most `max_fan_out` rows.
     """
-    tasks = task_count(rows.sparkSession)
-    n_buckets = max(tasks, math.ceil(expected_entries / _ENTRIES_PER_BUCKET))
+    n_buckets, spans = max(task_count(rows.sparkSession), math.ceil(expected_entries / _ENTRIES_PER_BUCKET)), [1]
+    while spans[0] * max_fan_out < n_buckets:
+        spans.insert(0, spans[0] * max_fan_out)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _in_large_parts(part for batch in batches for part in make_entries(batch)):
-            yield _packed(*part, n_buckets)
+        for owners, signatures, tags in _in_large_parts(part for batch in batches for part in make_entries(batch)):
+            shortened = (signatures % np.uint64(n_buckets << 32)).view(np.int64)
+            yield from _packed(owners, shortened, tags, spans[0]).to_batches()
 
-    packed = rows.mapInArrow(pack, "route long, owners binary, signatures binary, tags binary")
+    packed = reduce(_relayed, spans[1:], rows.mapInArrow(pack, _PACKED))
     return packed.groupBy("route").applyInArrow(_matched, "owner long, signature long, tag int")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelens.llm import jaccard_join, segments
-from pricelens.llm.arrays import bounds_of, concatenated, spanning_links
+from pricelens.llm.arrays import bounds_of, concatenated, scrambled, spanning_links
 from pricelens.llm.signature_exchange import matching_entries
 from pricelens.llm.staging import stored
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, smallest_reachable, with_clashing_columns
@@ -70,7 +70,7 @@ def test_a_chain_is_one_group_and_three_quarters_is_enough(spark):
 def test_odd_rows(spark):
     rng = random.Random(6)
     long = words(rng, 60_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One TWO", "one\n two ", "two one", "É", "é", "x " * 50_000, "x x x x x", "x x x x"]
+    texts = [*ODD_TEXTS * 2, "One TWO", "one\n two ", "two one", "É", "é", "x " * 50_000, "x x x x x", "x x x x"]
     rows = list(enumerate([*texts, " ".join(long), " ".join(long[:30_000]), " ".join(edited(rng, long, 900))]))
     assert_exact(spark, rows + [(None, "one two"), (50, "b"), (50, "b"), (60, "c"), (60, "one two"), (61, "c")])
 
@@ -95,14 +95,16 @@ def test_close_copies_of_one_text_are_not_compared_with_each_other(spark):
     assert jaccard_join._visits(allocated).join(allocated.select("group"), "group").count() < 10 * 1500
 
 
-def test_a_frequent_signature_still_meets_a_lone_holder_in_another_task(spark):
+@pytest.mark.parametrize("max_fan_out", [2, 8192])
+def test_matches_meet_across_tasks_and_hops_whether_they_are_frequent_or_rare(spark, max_fan_out):
     def entries(batch):
         owners = np.asarray(batch["id"])
-        signatures = np.where((owners < 50) | (owners == 150), 7, owners + 1000)
-        yield owners, signatures.astype(np.uint64), np.zeros(len(owners), np.uint32)
+        signatures = scrambled(np.select([(owners < 50) | (owners == 150), owners % 100 == 99], [-1, -2], owners))
+        yield owners, signatures, np.zeros(len(owners), np.uint32)
 
-    found = matching_entries(spark.range(0, 200, 1, 2), entries, 200).collect()
-    assert sorted(row.owner for row in found) == [*range(50), 150] and len({row.signature for row in found}) == 1
+    found = matching_entries(spark.range(0, 200, 1, 2), entries, 200, max_fan_out).collect()
+    assert sorted(row.owner for row in found) == [*range(50), 99, 150, 199]
+    assert len({row.signature for row in found}) == 2
 
 
 @settings(max_examples=400, deadline=None)
@@ -128,7 +130,7 @@ def test_any_allocation_finds_a_partner_at_the_threshold(shared, split, threshol
         counts.append(own + strangers + [index[key] for key in segments.list_key(signatures, deleted).tolist()])
     spare = [segments.spare_units(side, np.array([len(larger)]), bands, n)[0] for n, side in enumerate(parts(larger))]
     own = {"set": 0, "spare": spare[0], "spare_below": spare[1]}
-    _, probes, _ = jaccard_join._plan_probes(own, bands.home(len(larger)), [signatures, tags, *counts, signatures])
+    _, probes, *_ = jaccard_join._plan_probes(own, bands.home(len(larger)), [signatures, tags, *counts, signatures])
     assert any(index[key] for key in probes.tolist())
 
 
