@@ -105,10 +105,13 @@ def _closest_pairs(ranked: DataFrame) -> DataFrame:
     """Each title's words with the names that have all the same words or, failing that, with all similar names.
 
     Words that occur on one side only are left out of the first comparison, as no other name could match them.
-    A large family of look-alikes thus pairs one to one, however its names are abbreviated or padded.
+    A large family of look-alikes thus pairs one to one, however its names are abbreviated or padded. Of names
+    that differ only in such words, and not in their number and length, the smallest SKU stands for all.
     """
+    alike = ["shared", "size", F.array_intersect("words", "shared"), F.length(F.array_join("words", " "))]
+    names = ranked.where("in_catalog").groupBy(*alike).agg(F.min(F.struct("sku", "words")).alias("first"))
     sought = ranked.where("in_titles").select("shared", F.struct("words", "shared", "size").alias("left"))
-    offered = ranked.where("in_catalog").select("shared", F.struct("words", "sku", "shared", "size").alias("right"))
+    offered = names.select("shared", F.struct("first.words", "first.sku", "shared", "size").alias("right"))
     score = F.size("shared") / (F.col("left.size") + F.col("right.size") - F.size("shared"))
     same = sought.join(offered, "shared").select("left", "right", score.alias("score"))
     others = sought.join(offered, "shared", "left_anti").select("left.*")
