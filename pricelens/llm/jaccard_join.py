@@ -33,6 +33,9 @@ from pricelens.partitioning import join_lookup
 
 _FINGERPRINT = ["digest", "second_digest"]
 _TOKENS_PER_PORTION = 300_000
+# A long index list is cut into lanes, so that no row or task holds it whole.
+_SETS_PER_LANE = 100_000
+_BAND_LANES = 100_000
 
 
 def _shingled(batch: pa.RecordBatch, width: int) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -103,34 +106,35 @@ def _priced_entries(sets: DataFrame, bands: Bands, store: Store) -> DataFrame:
 
     matches = store(matching_entries(sets.select("set", "size", "tokens"), with_deletions, 2 * _total_size(sets)))
     deleted = F.col("tag").bitwiseAND(DELETION) > 0
-    lists = (
-        matches.where(F.col("tag").bitwiseAND(BELOW) == 0)
-        .groupBy("signature")
-        .agg(F.count_if(~deleted).alias("n_whole"), F.count_if(deleted).alias("n_deleted"), F.min("owner").alias("head"))
+    indexed = matches.where(F.col("tag").bitwiseAND(BELOW) == 0)
+    lists = indexed.groupBy("signature").agg(
+        F.count_if(~deleted).alias("n_whole"), F.count_if(deleted).alias("n_deleted"), F.min("owner").alias("head")
     )
     entry = F.struct("signature", "tag", "n_whole", "n_deleted", "head")
     by_set = join_lookup(matches, lists, "signature", "inner").groupBy(F.col("owner").alias("set"))
     return by_set.agg(F.collect_list(entry).alias("entries"))
 
 
-def _plan_probes(own: dict, band: int, entries: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
-    """One set's head, the lists that it probes, and the lists that hold it. List `-b` holds all of band `b`."""
+def _plan_probes(own: dict, band: int, entries: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """One set's head, the lists that it probes, the lists that hold it, and into how many lanes those are cut.
+
+    List `-b` holds all of band `b`.
+    """
     signatures, tags, n_whole, n_deleted, heads = entries
     indexed, deleted = tags & BELOW == 0, tags & DELETION > 0
+    postings = np.append(segments.list_key(signatures[indexed], deleted[indexed]), -band)
+    lanes = np.append(np.where(deleted, n_deleted, n_whole)[indexed] // _SETS_PER_LANE + 1, _BAND_LANES)
+    names, votes = np.unique(np.append(heads[~deleted], own["set"]), return_counts=True)
+
     n_whole, n_deleted = n_whole - (indexed & ~deleted), n_deleted - (indexed & deleted)
-    probes, leaders = [signatures[:0]], [heads[:0]]
+    probes = [signatures[:0]]
     for probed_band, side, spare in ((band, indexed, own["spare"]), (band - 1, ~indexed, own["spare_below"])):
         if spare < 0:
             # Once in many millions, a small set's tokens fall into too few segments to carry its units.
             probes.append([-probed_band])
         elif side.any():
-            keys, used = segments.cheapest_probes(signatures[side], tags[side], n_whole[side], n_deleted[side], spare)
-            probes.append(keys)
-            leaders.append(heads[side][used])
-    leaders = np.concatenate(leaders)
-    names, votes = np.unique(leaders if len(leaders) else np.append(heads, own["set"]), return_counts=True)
-    postings = np.append(segments.list_key(signatures[indexed], deleted[indexed]), -band)
-    return names[votes.argmax()], np.concatenate(probes), postings
+            probes.append(segments.cheapest_probes(signatures[side], tags[side], n_whole[side], n_deleted[side], spare))
+    return names[votes.argmax()], np.concatenate(probes), postings, lanes
 
 
 def _allocated(sets: DataFrame, priced: DataFrame, bands: Bands) -> DataFrame:
@@ -151,24 +155,29 @@ def _allocated(sets: DataFrame, priced: DataFrame, bands: Bands) -> DataFrame:
                 for (own, band), start, stop in zip(owners, bounds, bounds[1:])
             )
             columns = [*batch.select(kept).columns, *map(pa.array, zip(*plans))]
-            yield pa.record_batch(columns, [*kept, "head", "probes", "postings"])
+            yield pa.record_batch(columns, [*kept, "head", "probes", "postings", "lanes"])
 
-    schema = "set long, doc_id long, size long, tokens array<long>, head long, probes array<long>, postings array<long>"
+    lists = "probes array<long>, postings array<long>, lanes array<long>"
+    schema = f"set long, doc_id long, size long, tokens array<long>, head long, {lists}"
     planned = sets.join(priced, "set", "left").mapInArrow(allocate, schema)
     heads = sets.select(*kept).toDF("head", "head_id", "head_size", "head_tokens")
     compared = planned.join(heads, "head").withColumn("overlap", F.size(F.array_intersect("tokens", "head_tokens")))
     similar = bands.are_similar(F.col("overlap").cast("long"), F.col("size"), F.col("head_size"))
     group = F.when(similar, F.col("head")).otherwise(-1 - F.col("head")).alias("group")
-    return compared.select(*kept, "probes", "postings", group, F.when(similar, F.col("head_id")).alias("linked_id"))
+    linked_id = F.when(similar, F.col("head_id")).alias("linked_id")
+    return compared.select(*kept, "probes", "postings", "lanes", group, linked_id)
 
 
 def _visits(sets: DataFrame) -> DataFrame:
     """Each `set` with every `group` in which it has a candidate that its head doesn't already connect it with."""
-    postings = sets.select("set", "group", "size", F.explode("postings").alias("list")).groupBy("list", "group")
-    index = postings.agg(F.min("size").alias("smallest"), F.min("set").alias("first"), F.max("set").alias("last"))
+    postings = sets.select("group", F.inline(F.arrays_zip("postings", "lanes")).alias("list", "n_lanes"))
+    index = postings.groupBy("list", F.pmod(F.xxhash64("group"), "n_lanes")).agg(F.collect_set("group").alias("groups"))
     probes = sets.select("set", "size", F.col("group").alias("own_group"), F.explode("probes").alias("list"))
-    is_open = "smallest <= size AND (group < 0 OR group != own_group) AND (first != set OR last != set)"
-    return join_lookup(probes, index, "list", "inner").where(is_open).select("set", "group", "size").distinct()
+    met = join_lookup(probes, index.select("list", "groups"), "list", "inner")
+    by_set = met.where("own_group < 0 OR groups != array(own_group)").groupBy("set", "size", "own_group")
+    visits = by_set.agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+    visits = visits.withColumn("group", F.explode("groups"))
+    return visits.where("group < 0 OR group != own_group").select("set", "group", "size")
 
 
 def _total_size(sets: DataFrame) -> int:
@@ -186,7 +195,8 @@ def near_duplicate_groups(
 
     Rows that share an id are one document, which has the links of all its texts. A row without an id links
     with nothing and has no component. An empty table gives no rows. `block_tokens` bounds the memory of a
-    verifying task and doesn't change the result.
+    verifying task and doesn't change the result. `docs` is read three times, and again where a task is lost, so
+    it must give the same rows in the same order each time, as a stored table does.
     """
     if width < 1:
         raise ValueError("A shingle needs at least one word")

@@ -57,9 +57,11 @@ def verified_links(sets: DataFrame, visits: DataFrame, bands: Bands, block_token
         return F.ceil(F.sum(F.when(side, F.least(F.col("size") + _SET_WEIGHT, F.lit(block_tokens)))) / block_tokens)
 
     by_group = visits.unionByName(residents.select(*visits.columns)).groupBy("group")
-    grids = by_group.agg(blocks(visiting).alias("n_rows"), blocks(~visiting).alias("n_columns")).dropna()
+    # Of two similar sets, it is the larger that is sure to visit the other.
+    is_useful = F.expr("min(set) != max(set) AND max(if(visiting, size, 0)) >= min(if(visiting, null, size))")
+    grids = by_group.agg(blocks(visiting).alias("n_rows"), F.when(is_useful, blocks(~visiting)).alias("n_columns"))
     visitors = visits.join(sets.select("set", "doc_id", "tokens"), "set")
-    sides = join_lookup(visitors.unionByName(residents), grids, "group", "inner")
+    sides = join_lookup(visitors.unionByName(residents), grids.dropna(), "group", "inner")
 
     def lines(own: Column, count: Column) -> Column:
         one, every = F.array(F.pmod(F.xxhash64("set"), count)), F.sequence(F.lit(0), count - 1)

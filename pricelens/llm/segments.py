@@ -125,11 +125,11 @@ def list_key(signatures: np.ndarray, of_deletions: np.ndarray | bool) -> np.ndar
 
 def cheapest_probes(
     signatures: np.ndarray, tags: np.ndarray, n_whole: np.ndarray, n_deleted: np.ndarray, spare: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """Allocate a set's units in one band by giving up the `spare` dearest ones.
 
     The arguments describe the set's entries that have any match: how many other sets are indexed under each
-    signature, whole and with a deletion. Returns the lists to probe and the entries that they come from.
+    signature, whole and with a deletion. Returns the keys of the lists to probe.
     """
     _, segments = np.unique(tags >> SEGMENT_SHIFT, return_inverse=True)
     is_whole, several = tags & DELETION == 0, tags & SEVERAL > 0
@@ -146,10 +146,9 @@ def cheapest_probes(
     kept.ravel()[np.argsort(-prices.ravel(), kind="stable")[:spare]] = False
 
     keeps_second, keeps_first = kept[segments].T
-    whole_lists = np.flatnonzero(np.where(is_whole, keeps_first, keeps_second) & (n_whole > 0))
-    deletion_lists = np.flatnonzero(is_whole & keeps_second & (n_deleted > 0))
-    keys = (list_key(signatures[whole_lists], False), list_key(signatures[deletion_lists], True))
-    return np.concatenate(keys), np.concatenate((whole_lists, deletion_lists))
+    whole_lists = np.where(is_whole, keeps_first, keeps_second) & (n_whole > 0)
+    deletion_lists = is_whole & keeps_second & (n_deleted > 0)
+    return np.concatenate((list_key(signatures[whole_lists], False), list_key(signatures[deletion_lists], True)))
 
 
 def fingerprints(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
