@@ -59,7 +59,7 @@ def _entropy(text: Column) -> Column:
     return F.when(text == "", 0.0).otherwise(F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add))
 
 
-def _taken_apart(urls: DataFrame, *kept: Column | str) -> DataFrame:
+def _taken_apart(urls: DataFrame, *kept: str) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = urls.select(*kept, url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     return parts.withColumns(
@@ -156,7 +156,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     one and in full, so repeated rows stay and an empty table stays empty.
     """
     features = _features(model.suffixes, model.blocked_share)
-    described = _taken_apart(pages, F.struct("*").alias("page")).withColumns({**features, "fit": _fitting_rule(rules)})
+    # Under numbered names the table's own columns can clash with no feature, and unused ones are still never read.
+    own = {f"own{number}": name for number, name in enumerate(pages.columns)}
+    parts = _taken_apart(pages.select("*", "url").toDF(*own, "url"), *own)
+    described = parts.withColumns({**features, "fit": _fitting_rule(rules)})
     scored = described.withColumn("block_score", model.trees.probability(list(features)))
     added = {
         "host": F.col("host"),
@@ -165,7 +168,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
         "verdict": F.coalesce("fit.verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)),
         "block_score": F.col("block_score"),
     }
-    page = F.col("page")
-    for name, value in added.items():
-        page = page.withField(name, value)
-    return scored.select(page.alias("page")).select("page.*")
+    kept = (F.col(numbered).alias(name) for numbered, name in own.items() if name.lower() not in added)
+    return scored.select(*kept, *(value.alias(name) for name, value in added.items()))

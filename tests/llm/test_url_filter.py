@@ -50,6 +50,12 @@ def test_unseen_urls_are_judged_by_their_spelling_without_python_or_a_shuffle(sp
     assert sum(known["count"] for suffix, known in model.suffixes.items() if suffix.startswith("host")) == 500
 
 
+def test_page_bodies_are_not_read_for_a_verdict(spark, model, tmp_path):
+    documents(spark, [("http://a.test/", "<p>")], "url string, html string").write.parquet(f"{tmp_path}/pages")
+    verdicts = judge_urls(spark.read.parquet(f"{tmp_path}/pages"), RULES, model).select("url", "verdict")
+    assert "ReadSchema: struct<url:string>" in physical_plan(verdicts)
+
+
 def test_rules_on_odd_urls(spark, model):
     long_path = "/es/" + "é/" * 100_000
     expected = {
