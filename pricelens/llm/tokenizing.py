@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from pricelens.llm.arrays import bounds_of, concatenated, pack_lists, unpack_lists
 from pricelens.llm.words import WordEncoder, split_words
 
-_SPACING_PROBE = " It's  12 \t3,\n\n(a) \x0b\x0c\ŕb. "
+_SPACING_PROBE = " It's  12 \t3,\n\n(a) \x0b\x0c\r\N{COMBINING ACUTE ACCENT}b. "
 _SEPARATOR = "`"
 _WORDS_PER_CALL = 256
 
