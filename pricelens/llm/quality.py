@@ -6,6 +6,7 @@ matrix gives the space (Deerwester et al., 1990). The labelled vectors are broad
 is compared with all of them, block by block. Scoring needs no shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -57,7 +58,11 @@ def _term_matrix(texts: pa.Array) -> np.ndarray:
     n_words = np.diff(words.bounds)
     _, phrase_bounds = distinct_shingles(word_hashes, words.bounds, _PHRASE_WORDS)
     counts[:, -1] = np.maximum(n_words - (_PHRASE_WORDS - 1) - np.diff(phrase_bounds), 0)
-    return np.sqrt(counts / np.maximum(n_words, 1)[:, None]).astype(np.float32)
+    return np.sqrt(counts / np.maximum(n_words, 1)[:, None]).astype(np.float16)
+
+
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_BLOCK_ROWS, len(rows), _BLOCK_ROWS))
 
 
 def _latent_vectors(terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -70,7 +75,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
 
     @F.arrow_udf("binary")
     def term_bytes(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for span in portions(texts) for row in _term_matrix(texts[span])], pa.binary())
+        rows = (row for span in portions(texts) for row in _term_matrix(texts[span]))
+        return pa.array([zlib.compress(row.tobytes(), level=1) for row in rows], pa.binary())
 
     marked = labels.select("doc_id", F.col("quality").cast("double").alias("label")).where("label BETWEEN 0 AND 1")
     by_id = marked.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -80,7 +86,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
     by_terms = texts.select(term_bytes(readable()).alias("terms"), "label").groupBy("terms").agg(F.avg("label"))
     sample = by_terms.orderBy(F.xxhash64("terms")).limit(max_examples).collect()
 
-    terms = np.frombuffer(b"".join(terms for terms, _ in sample), np.float32).reshape(-1, _SLOTS)
+    terms = np.frombuffer(b"".join(zlib.decompress(terms) for terms, _ in sample), np.float16).reshape(-1, _SLOTS)
     has_words = terms.any(axis=1)
     return terms[has_words], np.array([label for _, label in sample])[has_words]
 
@@ -95,10 +101,10 @@ def train_quality_model(
     their mean label.
     """
     terms, marks = _examples(docs, labels, max_examples)
-    gram = terms.T.astype(np.float64) @ terms
+    gram = sum(block.T @ block for block in map(_on_grid, _blocks(terms)))
     _, directions = np.linalg.eigh(gram)
     basis = _on_grid(directions[:, ::-1][:, : min(dimensions, len(terms))])
-    return QualityModel(basis, _latent_vectors(terms, basis), marks)
+    return QualityModel(basis, np.vstack([_latent_vectors(block, basis) for block in _blocks(terms)]), marks)
 
 
 def _vote(vectors: np.ndarray, model: QualityModel, neighbours: int, sharpness: float) -> np.ndarray:
@@ -113,7 +119,7 @@ def _scores(texts: pa.Array, model: QualityModel, neighbours: int, sharpness: fl
     terms = _term_matrix(texts)
     if not len(model.labels):
         return np.where(terms.any(axis=1), 0.5, 0.0)
-    blocks = np.split(_latent_vectors(terms, model.basis), range(_BLOCK_ROWS, len(terms), _BLOCK_ROWS))
+    blocks = _blocks(_latent_vectors(terms, model.basis))
     votes = np.concatenate([_vote(block, model, neighbours, sharpness) for block in blocks])
     return np.where(terms.any(axis=1), votes, 0.0)
 

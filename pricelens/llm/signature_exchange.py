@@ -25,8 +25,7 @@ from pricelens.partitioning import task_count
 # Parallel arrays of owners (int64), signatures (uint64) and tags (uint32).
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_ENTRIES_PER_BUCKET = 1_500_000
-_ENTRIES_PER_FLUSH = 1_000_000
+_ENTRIES_AT_ONCE = 750_000
 _MAX_LOCAL_REPEATS = 8
 _STAND_IN = np.iinfo(np.int64).min
 _PACKED = "route long, owners binary, signatures binary, tags binary"
@@ -36,7 +35,7 @@ def _in_large_parts(parts: Iterator[Entries]) -> Iterator[Entries]:
     waiting, count = [], 0
     for part in parts:
         waiting.append(part)
-        if (count := count + len(part[0])) >= _ENTRIES_PER_FLUSH:
+        if (count := count + len(part[0])) >= _ENTRIES_AT_ONCE:
             yield concatenated(waiting)
             waiting, count = [], 0
     if count:
@@ -111,7 +110,7 @@ def matching_entries(
     `expected_entries` sets the number of buckets, so that each fits into a task's memory. A hop cuts a task's
     entries into at most `max_fan_out` rows.
     """
-    n_buckets, spans = max(task_count(rows.sparkSession), math.ceil(expected_entries / _ENTRIES_PER_BUCKET)), [1]
+    n_buckets, spans = max(task_count(rows.sparkSession), math.ceil(expected_entries / _ENTRIES_AT_ONCE)), [1]
     while spans[0] * max_fan_out < n_buckets:
         spans.insert(0, spans[0] * max_fan_out)
 

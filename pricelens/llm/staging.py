@@ -18,8 +18,12 @@ Store = Callable[[DataFrame], DataFrame]
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    # Nothing reads the shuffle files once the table is there, so they need not wait for a garbage collection.
-    with session_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        # Nothing reads the shuffle files once the table is there, so they need not wait for a garbage collection.
+        session_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        # Tasks work in small portions anyway, and a batch is held several times over on its way to Python.
+        session_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20),
+    ):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
