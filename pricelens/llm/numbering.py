@@ -5,19 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.workspace import materialize
+
+# A lane is crowded if it holds this many times its share, and this many rows more.
+_CROWDED_FACTOR, _CROWDED_MARGIN = 4, 1000
+
+
+def _evened_out(dealt: DataFrame, lanes: int) -> DataFrame:
+    """Deal the rows of crowded lanes out again, by their position, since a hash cannot part equal keys."""
+    sizes = dict(dealt.groupBy("lane").count().collect())
+    most = _CROWDED_FACTOR * sum(sizes.values()) / lanes + _CROWDED_MARGIN
+    if not (crowded := [lane for lane, size in sizes.items() if size > most]):
+        return dealt
+    any_lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lanes))
+    # Positions may differ from one read to the next, so the new lanes are stored.
+    return materialize(dealt.withColumn("lane", F.when(F.col("lane").isin(crowded), any_lane).otherwise(F.col("lane"))))
+
 
 def with_number(rows: DataFrame, name: str, group: str, keys: Sequence[str], lanes: int) -> DataFrame:
     """Add the bigint column `name`, which counts from 0 within each value of `group`, a column without nulls.
 
     A hash of `keys` deals each group out to `lanes`. Every lane counts for itself and is shifted by the
-    sizes of the lanes before it, so no task holds a group. Rows that agree in all `keys` get neighbouring
-    numbers in no set order. `rows` is read twice and must give the same rows both times.
+    sizes of the lanes before it, so no task holds a group. Rows that agree in all `keys` are numbered in no
+    set order. If they are so many that they crowd a lane, its rows are spread over all lanes, and the order
+    then depends on the partitioning too. `rows` is read several times and must give the same rows each time.
     """
     key = [F.col(column) for column in keys]
     lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
-    dealt = rows.select(
+    hashed = rows.select(
         F.struct("*").alias("row"), F.col(group).alias("group"), lane.alias("lane"), F.struct(*key).alias("key")
     )
+    dealt = _evened_out(hashed, lanes)
     up_to_lane = F.sum("count").over(Window.partitionBy("group").orderBy("lane"))
     starts = dealt.groupBy("group", "lane").count().withColumn("start", up_to_lane - F.col("count"))
     number = F.col("start") + F.row_number().over(Window.partitionBy("group", "lane").orderBy("key")) - 1

@@ -112,7 +112,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Place], key: str = "doc_id")
 def with_slots(sharded: DataFrame, keys: Sequence[str] = ("doc_id",), lanes: int = 4096) -> DataFrame:
     """Add or replace `slot`, a gapless number from 0 in each shard, in an order shuffled by a hash of `keys`.
 
-    Repeated rows get a slot each. Up to `lanes` tasks work on a shard.
+    Repeated rows get a slot each. Up to `lanes` tasks work on a shard, even if most of its rows have one key.
     """
     return with_number(sharded, "slot", "shard", keys, lanes)
 
