@@ -1,14 +1,17 @@
 """Jobs that build the price reports and handle their files."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day, year_start
 from pricelens.operators import archive, report, sales, sheets
+from pricelens.operators.report_checks import Limits
 from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_store
 from pricelens.plans.reports.late_offers import GapReports
+from pricelens.plans.reports.publishing import CheckedRun
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
 from pricelens.sources.report_folder import list_report_folder, sheet_folder, write_sheets
@@ -59,6 +62,25 @@ def resume_full_run(
     return restarted.summary()
 
 
+def publish_checked_reports(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    min_item_share: Decimal = Limits.min_item_share,
+    max_price_ratio: Decimal = Limits.max_price_ratio,
+    max_jumped_share: Decimal = Limits.max_jumped_share,
+) -> DataFrame:
+    """Publish the day's reports that resemble their previous run, and hold back incomplete or misread ones.
+
+    The reports are those of `full_run`. One is held if it is `empty`, has `shrunk` below `min_item_share` of its
+    items, or has `jumped`: over `max_jumped_share` of its prices moved by more than the factor `max_price_ratio`.
+    Writes `published_reports`, `quarantined_reports` and the returned `report_checks`, a row per manufacturer.
+    `n_published` counts its published rows of the run date; a held rerun leaves those of an earlier pass in place.
+    """
+    limits = Limits(min_item_share, max_price_ratio, max_jumped_share)
+    return CheckedRun(Run(spark, data_dir, settings)).publish(limits)
+
+
 def export_report_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the last logged run's report to `sheets`, as one CSV file per manufacturer.
 
