@@ -6,7 +6,6 @@ bytes and concatenates them in an ordered aggregation. The ids equal those of th
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,33 +19,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import bounds_of, concatenated, pack_lists, run_numbers, spans, unpack_lists
+from pricelens.llm.long_words import encode_long_words
 from pricelens.llm.words import WordEncoder, listed_words, portions, readable
 
 # The pattern by which GPT-2 and its descendants split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The query makes one merge per word and pass, so its work grows with the square of a word's length.
-# Longer words get the same merges in the same order from a priority queue.
+# Longer words go through it in chunks, and so do the seams between those.
 _LONGEST_QUERIED_WORD = 256
 _BYTES_PER_QUERY = 1 << 18
 _IDS_PER_QUERY = 1 << 18
 
 # A row is the token that covers a word's bytes from `start` to `stop`, with the token that follows it.
-# `merge` holds the rank, start and stop of the pair to contract, in 16-bit fields so that `min` chooses.
+# `merge` holds the rank and the start of the pair to contract, as two halves of a number so that `min` chooses.
 # The pair's left row goes, its right row becomes the merged token, and the row before learns of that.
 # The rows of a word with nothing to contract come out once more as `done`.
 _ENCODE = """
 WITH RECURSIVE parts(word, start, stop, token, following, done) AS (
     SELECT word, start, start + 1, token, following, false FROM word_bytes
     UNION ALL (
-        WITH chosen AS (
-            SELECT word, min((rank::BIGINT << 32) + (start << 16) + stop) AS merge
+        WITH mergeable AS (
+            SELECT word, stop, (rank::BIGINT << 32) + start AS merge
             FROM parts JOIN merges ON token = left_token AND following = right_token
-            GROUP BY word
         ), pairs AS (
-            SELECT word, (merge >> 32)::INT AS rank, ((merge >> 16) & 65535)::INT AS left_start,
-                   (merge & 65535)::INT AS right_start
-            FROM chosen
+            SELECT word, (min(merge) >> 32)::INT AS rank, (min(merge) & 4294967295)::INT AS left_start,
+                   arg_min(stop, merge) AS right_start
+            FROM mergeable
+            GROUP BY word
         )
         SELECT word,
                CASE start WHEN right_start THEN left_start ELSE start END,
@@ -69,32 +69,11 @@ GROUP BY doc
 """
 
 
-def _merged_by_queue(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    queue = []
-
-    def offer(middle: int) -> None:
-        if 0 < middle < len(word) and (rank := ranks.get(word[start_of[middle] : stop_of[middle]])) is not None:
-            heapq.heappush(queue, (rank, start_of[middle], middle, stop_of[middle]))
-
-    for middle in range(len(word)):
-        offer(middle)
-    while queue:
-        _, start, middle, stop = heapq.heappop(queue)
-        if stop_of.get(start) == middle and stop_of[middle] == stop:
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]
-
-
 class _Coder:
     """A worker's in-memory database with the token and merge tables."""
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, pattern: str):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._token_bytes, self._pattern = dict(zip(ranks.values(), ranks)), regex.compile(pattern)
         self._tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._encode_words = WordEncoder(self._encode_new_words)
@@ -117,6 +96,12 @@ class _Coder:
         parts = self._query(_ENCODE, "word_bytes", word_bytes)
         return np.asarray(parts["word"]), np.asarray(parts["token"])
 
+    def _contract_stretches(self, stretches: list[bytes]) -> list[list[int]]:
+        words, lengths = pa.array(stretches, pa.binary()), np.fromiter(map(len, stretches), np.int64)
+        queries = (np.arange(span.start, span.stop) for span in spans(lengths, _BYTES_PER_QUERY))
+        numbers, ids = concatenated(self._contract(words, chosen) for chosen in queries)
+        return pack_lists(ids, bounds_of(np.bincount(numbers))).to_pylist()
+
     def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
         words = words.cast(pa.binary())
         lengths = np.asarray(pc.binary_length(words))
@@ -125,9 +110,9 @@ class _Coder:
         found = [(np.flatnonzero(whole >= 0), whole[whole >= 0])]
         short = np.flatnonzero((whole < 0) & (lengths <= _LONGEST_QUERIED_WORD))
         found += [self._contract(words, short[span]) for span in spans(lengths[short], _BYTES_PER_QUERY)]
-        for number in np.flatnonzero((whole < 0) & (lengths > _LONGEST_QUERIED_WORD)):
-            ids = _merged_by_queue(words[number].as_py(), self._ranks)
-            found.append((np.full(len(ids), number), ids))
+        long = np.flatnonzero((whole < 0) & (lengths > _LONGEST_QUERIED_WORD))
+        stitched = encode_long_words(words.take(long).to_pylist(), self._contract_stretches, self._token_bytes)
+        found += [(np.full(len(ids), number), ids) for number, ids in zip(long, stitched)]
         numbers, ids = concatenated(found)
         return pack_lists(ids[np.argsort(numbers, kind="stable")].astype(np.int32), bounds_of(np.bincount(numbers)))
 

@@ -1,4 +1,5 @@
 import base64
+import itertools
 import random
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelens.llm import byte_bpe
+from pricelens.llm.long_words import encode_long_words
 from pricelens.llm.tokenizing import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, physical_plan, prose, with_clashing_columns
 
@@ -48,15 +50,41 @@ def test_any_text_equals_the_library(ranks, expected_ids, texts):
     assert byte_bpe._coder(ranks).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def assert_equal_to_the_library(spark, folder, tokens, texts):
+    path = folder / "made_up.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    found = byte_bpe._coder(byte_bpe.load_ranks(spark, path)).encode(pa.array(texts))
+    assert found.to_pylist() == list(map(library_encoder(path), texts))
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_one_letter_can_shift_the_tokens_of_a_long_word_far_beyond_a_seam(spark, tmp_path, direction):
+    letters = [chr(0x4E00 + number) for number in range(150)]
+    beginnings = sorted({letter.encode()[:2] for letter in letters})
+    pairs = list(map("".join, itertools.pairwise(letters)))[::direction]
+    tokens = [*(bytes([byte]) for byte in range(256)), *beginnings, *map(str.encode, letters + pairs)]
+    texts = ["".join(letters[start:stop]) for start in (0, 1) for stop in (149, 150)]
+    assert_equal_to_the_library(spark, tmp_path, tokens, texts)
+
+
+@pytest.mark.parametrize("unit", ["a", "abc", "=", " ", "語", "7"])
+def test_a_long_repetition_is_queried_in_few_short_stretches(ranks, expected_ids, unit):
+    coder, word, queried = byte_bpe._coder(ranks), " " + unit * 20_000, []
+
+    def contract(stretches):
+        queried.extend(stretches)
+        return coder._contract_stretches(stretches)
+
+    assert list(encode_long_words([word.encode()], contract, coder._token_bytes)) == [expected_ids(word)]
+    assert sum(map(len, queried)) < 4000
+
+
 def test_ranks_in_no_order_of_training_equal_the_library(spark, tmp_path):
     rng = random.Random(11)
     merged = sorted({bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(80)})
     tokens = rng.sample([bytes([byte]) for byte in range(256)] + merged, 256 + len(merged))
-    path = tmp_path / "shuffled.tiktoken"
-    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
     texts = [*map(bytes.decode, merged), *("".join(rng.choices("abc", k=length)) for length in range(1, 400, 7))]
-    found = byte_bpe._coder(byte_bpe.load_ranks(spark, path)).encode(pa.array(texts))
-    assert found.to_pylist() == list(map(library_encoder(path), texts))
+    assert_equal_to_the_library(spark, tmp_path, tokens, texts)
 
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, ranks):
