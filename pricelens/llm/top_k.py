@@ -97,9 +97,10 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, scale: float)
 def _dealt(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
     """Each vector in one block of its `own` side, once for every block of the `other` side."""
     (own_name, own_blocks), (other_name, other_blocks) = own, other
-    block = F.pmod(F.xxhash64("id", "vector"), F.lit(own_blocks)).cast("int")
+    # With the partition in the hash, even the repeats of one row spread over many blocks.
+    block = F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), F.lit(own_blocks)).cast("int")
     every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    return vectors.select("*", block.alias(own_name), every_other.alias(other_name))
+    return vectors.withColumn(own_name, block).withColumn(other_name, every_other)
 
 
 def top_k_search(

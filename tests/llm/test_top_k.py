@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from pricelens.llm.top_k import top_k_search
+from pricelens.llm.top_k import _dealt, top_k_search
 from tests.llm.corpus import documents, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -40,6 +40,15 @@ def test_ties_go_to_the_smaller_id_across_blocks(spark):
     assert_exact(spark, rows[::50], rows[::-1], block_rows=20)
 
 
+def test_repeats_of_one_row_fill_no_single_block(spark):
+    rows = spark.range(3000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS id", "array(1d) AS vector")
+    sizes = _dealt(rows, ("block", 30), ("query_block", 1)).groupBy("block").count().collect()
+    assert max(size for _, size in sizes) < 400
+    table = rows.toDF("vec_id", "embedding")
+    found = top_k_search(table.where("vec_id < 2"), table, 2, block_rows=100).drop("score")
+    assert sorted(found.collect()) == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 0)]
+
+
 def test_odd_rows(spark):
     odd = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [-math.inf], [-0.001], [1.0] * 5000]
     rows = [*enumerate(odd), (None, [9.0, 9.0]), (20, [1.0, -2.0]), (20, [1.0, -2.0]), (21, [-1.0, -1.0])]
