@@ -79,15 +79,17 @@ def _parity_bits(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool) -> DataFrame:
+def _signatures(sets: DataFrame, threshold: Fraction, side: str, larger_sides: list[str]) -> DataFrame:
     """A hash of every choice of tokens that could be the first common ones of the set and a similar one.
 
-    The smaller set of a pair has to share more of its tokens, and so gets by with fewer signatures.
+    The smaller set of a pair has to share more of its tokens, and so gets by with fewer signatures. There are
+    separate ones for each of the `larger_sides`, the sides on which a pair's larger set may stand.
     `reach` is the largest overlap that is still possible after the signature.
     """
     size, width, at, shared = F.col("size"), F.col("width"), F.col("at"), F.col("row.shared")
-    larger_sizes = F.array(size) if as_larger else F.sequence(size, _share(size, 1 / threshold))
-    overlap = _share(size, threshold if as_larger else 2 * threshold / (1 + threshold))
+    as_larger = F.col("larger_side") == side
+    larger_sizes = F.sequence(size, F.when(as_larger, size).otherwise(_share(size, 1 / threshold)))
+    overlap = F.when(as_larger, _share(size, threshold)).otherwise(_share(size, 2 * threshold / (1 + threshold)))
     needed = (width - 1) * F.col("groups") + 1
     # The places that can hold one of the first `needed` common tokens, group by group, each from back to front.
     front = """sort_array(transform(sequence(1, front_size),
@@ -95,10 +97,11 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str, as_larger: bool
     rows = (
         _with_digest(spread(sets), "row")
         .select(F.col("row_id").alias("id"), "row.size", shared, _parity_bits(shared).alias("bits"))
+        .withColumn("larger_side", F.explode(F.lit(larger_sides)))
         .select("*", F.inline(F.array_distinct(F.transform(larger_sizes, lambda m: _scheme(m, threshold)))))
         .withColumn("front_size", F.size("shared") - F.greatest(overlap, needed) + needed)
         .where(F.col("front_size") >= needed)
-        .withColumns({"front": F.expr(front), "signature": F.xxhash64(width, "groups")})
+        .withColumns({"front": F.expr(front), "signature": F.xxhash64("larger_side", width, "groups")})
         .withColumns({"places": F.col("front.place"), "group_of": F.col("front.group")})
         .select("*", F.posexplode("group_of").alias("at", "group"))
         .withColumn("group_start", F.array_position("group_of", F.col("group")).cast("int") - 1)
@@ -119,14 +122,14 @@ def _suffices(overlap: Column, threshold: Fraction) -> Column:
     return overlap.cast("bigint") * threshold.denominator >= either * threshold.numerator
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction, left_larger: bool) -> DataFrame:
-    """The meetings on a signature that no bound rules out. They include all similar pairs with that side larger."""
+def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction, larger_sides: list[str]) -> DataFrame:
+    """The meetings on a signature that no bound rules out. They include all similar pairs with such a side larger."""
     differing = F.bit_count(F.col("left.bits").bitwiseXOR(F.col("right.bits")))
     by_bits = F.shiftright(F.col("left.n_shared") + F.col("right.n_shared") - differing, 1)
     # Spark sizes the signatures by the sets they come from, so low that it might broadcast them.
     return (
-        _signatures(left, threshold, "left", left_larger)
-        .join(_signatures(right, threshold, "right", not left_larger).hint("merge"), "signature")
+        _signatures(left, threshold, "left", larger_sides)
+        .join(_signatures(right, threshold, "right", larger_sides).hint("merge"), "signature")
         .where(_suffices(F.least("left.reach", "right.reach", by_bits), threshold))
     )
 
@@ -146,11 +149,10 @@ def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, threshol
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Each pair of `rarest_first` rows whose `score` reaches `threshold`, once, as structs `left` and `right`."""
     exact = _exact(threshold)
-    candidates = _candidates(left, right, exact, True).unionByName(_candidates(left, right, exact, False))
-    return _verified(candidates, left, right, exact)
+    return _verified(_candidates(left, right, exact, ["left", "right"]), left, right, exact)
 
 
 def similar_pairs_within(sets: DataFrame, threshold: float) -> DataFrame:
     """Like `similar_pairs` for each two different rows of one table, in one of their two orders."""
     exact, left_first = _exact(threshold), F.struct("left.size", "left.id") > F.struct("right.size", "right.id")
-    return _verified(_candidates(sets, sets, exact, True).where(left_first), sets, sets, exact)
+    return _verified(_candidates(sets, sets, exact, ["left"]).where(left_first), sets, sets, exact)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import Settings
+from pricelens.operators.report_checks import check_offers
 from pricelens.partitioning import broadcast_if_small, in_groups, join_lookup, read_in_shares
 from pricelens.plans.registry import all_jobs
+from pricelens.plans.run import Run
 from pricelens.plans.stored_pages import PageStore
 from pricelens.sources.outputs import Output
 from tests.building import fetch, write_tables
@@ -50,6 +52,17 @@ def test_the_latest_run_is_pushed_to_the_scan(job_plan):
     assert re.search(r"PushedFilters: .*EqualTo\(run_date", job_plan("repricing_proposals"))
 
 
+def test_checking_reports_reads_prices_only_of_the_previous_runs(spark, sample_data, plan_of):
+    run = Run(spark, str(sample_data / "sf0.001"), Settings())
+    plan = plan_of(check_offers(run.table("manufacturers"), run.latest_offers(), run.offer_log, run.latest_date))
+    assert len(re.findall(r"PushedFilters: .*(?:EqualTo|In)\(run_date", plan)) == plan.count("offer_log.parquet") == 2
+    assert "seen_at" not in plan
+
+
+def test_title_matching_joins_on_signatures_once(job_plan):
+    assert len(re.findall(r"hashpartitioning\(signature", job_plan("match_titles"))) == 2
+
+
 def test_the_top_ten_are_cut_before_their_shuffle(job_plan):
     assert count("WindowGroupLimit", job_plan("undercut_best_sellers")) == 2
 
