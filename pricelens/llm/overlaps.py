@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import run_numbers, spanning_links, unpack_lists
+from pricelens.llm.memory import releasing
 from pricelens.llm.segments import Bands
 from pricelens.partitioning import join_lookup
 
@@ -69,4 +70,4 @@ def verified_links(sets: DataFrame, visits: DataFrame, bands: Bands, block_token
 
     tiles = sides.withColumn("row", lines(visiting, F.col("n_rows")))
     tiles = tiles.withColumn("column", lines(~visiting, F.col("n_columns"))).groupBy("group", "row", "column")
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, bands), "doc_id long, linked_id long")
+    return tiles.applyInArrow(releasing(lambda tile: _tile_links(tile, bands)), "doc_id long, linked_id long")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricelens.llm.arrays import concatenated
+from pricelens.llm.memory import release_memory, releasing
 from pricelens.llm.segments import BELOW, DELETION
 from pricelens.partitioning import task_count
 
@@ -82,7 +83,7 @@ def _relayed(packed: DataFrame, span: int) -> DataFrame:
     def relay(arrived: pa.Table) -> pa.Table:
         return arrived if arrived["route"][0].as_py() < 0 else _packed(*_unpacked(arrived, np.int64), span)
 
-    return packed.groupBy("route").applyInArrow(relay, _PACKED)
+    return packed.groupBy("route").applyInArrow(releasing(relay), _PACKED)
 
 
 def _matched(packed: pa.Table) -> pa.Table:
@@ -118,6 +119,7 @@ def matching_entries(
         for owners, signatures, tags in _in_large_parts(part for batch in batches for part in make_entries(batch)):
             shortened = (signatures % np.uint64(n_buckets << 32)).view(np.int64)
             yield from _packed(owners, shortened, tags, spans[0]).to_batches()
+        release_memory()
 
     packed = reduce(_relayed, spans[1:], rows.mapInArrow(pack, _PACKED))
-    return packed.groupBy("route").applyInArrow(_matched, "owner long, signature long, tag int")
+    return packed.groupBy("route").applyInArrow(releasing(_matched), "owner long, signature long, tag int")

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import bounds_of, pack_lists, spans
+from pricelens.llm.memory import release_memory
 
 PORTION_BYTES = 2 << 20
 PORTION_ROWS = 1024
@@ -23,7 +24,8 @@ def readable(column: str = "text") -> Column:
 
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Spans of whole texts that keep a task's working memory small, however large its batches are."""
-    return spans(np.maximum(np.asarray(pc.binary_length(texts)), PORTION_BYTES // PORTION_ROWS), PORTION_BYTES)
+    yield from spans(np.maximum(np.asarray(pc.binary_length(texts)), PORTION_BYTES // PORTION_ROWS), PORTION_BYTES)
+    release_memory()
 
 
 class Words(NamedTuple):
