@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators import prices
 from pricelens.partitioning import in_groups
 from pricelens.plans.increments import unconsumed_rows
 from pricelens.plans.run import Run
 
 _REPORT = ("run_date", "manufacturer")
+_MAX_BROADCAST_REPORTS = 1_000_000
 _SCHEMA = (
     "report_date date, manufacturer string, title string, own_price decimal(12,2), ref_price decimal(12,2), "
     "gap_pct decimal(18,2), revision int"
@@ -36,14 +38,17 @@ class GapReports:
             of_those_dates = F.col("run_date").isin(dates)
             offers, revised = log.where(of_those_dates), self.read().where(of_those_dates & (F.col("revision") == 2))
             first = in_groups(new.where(~is_late).select(*_REPORT).distinct(), revised.select(*_REPORT), "left_anti")
-            self._replace(in_groups(offers.where(~is_late), first), revision=1)
+            self._replace(first, offers.where(~is_late), revision=1)
             overtaken = in_groups(offers.where(is_late).select(*_REPORT).distinct(), new.select(*_REPORT))
-            self._replace(in_groups(offers, overtaken), revision=2)
+            self._replace(overtaken, offers, revision=2)
 
     def read(self, run_date: date | None = None) -> DataFrame:
         """The stored reports of all dates, or of one."""
         return self._store.read(run_date).withColumnRenamed("report_date", "run_date")
 
-    def _replace(self, offers: DataFrame, revision: int) -> None:
-        gaps = self._run.gaps(offers).withColumnRenamed("run_date", "report_date")
-        self._store.replace_reports(self._store.in_ranges(gaps.withColumn("revision", F.lit(revision))))
+    def _replace(self, reports: DataFrame, log: DataFrame, revision: int) -> None:
+        shops, offers = self._run.settings.shops, in_groups(log, reports, max_broadcast=_MAX_BROADCAST_REPORTS)
+        # A range holds whole products, so one shuffle serves both their gaps and the files.
+        ranges = self._store.in_ranges(prices.shop_prices(offers, shops).withColumnRenamed("run_date", "report_date"))
+        gaps = prices.price_gaps(ranges.withColumnRenamed("report_date", "run_date"), shops)
+        self._store.replace_reports(gaps.withColumns({"report_date": F.col("run_date"), "revision": F.lit(revision)}))
