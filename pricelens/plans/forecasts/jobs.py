@@ -9,6 +9,7 @@ from pricelens.functions.dates import day
 from pricelens.models import demand, elasticity, pricing, segments, shop_levels, undercut
 from pricelens.models.logistic import LogisticModel
 from pricelens.operators import prices, sales
+from pricelens.partitioning import materialize_in_small_tasks
 from pricelens.plans.run import Run
 from pricelens.settings import DEFAULTS, Settings
 from pricelens.workspace import materialize
@@ -36,7 +37,7 @@ def demand_forecast(
     """
     tables = Run(spark, data_dir, settings).sales
     histories = demand.demand_histories(sales.sale_lines(tables, settings.kinds), cutoff)
-    histories = materialize(sales.in_catalog(histories, tables))
+    histories = materialize_in_small_tasks(sales.in_catalog(histories, tables), tables.operation_lines)
     return demand.forecast(histories, demand.fit(histories, peaks))
 
 
