@@ -23,7 +23,7 @@ def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DE
     """
     tables = Run(spark, data_dir, settings).sales
     weeks = elasticity.weekly_demand(sales.sale_lines(tables, settings.kinds))
-    return sales.in_catalog(elasticity.elasticities(weeks), tables)
+    return materialize_in_small_tasks(sales.in_catalog(elasticity.elasticities(weeks), tables), tables.operation_lines)
 
 
 def demand_forecast(
@@ -105,7 +105,7 @@ def revenue_maximizing_prices(
     run = Run(spark, data_dir, settings)
     weeks = elasticity.weekly_demand(sales.sale_lines(run.sales, settings.kinds))
     skus = run.sales.product_catalog.select("product_id", "sku").dropna(subset="sku")
-    sku_weeks = materialize(weeks.join(skus, "product_id"))
+    sku_weeks = materialize_in_small_tasks(weeks.join(skus, "product_id"), run.sales.operation_lines)
     standings = materialize(pricing.sku_standings(prices.own_and_rival(run.offer_log, settings.shops), run.skus()))
     sku_demand = pricing.sku_demand(sku_weeks, run.latest_date)
     cross = pricing.cross_elasticity(sku_weeks, sku_demand, standings, max_ratio)
