@@ -59,7 +59,8 @@ def combined_sheets(report: DataFrame, shops: Shops, rows_per_part: int = ROWS_P
     The first column names the manufacturer, and the last the shops with the lowest price.
     """
     row = F.col("line") - 1
-    return join_lookup(report, shop_columns(report, shops, ["report_date"]), "report_date", "inner").select(
+    # The lookup has one row per date, and shuffling by date would bring the whole report to one task.
+    return report.join(F.broadcast(shop_columns(report, shops, ["report_date"])), "report_date").select(
         sheet_text.combined_name(F.col("report_date"), F.floor(row / rows_per_part) + 1).alias("file_name"),
         (row % rows_per_part + 1).alias("position"),
         F.concat(F.lit(["manufacturer"]), _header(), F.lit([sheet_text.CHEAPEST_HEADER])).alias("header"),
