@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,30 @@ from pricelens.functions.csv_text import join_fields
 from pricelens.functions.text import storable_name
 from pricelens.partitioning import task_count
 from pricelens.sources.folders import Folder, for_each
+from pricelens.sources.small_files import Batches, escaped, write_groups
 
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]")
 _SHORTENED = re.compile("~[0-9a-f]{32}~")
 _FULL_NAMES = "_full_names"
 
 
-def _safe_name(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda found: quote(found[0], safe=""), name)
+def _write_named(lines: DataFrame, mounted_folder: str) -> None:
+    def write(path: str, batches: Batches) -> None:
+        with open(path, "wb") as file:
+            file.writelines(line + b"\n" for batch in batches for line in batch["line"].cast("binary").to_pylist())
+
+    write_groups(lines, mounted_folder, ["sheet"], lambda sheet: escaped(sheet, _UNSAFE_IN_NAME), write)
+
+
+def _write_and_rename(lines: DataFrame, folder: Folder) -> None:
+    with folder.scratch() as parts:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("sheet").text(f"{folder.path}/{parts}")
+
+        def give_name(entry: str) -> None:
+            (written,) = folder.names(f"{parts}/{entry}")
+            folder.move(f"{parts}/{entry}/{written}", escaped(unquote(entry.removeprefix("sheet=")), _UNSAFE_IN_NAME))
+
+        for_each([entry for entry in folder.names(parts) if entry.startswith("sheet=")], give_name)
 
 
 def sheet_folder(path: str, report_date: date) -> str:
@@ -42,16 +58,11 @@ def write_sheets(sheets: DataFrame, path: str, report_date: date) -> None:
     ordered = lines.repartition(task_count(spark), "sheet").sortWithinPartitions("sheet", "position")
     with Folder(spark, path).replacing(f"report_date={report_date}") as staged:
         folder = Folder(spark, staged)
-        with folder.scratch() as parts:
-            writer = ordered.drop("position").write.option("maxRecordsPerFile", 0)
-            writer.partitionBy("sheet").text(f"{staged}/{parts}")
-
-            def give_name(entry: str) -> None:
-                (written,) = folder.names(f"{parts}/{entry}")
-                folder.move(f"{parts}/{entry}/{written}", _safe_name(unquote(entry.removeprefix("sheet="))))
-
-            for_each(entries := [entry for entry in folder.names(parts) if entry.startswith("sheet=")], give_name)
-        if any(map(_SHORTENED.search, entries)):
+        if folder.mounted_at:
+            _write_named(ordered.drop("position"), folder.mounted_at)
+        else:
+            _write_and_rename(ordered.drop("position"), folder)
+        if any(map(_SHORTENED.search, folder.names())):
             names = sheets.select(storable_name(name).alias("stored_name"), name.alias("full_name"))
             names.where("stored_name != full_name").distinct().write.json(f"{staged}/{_FULL_NAMES}/names")
 
