@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,13 +114,20 @@ def raise_undercut_alerts(
     alerts = output.batch_table("undercut_alerts", alerts_of(seen.read().withColumn("new", F.lit(False))).schema)
     days_in_reach = F.explode(F.sequence((seen_at - reach).cast("date"), (seen_at + reach).cast("date")))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        known = _stored_rows_for(batch, seen.read(), "seen_day", days_in_reach, PRODUCT)
+    def store_new(batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         with cached(_mark_new(batch, known)) as distinct:
             # Alerts go first: once the sightings are stored, a replay would find none of them new.
             alerts.apply(batch_id, alerts_of(distinct))
             seen.apply(batch_id, distinct.where("new"))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not seen.batches():
+            store_new(batch, batch_id, seen.read())
+            return
+        # Finding the stored rows takes two more passes over the batch. On disk, it takes no memory from the tasks.
+        with cached(batch, StorageLevel.DISK_ONLY) as arrived:
+            store_new(arrived, batch_id, _stored_rows_for(arrived, seen.read(), "seen_day", days_in_reach, PRODUCT))
+
     catch_up(sightings, output.path("progress/undercut_alerts"), store)
     return alerts.read()
 
