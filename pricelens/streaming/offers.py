@@ -29,17 +29,18 @@ _MAX_BROADCAST_KEYS = 2_000_000
 def _stored_rows_for(
     batch: DataFrame, stored: DataFrame, day_column: str, days: Column, keys: Sequence[str]
 ) -> DataFrame:
-    """The stored rows that may matter to a batch: those of its `days` and, on its quiet days, of its `keys`.
+    """The stored rows that may matter to a batch: those of its `days` and, on a quiet day, of that day's `keys`.
 
     The quiet days are those with the fewest rows, as many as can be broadcast. So a few late rows don't pull
     a whole old day into the shuffle. Some other rows remain, so this saves work and decides nothing.
     """
-    dated = batch.select(F.xxhash64(*keys).alias("key_hash"), days.alias("batch_day"))
+    key_hash = F.xxhash64(day_column, *keys)
+    dated = batch.withColumn(day_column, days).select(key_hash.alias("key_hash"), F.col(day_column).alias("batch_day"))
     counts = sorted(dated.groupBy("batch_day").count().collect(), key=lambda row: row["count"])
     n_quiet = sum(total <= _MAX_BROADCAST_KEYS for total in accumulate(row["count"] for row in counts))
     quiet, busy = ([row.batch_day for row in part] for part in (counts[:n_quiet], counts[n_quiet:]))
     hashes = F.broadcast(dated.where(F.col("batch_day").isin(quiet)).select("key_hash"))
-    narrowed = stored.where(F.col(day_column).isin(quiet)).join(hashes, F.xxhash64(*keys) == hashes.key_hash, "semi")
+    narrowed = stored.where(F.col(day_column).isin(quiet)).join(hashes, key_hash == hashes.key_hash, "semi")
     return narrowed.union(stored.where(F.col(day_column).isin(busy)))
 
 
