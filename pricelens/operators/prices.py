backfill_reports: shuffle the offer log once for the price gaps

Symptom: The backfill wrote 662 MB of shuffle data for 0.08 GB of input.
Evidence: The log was shuffled by product and shop (122 MB), which merged only 4% of its rows, and then again by product (155 MB).
Fix: Shuffle it once by product, in a task per 100,000 offers. A count beforehand sizes the tasks and finds hot products, which are still reduced before they move.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1204 -> 1088 s, shuffle 7.41 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5427 -> 4590 s, shuffle 47.40 -> 26.93 GB, spill 3.62 -> 0.17 GB, read 5.74 -> 6.50 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 1007 -> 822 MB; with hot keys, at 1 GB of input CPU 1237 -> 1227 s, shuffle 8.18 -> 4.63 GB, spill 0.11 -> 0.11 GB, read 1.10 -> 1.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 843 -> 843 MB.

@@ -18,6 +18,10 @@ PRODUCT = ("manufacturer", "title")
 PRODUCT_RUN = ("run_date", *PRODUCT)
 GAP_COLUMNS = ("own_price", "cheapest_shop", "min_price", "next_price", "ref_price", "gap_pct")
 
+# Few, since a task of `by_product` holds two hash tables and a sort of its offers at once.
+_OFFERS_PER_TASK = 100_000
+_PRODUCT_BUCKETS = 1024
+
 
 def latest_run_date(offers: DataFrame) -> date | None:
     """The last `run_date`, fetched as a value so that scans can be pruned by it."""
@@ -32,6 +36,23 @@ def shop_name(shops: Shops) -> Column:
     return name
 
 
+def by_product(offers: DataFrame) -> DataFrame:
+    """The offered prices with each product in one task, so that `shop_prices` and `price_gaps` need no shuffle.
+
+    The offers are counted first, in buckets of products. A bucket that stands out by a task's worth of rows holds
+    a hot product, and is reduced to each shop's lowest price per run before it is moved.
+    """
+    offered = offers.select(*PRODUCT_RUN, "shop", "price")
+    bucket = F.pmod(F.xxhash64(*PRODUCT), _PRODUCT_BUCKETS)
+    sizes = dict(offered.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if hot := [number for number, size in sizes.items() if size > total / _PRODUCT_BUCKETS + _OFFERS_PER_TASK]:
+        lowest = offered.where(bucket.isin(hot)).groupBy(*PRODUCT_RUN, "shop").agg(F.min("price").alias("price"))
+        offered = offered.where(~bucket.isin(hot)).unionByName(lowest)
+    tasks = max(total // _OFFERS_PER_TASK + 1, offers.sparkSession.sparkContext.defaultParallelism)
+    return offered.repartition(tasks, *PRODUCT)
+
+
 def shop_prices(offers: DataFrame, shops: Shops) -> DataFrame:
     """The lowest `price` per run, product and renamed `shop`; null if the shop gave none.
 

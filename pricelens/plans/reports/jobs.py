@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day, year_start
-from pricelens.operators import archive, report, sales, sheets
+from pricelens.operators import archive, prices, report, sales, sheets
 from pricelens.operators.report_checks import Limits
 from pricelens.plans.reports.daily_run import DailyRun, ResumableRun, report_store
 from pricelens.plans.reports.late_offers import GapReports
@@ -129,7 +129,7 @@ def backfill_reports(spark: SparkSession, data_dir: str, settings: Settings = DE
     run = Run(spark, data_dir, settings)
     logged_years = sales.in_period(run.sales, sales.dated_from(year_start(day(run.first_date))))
     revenue = sales.revenue_by_sku(sales.net_sales_at_runs(logged_years, run.offer_log, settings.kinds), "run_date")
-    reports = report.historic_reports(run.gaps(run.offer_log), run.skus(), revenue)
+    reports = report.historic_reports(run.gaps(prices.by_product(run.offer_log)), run.skus(), revenue)
     return run.output.write_dates("report_history", reports, "report_date")
 
 
