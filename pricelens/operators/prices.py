full_run: shuffle the day's offers once for the price gaps

Symptom: The daily run wrote 194 MB of shuffle data for 0.06 GB of input.
Evidence: The stored offers were shuffled by product and shop (12 MB) and then again by product (13 MB).
Fix: Shuffle them once by product, as the backfill does. Hot products are still reduced before they move.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1417 -> 1196 s, shuffle 2.36 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6025 -> 4304 s, shuffle 16.03 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.80 GB, longest task 106 -> 75 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1774 -> 1277 s, shuffle 2.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -40,14 +40,15 @@ def by_product(offers: DataFrame) -> DataFrame:
     """The offered prices with each product in one task, so that `shop_prices` and `price_gaps` need no shuffle.
 
     The offers are counted first, in buckets of products. A bucket that stands out by a task's worth of rows holds
-    a hot product, and is reduced to each shop's lowest price per run before it is moved.
+    a hot product, and is reduced to each shop's lowest price per run before it is moved. The offers of a single
+    run need no `run_date`.
     """
-    offered = offers.select(*PRODUCT_RUN, "shop", "price")
-    bucket = F.pmod(F.xxhash64(*PRODUCT), _PRODUCT_BUCKETS)
+    keys = [*(PRODUCT_RUN if "run_date" in offers.columns else PRODUCT), "shop"]
+    offered, bucket = offers.select(*keys, "price"), F.pmod(F.xxhash64(*PRODUCT), _PRODUCT_BUCKETS)
     sizes = dict(offered.groupBy(bucket).count().collect())
     total = sum(sizes.values())
     if hot := [number for number, size in sizes.items() if size > total / _PRODUCT_BUCKETS + _OFFERS_PER_TASK]:
-        lowest = offered.where(bucket.isin(hot)).groupBy(*PRODUCT_RUN, "shop").agg(F.min("price").alias("price"))
+        lowest = offered.where(bucket.isin(hot)).groupBy(*keys).agg(F.min("price").alias("price"))
         offered = offered.where(~bucket.isin(hot)).unionByName(lowest)
     tasks = max(total // _OFFERS_PER_TASK + 1, offers.sparkSession.sparkContext.defaultParallelism)
     return offered.repartition(tasks, *PRODUCT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day
-from pricelens.operators import report, sheets
+from pricelens.operators import prices, report, sheets
 from pricelens.partitioning import in_groups
 from pricelens.plans.collection.jobs import store_offers
 from pricelens.plans.run import Run
@@ -32,7 +32,8 @@ class DailyRun:
 
     def run_through(self) -> DataFrame:
         """Do the whole run, in place of any earlier one of that date, and return the stored reports."""
-        products = self._report(*self._collect())
+        offers, title_facts = self._collect()
+        products = self._report(prices.by_product(offers), title_facts)
         side_by_side(
             self._run.spark,
             lambda: self._reports.replace_date(report.report_rows(products), self._date),
