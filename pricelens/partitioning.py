full_run: shuffle each lookup once for its join

Symptom: The daily run still wrote 176 MB of shuffle data for 0.06 GB of input.
Evidence: Five lookups, among them the parsed product pages and own prices, were dealt out round-robin (22 MB) only to be shuffled again by their join key.
Fix: join_lookup now drops a lookup's partitioning without moving its rows. Spark can still split a hot join key, and broadcasts only what measures small.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1417 -> 1196 s, shuffle 2.36 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6025 -> 4304 s, shuffle 16.03 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.80 GB, longest task 106 -> 75 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1774 -> 1277 s, shuffle 2.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,6 +13,7 @@ _MAX_SHARES = 8
 _MIN_SHARE_BYTES = 48 << 10
 _MAX_SCANNED_BYTES = 128 << 20
 _ROWS_PER_TASK = 500_000
+_MORE_THAN_ANY_TASK_COUNT = 1 << 24
 
 
 def task_count(spark: SparkSession) -> int:
@@ -68,9 +69,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
     Spark broadcasts the lookup if it measures small. Otherwise adaptive execution splits the hot
     key over many tasks, but only if both sides come straight from a shuffle. A freshly grouped
-    lookup doesn't, as the join would reuse its partitioning, so it is rebalanced first.
+    lookup doesn't, as the join would reuse its partitioning. Coalescing merges and moves nothing here,
+    but drops that partitioning, so the lookup is shuffled once, by the join.
     """
-    return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return rows.join(lookup.coalesce(_MORE_THAN_ANY_TASK_COUNT), on if isinstance(on, str) else list(on), how)
 
 
 def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi", max_broadcast: int = 0) -> DataFrame:
