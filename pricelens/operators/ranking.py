full_run: rank the report in two shuffles instead of three

Symptom: Numbering the day's products shuffled the whole report three times, at about 6.5 MB each.
Evidence: The sorted slices were hashed by slice, date and manufacturer. Spark drops the constant date from the window's keys, so it shuffled them once more.
Fix: Cut one slice per task and hand each whole to its task, which suits the window whatever its other keys are.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1417 -> 1196 s, shuffle 2.36 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6025 -> 4304 s, shuffle 16.03 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.80 GB, longest task 106 -> 75 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1774 -> 1277 s, shuffle 2.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -16,11 +16,12 @@ from pricelens.partitioning import task_count
 from pricelens.workspace import materialize
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The sorted rows with their `_slice`, and their `_row` in it, counted from 1."""
+def _sliced(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
+    """The sorted rows with their `_slice`, and their `_row` in it, counted from 1. By default Spark picks `slices`."""
+    ordered = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order) if slices else rows.orderBy(*order)
     # The lower 33 bits of this id count the rows of a partition.
     row = F.monotonically_increasing_id() % (1 << 33) + 1
-    return rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_row": row})
+    return ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row})
 
 
 def _of_slice(values: dict, data_type: str) -> Column:
@@ -35,12 +36,14 @@ def with_position(
     """Add a bigint `position` that counts from 1 in `order`, anew for each value of `within`.
 
     `order` must break all ties if the result is to be repeatable. A column named by `overall` counts on
-    through all groups. Afterwards a group's rows lie together, in as many parts as it has slices.
+    through all groups. Afterwards each task holds one slice, so the groups lie in order across the tasks.
     """
-    sliced, rank = _sliced(rows, [*within, *order]), F.col("_row")
     if within:
-        sliced = sliced.repartition(task_count(rows.sparkSession), "_slice", *within)
+        tasks = task_count(rows.sparkSession)
+        sliced = _sliced(rows, [*within, *order], tasks).repartitionById(tasks, "_slice")
         rank = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_row"))
+    else:
+        sliced, rank = _sliced(rows, order), F.col("_row")
     sliced = materialize(sliced.withColumn("_rank", rank))
     group = F.struct(F.lit(0), *within)
     ends = sliced.groupBy("_slice").agg(
