backfill_reports: write the reports from the tasks that ranked them

Symptom: The finished reports were shuffled once more, 42 MB, just before they were written.
Evidence: The writer regroups rows by date to keep files few, but ranking already leaves them in date order across the tasks.
Fix: Write them as they lie. That makes fewer files than tasks and dates together, and a large date still spans many tasks.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1204 -> 1088 s, shuffle 7.41 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5427 -> 4590 s, shuffle 47.40 -> 26.93 GB, spill 3.62 -> 0.17 GB, read 5.74 -> 6.50 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 1007 -> 822 MB; with hot keys, at 1 GB of input CPU 1237 -> 1227 s, shuffle 8.18 -> 4.63 GB, spill 0.11 -> 0.11 GB, read 1.10 -> 1.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 843 -> 843 MB.

@@ -130,7 +130,7 @@ def backfill_reports(spark: SparkSession, data_dir: str, settings: Settings = DE
     logged_years = sales.in_period(run.sales, sales.dated_from(year_start(day(run.first_date))))
     revenue = sales.revenue_by_sku(sales.net_sales_at_runs(logged_years, run.offer_log, settings.kinds), "run_date")
     reports = report.historic_reports(run.gaps(prices.by_product(run.offer_log)), run.skus(), revenue)
-    return run.output.write_dates("report_history", reports, "report_date")
+    return run.output.write_dates("report_history", reports, "report_date", in_order=True)
 
 
 def rewrite_late_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -104,10 +104,14 @@ class Output:
         """What an earlier job stored with `write_day`."""
         return self._spark.read.parquet(f"{self.path(name)}/run_date={run_date}")
 
-    def write_dates(self, name: str, rows: DataFrame, date_column: str) -> DataFrame:
-        """Store a partition for each date in `rows`, and read the table back. Other dates stay."""
+    def write_dates(self, name: str, rows: DataFrame, date_column: str, in_order: bool = False) -> DataFrame:
+        """Store a partition for each date in `rows`, and read the table back. Other dates stay.
+
+        Rows whose dates lie `in_order` across the tasks make few files as they are. Others are shuffled by date first.
+        """
+        by_date = rows if in_order else rows.hint("rebalance", date_column)
         with Folder(self._spark, self.path(name)).replacing(levels=1) as path:
-            rows.hint("rebalance", date_column).write.partitionBy(date_column).parquet(path)
+            by_date.write.partitionBy(date_column).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def reports(self, name: str, schema: StructType | str, order: Sequence[str]) -> ReportStore:
